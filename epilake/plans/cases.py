@@ -434,7 +434,7 @@ FROM ({LOAD_SERVING_CASES_AND_DEATHS_SQL}) WHERE reported_date IS NOT NULL GROUP
 """
 
 CASES_DEATHS_CONTINENT_ROLLUP_SQL = f"""
-WITH c AS (SELECT DISTINCT country_code_3_digit AS code3, continent FROM country_lookup),
+WITH c AS (SELECT country_code_3_digit AS code3, continent FROM (SELECT DISTINCT * FROM country_lookup)),
 r AS (SELECT year(reported_date)::INTEGER AS year, c.continent, cd.country_code_3_digit, cases_count, deaths_count
       FROM ({CASES_AND_DEATHS_SQL}) cd LEFT JOIN c ON cd.country_code_3_digit = c.code3
       WHERE reported_date IS NOT NULL)
