@@ -181,8 +181,8 @@ UPSERT_ROWS = T.StructType([
 
 
 def _latest(df: DataFrame) -> DataFrame:
-    """Per key, the row with the greatest (landed_at, count text, landed_file)."""
-    order = F.struct("landed_at", "daily_count_text", "landed_file")
+    """Per key, the row with the greatest (landed_at, count text, landed_file, country)."""
+    order = F.struct("landed_at", "daily_count_text", "landed_file", "country")
     best = F.max_by(F.struct("country", "daily_count_text", "landed_file", "landed_at"), order)
     return df.groupBy(*UPSERT_KEYS).agg(best.alias("b")).select(
         *UPSERT_KEYS, "b.country", "b.daily_count_text", "b.landed_file", "b.landed_at"
