@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from epilake import session
 from epilake.functions.parsing import DECIMAL_PATTERN, parse_iso_day, parse_long, safe_ratio
-from epilake.operators.lookups import country_dimension, with_country
+from epilake.operators.lookups import country_dimension, sized_broadcast, with_country
 from epilake.operators.reshape import pivot_sum
 from epilake.operators.serving import load_serving, rejected_rows
 from epilake.plans.common import landed, publish_csv
@@ -122,11 +122,16 @@ def monthly_by_country(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_sources(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sources and exact rows per code and month (HyperLogLog++ sketches)."""
+def distinct_sources(raw: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct sources and exact rows per code and month.
+
+    Each task builds a mergeable HLL sketch per group (2^``lg_k`` buckets,
+    about 1.6% standard error at the default); small groups stay in the
+    sketch's exact list mode, so a handful of sources is counted exactly.
+    """
     typed = typed_cases(raw).where(F.col("reported_date").isNotNull())
     return typed.groupBy("country_code", F.trunc("reported_date", "month").alias("month")).agg(
-        F.approx_count_distinct("source", rsd).alias("sources"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("source", lg_k)).alias("sources"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -236,7 +241,7 @@ def deaths_vs_elderly(cases: DataFrame, by_age: DataFrame) -> DataFrame:
     ages = by_age.select(
         F.col("country_code_3_digit").alias("code3"), "population", "age_group_65_79", "age_group_80_max"
     ).distinct()
-    joined = yearly.join(F.broadcast(ages), yearly["country_code_3_digit"] == ages["code3"], "left")
+    joined = yearly.join(sized_broadcast(ages), yearly["country_code_3_digit"] == ages["code3"], "left")
     return joined.select(
         "country_code_3_digit", "year", "deaths",
         (100000.0 * safe_ratio(F.col("deaths"), F.col("population"))).alias("deaths_per_100k"),
@@ -456,3 +461,22 @@ SELECT month, rank::INTEGER AS rank, country_code_3_digit, cases, population, ca
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY cases_per_100k DESC, country_code_3_digit) AS rank FROM r)
 WHERE rank <= 10
 """
+
+
+def _deaths_vs_elderly_sql() -> str:
+    from epilake.plans.population import POPULATION_BY_AGE_SQL
+
+    return f"""
+WITH cd AS ({CASES_AND_DEATHS_SQL}),
+y AS (SELECT country_code_3_digit, year(reported_date)::INTEGER AS year, sum(deaths_count)::BIGINT AS deaths
+      FROM cd WHERE country_code_3_digit IS NOT NULL AND reported_date IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT DISTINCT country_code_3_digit AS code3, population, age_group_65_79, age_group_80_max
+      FROM ({POPULATION_BY_AGE_SQL}))
+SELECT y.country_code_3_digit, y.year, y.deaths,
+       CASE WHEN a.population <> 0 THEN 100000.0 * y.deaths / a.population END AS deaths_per_100k,
+       (a.age_group_65_79 + a.age_group_80_max)::DECIMAL(15,2) AS share_65_plus
+FROM y LEFT JOIN a ON y.country_code_3_digit = a.code3
+"""
+
+
+DEATHS_VS_ELDERLY_SHARE_SQL = _deaths_vs_elderly_sql()

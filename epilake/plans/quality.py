@@ -20,6 +20,7 @@ from epilake.functions.parsing import (
     parse_iso_day,
 )
 from epilake.functions.weeks import iso_label_monday
+from epilake.operators.lookups import sized_broadcast
 from epilake.plans.common import landed
 from epilake.schemas import CASES_DEATHS_COLUMNS, HOSPITAL_COLUMNS, TESTING_COLUMNS
 from epilake.sources.delimited import leading_columns
@@ -103,7 +104,7 @@ def unmatched_keys(feed: str, raw: DataFrame, column: str, lookup: DataFrame, ke
     """
     counts = raw.groupBy(F.col(column).alias("unmatched_value")).agg(F.count(F.lit(1)).alias("rows"))
     keys = lookup.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    missing = counts.join(F.broadcast(keys), counts["unmatched_value"] == keys["k"], "left_anti")
+    missing = counts.join(sized_broadcast(keys), counts["unmatched_value"] == keys["k"], "left_anti")
     return missing.select(F.lit(feed).alias("feed"), "unmatched_value", "rows")
 
 
@@ -217,3 +218,30 @@ SELECT landed_file, count(*) AS rows, min(landed_at) AS first_landed_at, max(lan
        min(d)::DATE AS min_date, max(d)::DATE AS max_date
 FROM u GROUP BY 1
 """
+
+
+def _profile_sql() -> str:
+    """One SELECT per feed column, counting NULL, empty and invalid cells."""
+    checks = {
+        "integer": "regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS BIGINT) IS NOT NULL",
+        "date": "regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({c} AS DATE) IS NOT NULL",
+        "value": "regexp_full_match({c}, '[+-]?[0-9]+([.][0-9]+)?')",
+        "rate": "regexp_full_match({c}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') OR {c} = 'NaN'",
+    }
+    parts = []
+    for feed, (table, columns) in FEEDS.items():
+        for c in columns:
+            kind = ("integer" if c in INTEGER_COLUMNS else "date" if c == "date" else
+                    "value" if c == "value" else "rate" if c in RATE_COLUMNS else None)
+            invalid = "0" if kind is None else (
+                f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> '' AND NOT coalesce({checks[kind].format(c=c)}, false))"
+            )
+            parts.append(
+                f"SELECT '{feed}' AS feed, '{c}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) FILTER (WHERE {c} = '') AS empties, "
+                f"{invalid} AS invalid FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_FEED_QUALITY_PROFILE_SQL = _profile_sql()

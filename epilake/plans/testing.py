@@ -353,3 +353,20 @@ SELECT country_code_2_digit, year_week, min(week_start_date) AS week_start_date,
        CASE WHEN max(population) <> 0 THEN 100000.0 * sum(tests_done) / max(population) END AS tests_per_100k
 FROM ({LOAD_SERVING_TESTING_SQL}) GROUP BY 1, 2
 """
+
+_MONDAY = """CASE WHEN regexp_full_match(year_week, '[0-9]{4}-W[0-9]{2}')
+  AND TRY_CAST(substr(year_week, 7, 2) AS INT) BETWEEN 1 AND week(make_date(TRY_CAST(substr(year_week, 1, 4) AS INT), 12, 28))
+  THEN (make_date(TRY_CAST(substr(year_week, 1, 4) AS INT), 1, 4)
+        - (isodow(make_date(TRY_CAST(substr(year_week, 1, 4) AS INT), 1, 4)) - 1)::INT
+        + 7 * (TRY_CAST(substr(year_week, 7, 2) AS INT) - 1)) END"""
+
+TESTING_WEEK_GAPS_SQL = f"""
+WITH m AS (SELECT DISTINCT country_code, {_MONDAY} AS monday FROM testing_raw WHERE country_code IS NOT NULL),
+p AS (SELECT * FROM m WHERE monday IS NOT NULL),
+s AS (SELECT country_code, min(monday) AS f, max(monday) AS l FROM p GROUP BY 1),
+c AS (SELECT country_code, unnest(generate_series(f + INTERVAL 7 DAY, l - INTERVAL 7 DAY, INTERVAL 7 DAY))::DATE AS monday
+      FROM s WHERE l - f > 7)
+SELECT c.country_code, strftime(c.monday, '%G-W%V') AS missing_week, c.monday AS week_monday
+FROM c LEFT JOIN p ON c.country_code = p.country_code AND c.monday = p.monday
+WHERE p.monday IS NULL
+"""
