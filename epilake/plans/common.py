@@ -20,7 +20,6 @@ def publish_csv(df: DataFrame, path: str) -> DataFrame:
     CSV write and whoever reads the returned frame share one computation and
     no lineage back to the raw feeds.
     """
-    session.checkpoint_root(df.sparkSession)
-    done = df.checkpoint(eager=True)
+    done = session.cut_lineage(df)
     write_delimited(done, path)
     return done

@@ -53,7 +53,7 @@ def refresh_released_dates(
     table = f"{database}.cases_and_deaths"
     kept = spark.table(table).join(touched, spark.table(table)["reported_date"].eqNullSafe(touched["reported_date"]),
                                    "left_anti")
-    contents = kept.unionByName(fresh).checkpoint(eager=True)
+    contents = session.cut_lineage(kept.unionByName(fresh))
     contents.write.insertInto(table, overwrite=True)
     return spark.table(table)
 

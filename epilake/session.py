@@ -11,7 +11,6 @@ checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +24,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local folder only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder, set to a fresh local folder only when unset.
+
+    The session setting ``spark.checkpoint.dir`` wins; the context's
+    checkpoint folder is pointed at it when it was set after start-up.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it without its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def lake_root(spark: SparkSession) -> str:
     """Root folder of the lake's writable zones."""
     root = spark.conf.get(LAKE_ROOT_CONF, None)
@@ -48,12 +57,3 @@ def lake_root(spark: SparkSession) -> str:
 def zone_path(spark: SparkSession, zone: str, *parts: str) -> str:
     """Path of a dataset inside a zone of the lake, e.g. ``processed/ecdc/testing``."""
     return "/".join([lake_root(spark), zone, *parts])
-
-
-def local_path(uri: str) -> str | None:
-    """The POSIX path behind a ``file:`` URI or a plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("//", "/", 1) if uri.startswith("file://") else uri[5:]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
