@@ -59,7 +59,7 @@ def cast_to_schema(raw: DataFrame) -> DataFrame:
         empty_as_null("indicator").alias("indicator"),
         parse_iso_day("date").alias("reported_date"),
         empty_as_null("year_week").alias("year_week"),
-        parse_plain_decimal("value", 30, 8).cast("decimal(18,1)").alias("value"),
+        parse_plain_decimal("value", 18, 1).alias("value"),
         empty_as_null("source").alias("source"),
         empty_as_null("url").alias("url"),
         "landed_at",
@@ -230,7 +230,7 @@ SELECT * FROM hospital_raw WHERE indicator IN ('Daily hospital occupancy', 'Dail
 
 CAST_TO_SCHEMA_SQL = f"""
 SELECT NULLIF(country, '') AS country, NULLIF(indicator, '') AS indicator, {_DAY.format(c='date')} AS reported_date,
-       NULLIF(year_week, '') AS year_week, ({_DEC.format(c='value')})::DECIMAL(18,1) AS value,
+       NULLIF(year_week, '') AS year_week, CASE WHEN regexp_full_match(value, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(value AS DECIMAL(18,1)) END AS value,
        NULLIF(source, '') AS source, NULLIF(url, '') AS url, landed_at
 FROM hospital_raw
 """
