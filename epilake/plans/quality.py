@@ -20,6 +20,7 @@ from epilake.functions.parsing import (
     parse_iso_day,
 )
 from epilake.functions.weeks import iso_label_monday
+from epilake.operators.calendar import build_calendar
 from epilake.operators.lookups import sized_broadcast
 from epilake.plans.common import landed
 from epilake.schemas import CASES_DEATHS_COLUMNS, HOSPITAL_COLUMNS, TESTING_COLUMNS
@@ -131,6 +132,36 @@ def lookup_conformance(lookup: DataFrame) -> DataFrame:
     )
 
 
+CALENDAR_COLUMNS = [
+    "date_key", "year", "month", "day", "day_name", "day_of_year", "week_of_month",
+    "week_of_year", "month_name", "year_month", "year_week",
+]
+
+
+def calendar_conformance(calendar: DataFrame) -> DataFrame:
+    """Days of the calendar lookup's span where the lookup disagrees with a generated calendar.
+
+    The calendar is regenerated from the lookup's first to last date; a day
+    missing from the lookup is 'missing_day', and every column whose value
+    differs is named in ``problems``, in column order.
+    """
+    span = calendar.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    if span is None or span["first"] is None:
+        return calendar.sparkSession.createDataFrame([], "date date, problems array<string>")
+    expected = build_calendar(calendar.sparkSession, str(span["first"]), str(span["last"]))
+    e, c = expected.alias("e"), calendar.alias("c")
+    joined = e.join(c, F.col("e.date") == F.col("c.date"), "full_outer")
+    checks = [F.when(F.col("c.date").isNull(), F.lit("missing_day"))] + [
+        F.when(F.col("c.date").isNotNull() & ~F.col(f"e.{name}").eqNullSafe(F.col(f"c.{name}")), F.lit(name))
+        for name in CALENDAR_COLUMNS
+    ]
+    return (
+        joined.select(F.coalesce(F.col("e.date"), F.col("c.date")).alias("date"),
+                      F.array_compact(F.array(*checks)).alias("problems"))
+        .where(F.size("problems") > 0)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the landed tables of one input folder.
 
@@ -161,6 +192,10 @@ def run_country_lookup_conformance(spark: SparkSession, folder: str) -> DataFram
     return lookup_conformance(landed(spark, folder, "country_lookup"))
 
 
+def run_calendar_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar_conformance(landed(spark, folder, "calendar_lookup"))
+
+
 def run_csv_scan_leading_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The first three columns of the country lookup, empty text as NULL; wider rows are tolerated."""
     return leading_columns(landed(spark, folder, "country_lookup"),
@@ -245,3 +280,30 @@ def _profile_sql() -> str:
 
 
 RAW_FEED_QUALITY_PROFILE_SQL = _profile_sql()
+
+CALENDAR_CONFORMANCE_SQL = """
+WITH s AS (SELECT min(date) AS f, max(date) AS l FROM calendar_lookup),
+g AS (SELECT d::DATE AS date FROM s, generate_series(f, l, INTERVAL 1 DAY) t(d)),
+e AS (SELECT date, strftime(date, '%Y%m%d')::INTEGER AS date_key, year(date)::INTEGER AS year,
+             month(date)::INTEGER AS month, day(date)::INTEGER AS day, dayname(date) AS day_name,
+             dayofyear(date)::BIGINT AS day_of_year, ((day(date) - 1) // 7 + 1)::BIGINT AS week_of_month,
+             week(date)::BIGINT AS week_of_year, monthname(date) AS month_name,
+             (year(date) * 100 + month(date))::INTEGER AS year_month,
+             (year(date) * 100 + week(date))::INTEGER AS year_week FROM g),
+j AS (SELECT coalesce(e.date, c.date) AS date, list_filter([
+        CASE WHEN c.date IS NULL THEN 'missing_day' END,
+        CASE WHEN c.date IS NOT NULL AND e.date_key IS DISTINCT FROM c.date_key THEN 'date_key' END,
+        CASE WHEN c.date IS NOT NULL AND e.year IS DISTINCT FROM c.year THEN 'year' END,
+        CASE WHEN c.date IS NOT NULL AND e.month IS DISTINCT FROM c.month THEN 'month' END,
+        CASE WHEN c.date IS NOT NULL AND e.day IS DISTINCT FROM c.day THEN 'day' END,
+        CASE WHEN c.date IS NOT NULL AND e.day_name IS DISTINCT FROM c.day_name THEN 'day_name' END,
+        CASE WHEN c.date IS NOT NULL AND e.day_of_year IS DISTINCT FROM c.day_of_year THEN 'day_of_year' END,
+        CASE WHEN c.date IS NOT NULL AND e.week_of_month IS DISTINCT FROM c.week_of_month THEN 'week_of_month' END,
+        CASE WHEN c.date IS NOT NULL AND e.week_of_year IS DISTINCT FROM c.week_of_year THEN 'week_of_year' END,
+        CASE WHEN c.date IS NOT NULL AND e.month_name IS DISTINCT FROM c.month_name THEN 'month_name' END,
+        CASE WHEN c.date IS NOT NULL AND e.year_month IS DISTINCT FROM c.year_month THEN 'year_month' END,
+        CASE WHEN c.date IS NOT NULL AND e.year_week IS DISTINCT FROM c.year_week THEN 'year_week' END],
+      lambda x: x IS NOT NULL) AS problems
+      FROM e FULL OUTER JOIN calendar_lookup c ON e.date = c.date)
+SELECT date, problems FROM j WHERE len(problems) > 0
+"""

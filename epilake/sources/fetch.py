@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epilake.functions.text import is_safe_sink
+from epilake.functions.text import is_safe_sink, looks_like_html
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("sourceBaseURL", T.StringType(), True),
@@ -106,3 +106,14 @@ def fetch_sources(sources: DataFrame, timeout: float = 60.0) -> DataFrame:
     """
     urls = sources.select("source_url").distinct().repartition("source_url")
     return urls.mapInPandas(_fetch_urls(timeout), FETCH_RESULT)
+
+
+def landed_payload_flags(spark: SparkSession, raw_root: str, head_bytes: int = 1024) -> DataFrame:
+    """Every file landed under ``raw_root`` with its size and whether it is a web page.
+
+    Only the leading ``head_bytes`` of each file are decoded and tested, so a
+    page that slipped through as data is found without parsing it.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(raw_root)
+    head = F.decode(F.substring(F.col("content"), 1, head_bytes), "UTF-8")
+    return files.select("path", "length", looks_like_html(head).alias("is_html"))
