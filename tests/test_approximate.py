@@ -14,8 +14,8 @@ from epilake.plans import cases, testing
 
 @pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
 def test_distinct_sources_within_error(spark, name):
-    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], name)
-    raw = spark.read.parquet(f"{sf001}/cases_deaths_raw.parquet")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    raw = spark.read.parquet(f"{folder}/cases_deaths_raw.parquet")
     got = {(r.country_code, r.month): (r.sources, r.rows) for r in cases.distinct_sources(raw).collect()}
     typed = cases.typed_cases(raw).where(F.col("reported_date").isNotNull())
     exact = typed.groupBy("country_code", F.trunc("reported_date", "month").alias("month")).agg(
