@@ -9,7 +9,9 @@ Results that change as rows arrive (running totals, latest values, first
 sightings) are written as a change log: every micro-batch writes the groups
 it changed into its own ``batch_id=<n>`` folder, replacing that folder if the
 batch is replayed after a failure. The current table is the newest entry per
-key, or the order-independent winner per key, read from the log. Results that
+key, or the order-independent winner per key, read from the log. Every few
+batches the resolved table is written as a base snapshot, so reading the
+current table touches one base and the batches logged after it. Results that
 only grow (appended files, completed windows) use Spark's exactly-once file
 sink directly.
 """
@@ -116,17 +118,64 @@ def run_to_files(rows: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_change_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All logged changes with their ``batch_id``; empty before the first batch."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+def _with_batch(schema: T.StructType, name: str) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(name, T.LongType(), True)])
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], full)
+            return spark.createDataFrame([], schema)
         raise
 
 
+def read_change_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All logged changes with their ``batch_id``; empty before the first batch."""
+    return _read_or_empty(spark, path, _with_batch(schema, "batch_id"))
+
+
+def current_rows(
+    spark: SparkSession, home: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The current table: the latest compacted base plus the batches logged after it, resolved by key.
+
+    Base rows carry the batch id they were compacted up to, so a resolver
+    that prefers newer batches still prefers the later log entries.
+    """
+    bases = _read_or_empty(spark, f"{home}/base", _with_batch(schema, "upto"))
+    upto = bases.agg(F.max("upto")).first()[0]
+    log = read_change_log(spark, f"{home}/changes", schema)
+    if upto is not None:
+        base = bases.where(F.col("upto") == F.lit(upto)).withColumnRenamed("upto", "batch_id")
+        log = log.where(F.col("batch_id") > F.lit(upto)).unionByName(base)
+    return resolve(log)
+
+
+def compact(
+    spark: SparkSession,
+    home: str,
+    schema: T.StructType,
+    resolve: Callable[[DataFrame], DataFrame],
+    every: int = 16,
+) -> None:
+    """Write the resolved table as a new base once ``every`` batches have been logged since the last one.
+
+    Reads of the current table then touch one base plus at most ``every``
+    batches, however long the stream has run. Older bases and batches stay
+    where they are; nothing is deleted.
+    """
+    last = read_change_log(spark, f"{home}/changes", schema).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    upto = _read_or_empty(spark, f"{home}/base", _with_batch(schema, "upto")).agg(F.max("upto")).first()[0]
+    if upto is not None and last - upto < every:
+        return
+    table = session.cut_lineage(current_rows(spark, home, schema, resolve))
+    table.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{home}/base/upto={last}")
+
+
 def newest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The values logged last for each key (the greatest batch id)."""
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
@@ -134,6 +183,13 @@ def newest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def _resolve_and_compact(
+    spark: SparkSession, home: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame], every: int
+) -> DataFrame:
+    compact(spark, home, schema, resolve, every)
+    return current_rows(spark, home, schema, resolve)
+
+
 # ---------------------------------------------------------------------------
 # Cases and deaths: running daily totals.
 
@@ -161,11 +217,11 @@ DAILY_TOTALS = T.StructType([
 ])
 
 
-def stream_daily_totals(spark: SparkSession, feed: DataFrame, home: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
     """Keep the daily totals table up to date from the feed stream and return its current contents."""
     run_to_change_log(daily_totals_changes(feed), f"{home}/changes", f"{home}/checkpoint")
-    log = read_change_log(spark, f"{home}/changes", DAILY_TOTALS)
-    return newest_per_key(log, ["country_code", "reported_date"])
+    keys = ["country_code", "reported_date"]
+    return _resolve_and_compact(spark, home, DAILY_TOTALS, lambda log: newest_per_key(log, keys), compact_every)
 
 
 # ---------------------------------------------------------------------------
@@ -197,7 +253,7 @@ def upsert_changes(feed: DataFrame) -> DataFrame:
     )
 
 
-def stream_upsert_latest(spark: SparkSession, feed: DataFrame, home: str) -> DataFrame:
+def stream_upsert_latest(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
     """Merge each batch into the latest-value table; an older arrival never beats a newer one.
 
     Each batch logs its own winner per key; the table keeps, per key, the
@@ -214,7 +270,7 @@ def stream_upsert_latest(spark: SparkSession, feed: DataFrame, home: str) -> Dat
         .start()
     )
     query.awaitTermination()
-    table = _latest(read_change_log(spark, path, UPSERT_ROWS).drop("batch_id"))
+    table = _resolve_and_compact(spark, home, UPSERT_ROWS, lambda log: _latest(log.drop("batch_id")), compact_every)
     return table.select(
         *UPSERT_KEYS, "country", parse_long("daily_count_text").alias("daily_count"), "landed_at"
     )
@@ -304,11 +360,14 @@ def hospital_changes(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def stream_hospital_daily(spark: SparkSession, feed: DataFrame, lookup: DataFrame, home: str) -> DataFrame:
+def stream_hospital_daily(
+    spark: SparkSession, feed: DataFrame, lookup: DataFrame, home: str, compact_every: int = 16
+) -> DataFrame:
     """Update the daily hospital table from the feed stream and return its current contents."""
     run_to_change_log(hospital_changes(feed, lookup), f"{home}/changes", f"{home}/checkpoint")
-    log = read_change_log(spark, f"{home}/changes", HOSPITAL_SUMS)
-    latest = newest_per_key(log, HOSPITAL_KEY)
+    latest = _resolve_and_compact(
+        spark, home, HOSPITAL_SUMS, lambda log: newest_per_key(log, HOSPITAL_KEY), compact_every
+    )
     return latest.select(
         "country", "country_code_2_digit", "country_code_3_digit", "population", "reported_date",
         round_half_away("hospital_sum").alias("hospital_occupancy_count"),
@@ -326,7 +385,11 @@ FIRST_SEEN = T.StructType(
 )
 
 
-def stream_testing_dedup(spark: SparkSession, feed: DataFrame, home: str) -> DataFrame:
+def _first_seen(log: DataFrame) -> DataFrame:
+    return log.groupBy(*TESTING_COLUMNS).agg(F.min("first_landed_at").alias("first_landed_at"))
+
+
+def stream_testing_dedup(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
     """One row per distinct nine-cell submission with the earliest landing time seen for it.
 
     The stream's state remembers every submission seen, across batches and
@@ -335,8 +398,7 @@ def stream_testing_dedup(spark: SparkSession, feed: DataFrame, home: str) -> Dat
     """
     first_seen = feed.groupBy(*TESTING_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
     run_to_change_log(first_seen, f"{home}/changes", f"{home}/checkpoint")
-    log = read_change_log(spark, f"{home}/changes", FIRST_SEEN)
-    table = log.groupBy(*TESTING_COLUMNS).agg(F.min("first_landed_at").alias("first_landed_at"))
+    table = _resolve_and_compact(spark, home, FIRST_SEEN, _first_seen, compact_every)
     return type_by_position(table, TESTING_TYPED, keep=["first_landed_at"])
 
 

@@ -112,8 +112,8 @@ def test_streams_restart_and_equal_batch(spark):
 
     def run():
         feed = landed_stream(spark, landing, schema, max_files_per_trigger=1)
-        totals = stream_daily_totals(spark, feed, home + "/totals")
-        latest = stream_upsert_latest(spark, landed_stream(spark, landing, schema), home + "/latest")
+        totals = stream_daily_totals(spark, feed, home + "/totals", compact_every=2)
+        latest = stream_upsert_latest(spark, landed_stream(spark, landing, schema), home + "/latest", compact_every=1)
         slices = stream_landing_slices(spark, landed_stream(spark, landing, schema),
                                        spark.read.schema(schema).parquet(landing), home + "/slices")
         return totals, latest, slices
@@ -127,6 +127,7 @@ def test_streams_restart_and_equal_batch(spark):
     expected = normalised(daily_totals(batch).collect())
     assert normalised(totals.select("country_code", "reported_date", "cases", "deaths", "rows").collect()) == expected
     assert normalised(totals_again.collect()) == normalised(totals.collect())
+    assert os.path.isdir(home + "/totals/base") and os.path.isdir(home + "/latest/base")
     values = {(r.country_code, r.reported_date, r.indicator): r.daily_count for r in latest.collect()}
     assert values[("NVA", dt.date(2024, 1, 1), "confirmed cases")] == -1
     want_slices = normalised(landing_slices(batch).collect())
