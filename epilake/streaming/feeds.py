@@ -170,7 +170,7 @@ def compact(
     if last is None:
         return
     upto = _read_or_empty(spark, f"{home}/base", _with_batch(schema, "upto")).agg(F.max("upto")).first()[0]
-    if upto is not None and last - upto < every:
+    if last - (-1 if upto is None else upto) < every:
         return
     table = session.cut_lineage(current_rows(spark, home, schema, resolve))
     table.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{home}/base/upto={last}")

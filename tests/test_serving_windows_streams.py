@@ -159,3 +159,18 @@ def test_testing_dedup_keeps_first_landing(spark):
     schema = spark.read.parquet(landing).schema
     rows = stream_testing_dedup(spark, landed_stream(spark, landing, schema, max_files_per_trigger=1), home).collect()
     assert len(rows) == 1 and rows[0].first_landed_at == dt.datetime(2021, 1, 8) and rows[0].tests_done == 10
+
+
+def test_current_rows_reads_base_then_newer_batches(spark):
+    from epilake.streaming.feeds import DAILY_TOTALS, current_rows, newest_per_key
+
+    home = scratch()
+    day = dt.date(2024, 1, 1)
+    base = spark.createDataFrame([("NVA", day, 5, 1, 2), ("QQW", day, 1, None, 1)], DAILY_TOTALS)
+    base.write.parquet(home + "/base/upto=3")
+    stale = spark.createDataFrame([("NVA", day, 99, 99, 99)], DAILY_TOTALS)
+    stale.write.parquet(home + "/changes/batch_id=2")
+    newer = spark.createDataFrame([("NVA", day, 7, 1, 3)], DAILY_TOTALS)
+    newer.write.parquet(home + "/changes/batch_id=4")
+    rows = current_rows(spark, home, DAILY_TOTALS, lambda log: newest_per_key(log, ["country_code", "reported_date"]))
+    assert normalised(rows.collect()) == normalised([("NVA", day, 7, 1, 3), ("QQW", day, 1, None, 1)])
