@@ -66,10 +66,16 @@ def landed_stream(
     return reader.load(path)
 
 
+# Version of the checkpoint and output layout of the streaming jobs. A change to
+# a job's state or output schema takes a new version, so an old checkpoint is
+# never resumed by code it does not fit.
+STATE_LAYOUT_VERSION = 1
+
+
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
-    """Folder holding one job's checkpoint and output for one source."""
+    """Folder holding one job's checkpoint and output for one source and layout version."""
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return session.zone_path(spark, "streams", job, key)
+    return session.zone_path(spark, "streams", job, f"v{STATE_LAYOUT_VERSION}-{key}")
 
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
