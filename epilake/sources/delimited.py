@@ -23,8 +23,9 @@ def read_delimited(
     sep: str = ",",
     quote: str = '"',
     escape: str = "\\",
+    recursive: bool = False,
 ) -> DataFrame:
-    """Read every delimited file under ``path``.
+    """Read every delimited file under ``path`` (in every subfolder too when ``recursive``).
 
     Without a schema the header names the columns and every cell is text.
     With a schema the header is skipped and fields bind by position; cells
@@ -40,6 +41,7 @@ def read_delimited(
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("recursiveFileLookup", recursive)
     )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)

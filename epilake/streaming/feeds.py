@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epilake import session
+from epilake.functions.times import to_instant, to_wall_clock
 from epilake.functions.parsing import parse_iso_day, parse_long, parse_plain_decimal, round_half_away
 from epilake.operators.lookups import country_dimension, sized_broadcast
 from epilake.schemas import TESTING_COLUMNS, TESTING_TYPED
@@ -78,20 +79,6 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     return session.zone_path(spark, "streams", job, f"v{STATE_LAYOUT_VERSION}-{key}")
 
 
-EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def event_time(ntz: Column) -> Column:
-    """A UTC wall-clock ``timestamp_ntz`` as a ``timestamp`` instant, as watermarks require."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(EPOCH), ntz)
-    return F.timestamp_micros(micros)
-
-
-def wall_clock(instant: Column) -> Column:
-    """A ``timestamp`` instant back as UTC wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH))
-
-
 def _change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -320,18 +307,18 @@ def stream_landing_slices(
     after the end of the last written window, so the returned table counts
     every row.
     """
-    stamped = feed.withColumn("event_time", event_time(F.col("landed_at")))
+    stamped = feed.withColumn("event_time", to_instant(F.col("landed_at")))
     windows = _slices(stamped.withWatermark("event_time", lateness))
     run_to_files(windows, f"{home}/windows", f"{home}/checkpoint")
     done = spark.read.schema(SLICES).parquet(f"{home}/windows")
     boundary = done.agg(F.max("window_end")).first()[0]
-    tail_rows = landed.withColumn("event_time", event_time(F.col("landed_at")))
+    tail_rows = landed.withColumn("event_time", to_instant(F.col("landed_at")))
     if boundary is not None:
         tail_rows = tail_rows.where(F.col("event_time") >= F.lit(boundary))
     result = done.unionByName(_slices(tail_rows))
     return result.select(
-        wall_clock(F.col("window_start")).alias("window_start"),
-        wall_clock(F.col("window_end")).alias("window_end"),
+        to_wall_clock(F.col("window_start")).alias("window_start"),
+        to_wall_clock(F.col("window_end")).alias("window_end"),
         "rows", "cases", "deaths",
     )
 
