@@ -174,3 +174,33 @@ def test_current_rows_reads_base_then_newer_batches(spark):
     newer.write.parquet(home + "/changes/batch_id=4")
     rows = current_rows(spark, home, DAILY_TOTALS, lambda log: newest_per_key(log, ["country_code", "reported_date"]))
     assert normalised(rows.collect()) == normalised([("NVA", day, 7, 1, 3), ("QQW", day, 1, None, 1)])
+
+
+def test_refresh_rebuilds_only_released_days(spark):
+    from epilake.operators.serving import load_serving
+    from epilake.plans.triggers import refresh_released_dates
+
+    lookup = spark.createDataFrame([("Norvania", "NV", "NVA", "Europe", "100")],
+                                   "country string, country_code_2_digit string, country_code_3_digit string, "
+                                   "continent string, population string")
+    old = spark.createDataFrame(
+        [("Norvania", "NV", "NVA", 100, 1, None, dt.date(2024, 1, 1), "desk"),
+         ("Norvania", "NV", "NVA", 100, 2, None, dt.date(2024, 1, 2), "desk")],
+        "country string, country_code_2_digit string, country_code_3_digit string, population bigint, "
+        "cases_count bigint, deaths_count bigint, reported_date date, source string",
+    )
+    load_serving(spark, old, "cases_and_deaths")
+    feed = spark.createDataFrame([
+        _cases_row("NVA", "2024-01-01", "7", dt.datetime(2024, 1, 3, 5), "f1"),
+        _cases_row("NVA", "2024-01-02", "9", dt.datetime(2024, 1, 4, 5), "f2"),
+    ], CASES_SCHEMA)
+    runs = spark.createDataFrame([
+        ("r1", "ingest_sources_daily", dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 4), "Succeeded",
+         dt.datetime(2024, 1, 4, 0, 1), None, None),
+        ("r2", "ingest_sources_daily", dt.datetime(2024, 1, 4), dt.datetime(2024, 1, 5), "Failed",
+         dt.datetime(2024, 1, 5, 0, 1), None, "boom"),
+    ], "run_id string, trigger_name string, window_start timestamp_ntz, window_end timestamp_ntz, status string, "
+       "run_started_at timestamp_ntz, run_ended_at timestamp_ntz, message string")
+    table = refresh_released_dates(spark, feed, runs, lookup)
+    counts = {r.reported_date: r.cases_count for r in table.collect()}
+    assert counts == {dt.date(2024, 1, 1): 7, dt.date(2024, 1, 2): 2}
