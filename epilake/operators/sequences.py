@@ -1,0 +1,45 @@
+"""Running sums over long ordered sequences without one task holding a whole sequence.
+
+A running sum over a window partitioned by a sequence key puts the whole
+sequence into one task. Here the sequence is cut into chunks of a fixed
+number of positions. Each chunk's total is summed; a small window over the
+chunk totals gives each chunk's starting offset; a window inside each chunk
+adds the running part. The only unbounded window runs over one row per
+chunk.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+
+def running_sum(
+    df: DataFrame,
+    keys: list[str],
+    position: str,
+    value: str,
+    output: str,
+    inclusive: bool = True,
+    chunk_size: int = 100_000,
+) -> DataFrame:
+    """Add ``output``: the sum of ``value`` over earlier positions of the same ``keys`` (and this one if inclusive).
+
+    ``position`` must be a dense, non-negative integer sequence per key (as
+    from ``posexplode``), so each chunk covers ``chunk_size`` positions.
+    """
+    chunk = "_chunk"
+    with_chunk = df.withColumn(chunk, F.floor(F.col(position) / F.lit(chunk_size)))
+    totals = with_chunk.groupBy(*keys, chunk).agg(F.sum(value).alias("_chunk_total"))
+    before_chunk = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, chunk, F.coalesce(F.sum("_chunk_total").over(before_chunk), F.lit(0)).alias("_offset")
+    )
+    end = 0 if inclusive else -1
+    inside = Window.partitionBy(*keys, chunk).orderBy(position).rowsBetween(Window.unboundedPreceding, end)
+    return (
+        with_chunk.join(offsets, [*keys, chunk])
+        .withColumn(output, F.col("_offset") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .drop(chunk, "_offset")
+    )
