@@ -320,7 +320,9 @@ def run_top_countries_cases_per_100k(spark: SparkSession, folder: str) -> DataFr
 def run_deaths_vs_elderly_share(spark: SparkSession, folder: str) -> DataFrame:
     from epilake.plans.population import population_by_age
 
-    by_age = population_by_age(landed(spark, folder, "population_tsv"), landed(spark, folder, "country_lookup"))
+    by_age = population_by_age(
+        landed(spark, folder, "population_tsv"), landed(spark, folder, "country_lookup"), ordered=False
+    )
     return deaths_vs_elderly(_cases_from(spark, folder), by_age)
 
 
