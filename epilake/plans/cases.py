@@ -259,7 +259,7 @@ def _cases_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_cases_and_deaths(spark: SparkSession, folder: str) -> DataFrame:
     """The cases and deaths job: compute, replace the processed folder, return the rows."""
-    return publish_csv(_cases_from(spark, folder), session.zone_path(spark, "processed", "ecdc", "cases_deaths"))
+    return publish_csv(_cases_from(spark, folder), session.zone_path(spark, "processed", "cases_deaths"))
 
 
 def run_lookup_country_code3(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,7 +169,7 @@ def _daily_from(spark: SparkSession, folder: str) -> DataFrame:
 def run_hospital_admissions_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The daily hospital job: compute, replace the processed folder, return the rows."""
     return publish_csv(
-        _daily_from(spark, folder), session.zone_path(spark, "processed", "ecdc", "hospital_admissions_daily")
+        _daily_from(spark, folder), session.zone_path(spark, "processed", "hospital_admissions_daily")
     )
 
 

@@ -194,7 +194,7 @@ def run_csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_testing_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly testing job: compute, replace the processed testing folder, return the rows."""
-    return publish_csv(_weekly_from(spark, folder), session.zone_path(spark, "processed", "ecdc", "testing"))
+    return publish_csv(_weekly_from(spark, folder), session.zone_path(spark, "processed", "testing"))
 
 
 def run_week_bounds(spark: SparkSession, folder: str, basis: str = "calendar") -> DataFrame:

@@ -55,7 +55,7 @@ def lake_root(spark: SparkSession) -> str:
 
 
 def zone_path(spark: SparkSession, zone: str, *parts: str) -> str:
-    """Path of a dataset inside a zone of the lake, e.g. ``processed/ecdc/testing``."""
+    """Path of a dataset inside a zone of the lake, e.g. ``processed/testing``."""
     return "/".join([lake_root(spark), zone, *parts])
 
 

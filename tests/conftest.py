@@ -92,5 +92,5 @@ def assert_same_rows(spark_df, expected_rows, columns: list[str] | None = None):
         missing = list((want - got).items())[:5]
         raise AssertionError(
             f"rows differ: got {sum(got.values())} want {sum(want.values())}\n"
-            f"only in Spark: {extra}\nonly in oracle: {missing}"
+            f"only in Spark: {extra}\nonly in the reference SQL: {missing}"
         )
