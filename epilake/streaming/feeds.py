@@ -6,14 +6,16 @@ until no new file remains (``availableNow``), so it can be scheduled like a
 batch job and restarted at any point without losing or repeating rows.
 
 Results that change as rows arrive (running totals, latest values, first
-sightings) are written as a change log: every micro-batch writes the groups
-it changed into its own ``batch_id=<n>`` folder, replacing that folder if the
-batch is replayed after a failure. The current table is the newest entry per
-key, or the order-independent winner per key, read from the log. Every few
-batches the resolved table is written as a base snapshot, so reading the
-current table touches one base and the batches logged after it. Results that
-only grow (appended files, completed windows) use Spark's exactly-once file
-sink directly.
+sightings) are kept as a change log without any streaming state: every
+micro-batch reduces its own rows per key (partial sums, minima or winners)
+and writes them into its own ``batch_id=<n>`` folder, replacing that folder if
+the batch is replayed after a failure. The current table combines the logged
+partial results per key; because the combination (sum, min, winner) does not
+depend on batch order, replays, restarts and late files all end in the same
+table. Every few batches the combined table is written as a base snapshot,
+so reading it touches one base and the batches logged after it. Results that
+only grow (appended files) use Spark's exactly-once file sink, and the
+landing windows use a watermark so each window is written once complete.
 """
 
 from __future__ import annotations
@@ -70,7 +72,7 @@ def landed_stream(
 # Version of the checkpoint and output layout of the streaming jobs. A change to
 # a job's state or output schema takes a new version, so an old checkpoint is
 # never resumed by code it does not fit.
-STATE_LAYOUT_VERSION = 1
+STATE_LAYOUT_VERSION = 2
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
@@ -86,11 +88,14 @@ def _change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_to_change_log(changes: DataFrame, path: str, checkpoint: str, output_mode: str = "update") -> None:
-    """Run a streaming frame until no input remains, writing each batch's changed rows to the log."""
+def run_to_change_log(
+    feed: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], path: str, checkpoint: str
+) -> None:
+    """Run the feed stream until no input remains, logging each micro-batch reduced by ``reduce_batch``."""
+    writer = _change_log_writer(path)
     query = (
-        changes.writeStream.outputMode(output_mode)
-        .foreachBatch(_change_log_writer(path))
+        feed.writeStream.outputMode("append")
+        .foreachBatch(lambda batch, batch_id: writer(reduce_batch(batch), batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -98,16 +103,29 @@ def run_to_change_log(changes: DataFrame, path: str, checkpoint: str, output_mod
     query.awaitTermination()
 
 
-def run_to_files(rows: DataFrame, path: str, checkpoint: str) -> None:
-    """Run an append-only streaming frame into Parquet files (exactly once) until no input remains."""
-    query = (
-        rows.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_to_files(rows: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run an append-only streaming frame into Parquet files (exactly once) until no input remains.
+
+    A stateful frame keeps its state in ``state_partitions`` partitions. Spark
+    takes that number from the session's shuffle setting when a checkpoint is
+    first created, so the setting is changed only while the query starts.
+    """
+    spark = rows.sparkSession
+    setting = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(setting)
+    if state_partitions:
+        spark.conf.set(setting, str(state_partitions))
+    try:
+        query = (
+            rows.writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", path)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(setting, previous)
     query.awaitTermination()
 
 
@@ -169,13 +187,6 @@ def compact(
     table.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{home}/base/upto={last}")
 
 
-def newest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The values logged last for each key (the greatest batch id)."""
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def _resolve_and_compact(
     spark: SparkSession, home: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame], every: int
 ) -> DataFrame:
@@ -187,9 +198,9 @@ def _resolve_and_compact(
 # Cases and deaths: running daily totals.
 
 
-def daily_totals_changes(feed: DataFrame) -> DataFrame:
-    """Streaming running totals per code and day; each batch emits the groups it changed."""
-    typed = feed.select(
+def daily_totals_changes(batch: DataFrame) -> DataFrame:
+    """One micro-batch's partial totals per code and day."""
+    typed = batch.select(
         "country_code", "indicator",
         parse_long("daily_count").alias("daily_count"),
         parse_iso_day("date").alias("reported_date"),
@@ -210,11 +221,20 @@ DAILY_TOTALS = T.StructType([
 ])
 
 
+def combine_daily_totals(log: DataFrame) -> DataFrame:
+    return log.groupBy("country_code", "reported_date").agg(
+        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.sum("rows").alias("rows")
+    )
+
+
 def stream_daily_totals(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
-    """Keep the daily totals table up to date from the feed stream and return its current contents."""
-    run_to_change_log(daily_totals_changes(feed), f"{home}/changes", f"{home}/checkpoint")
-    keys = ["country_code", "reported_date"]
-    return _resolve_and_compact(spark, home, DAILY_TOTALS, lambda log: newest_per_key(log, keys), compact_every)
+    """Keep the daily totals up to date from the feed stream and return the current table.
+
+    Each micro-batch logs the partial totals of the groups it touched; the
+    table sums them, so late and revised rows keep updating their day.
+    """
+    run_to_change_log(feed, daily_totals_changes, f"{home}/changes", f"{home}/checkpoint")
+    return _resolve_and_compact(spark, home, DAILY_TOTALS, combine_daily_totals, compact_every)
 
 
 # ---------------------------------------------------------------------------
@@ -254,15 +274,7 @@ def stream_upsert_latest(spark: SparkSession, feed: DataFrame, home: str, compac
     not arrival order, so replays, restarts and out-of-order files all end
     in the same table.
     """
-    path, checkpoint = f"{home}/changes", f"{home}/checkpoint"
-    query = (
-        upsert_changes(feed).writeStream.outputMode("append")
-        .foreachBatch(lambda batch, batch_id: _change_log_writer(path)(_latest(batch), batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_to_change_log(upsert_changes(feed), _latest, f"{home}/changes", f"{home}/checkpoint")
     table = _resolve_and_compact(spark, home, UPSERT_ROWS, lambda log: _latest(log.drop("batch_id")), compact_every)
     return table.select(
         *UPSERT_KEYS, "country", parse_long("daily_count_text").alias("daily_count"), "landed_at"
@@ -295,7 +307,12 @@ def _slices(df: DataFrame) -> DataFrame:
 
 
 def stream_landing_slices(
-    spark: SparkSession, feed: DataFrame, landed: DataFrame, home: str, lateness: str = "1 hour"
+    spark: SparkSession,
+    feed: DataFrame,
+    landed: DataFrame,
+    home: str,
+    lateness: str = "1 hour",
+    state_partitions: int = 8,
 ) -> DataFrame:
     """Rows and counts per one-day window of landing time, each window written once it is complete.
 
@@ -305,11 +322,12 @@ def stream_landing_slices(
     the watermark passes its end; the windows still open when the input runs
     out are computed from ``landed`` (the same files read as a batch) at and
     after the end of the last written window, so the returned table counts
-    every row.
+    every row. The state holds only the open windows (a day or two), so a
+    few state partitions suffice however large the feed is.
     """
     stamped = feed.withColumn("event_time", to_instant(F.col("landed_at")))
     windows = _slices(stamped.withWatermark("event_time", lateness))
-    run_to_files(windows, f"{home}/windows", f"{home}/checkpoint")
+    run_to_files(windows, f"{home}/windows", f"{home}/checkpoint", state_partitions=state_partitions)
     done = spark.read.schema(SLICES).parquet(f"{home}/windows")
     boundary = done.agg(F.max("window_end")).first()[0]
     tail_rows = landed.withColumn("event_time", to_instant(F.col("landed_at")))
@@ -334,33 +352,51 @@ HOSPITAL_SUMS = T.StructType(
 )
 
 
-def hospital_changes(feed: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Streaming per-group decimal sums of daily hospital and ICU occupancy, codes from the lookup."""
-    daily = feed.where(F.col("indicator").isin(list(DAILY_HOSPITAL))).select(
+def hospital_changes(batch: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One micro-batch's partial decimal sums of daily hospital and ICU occupancy.
+
+    ``lookup`` holds ``lk_country`` and the columns to add, already marked for
+    broadcast when its size allows.
+    """
+    daily = batch.where(F.col("indicator").isin(list(DAILY_HOSPITAL))).select(
         "country", "indicator", "source",
         parse_iso_day("date").alias("reported_date"),
         parse_plain_decimal("value").alias("value"),
     )
-    countries = sized_broadcast(
-        country_dimension(lookup).select(
-            F.col("country").alias("lk_country"), "country_code_2_digit", "country_code_3_digit", "population"
-        ).where(F.col("lk_country").isNotNull())
-    )
-    coded = daily.join(countries, daily["country"] == countries["lk_country"], "left").drop("lk_country")
+    coded = daily.join(lookup, daily["country"] == lookup["lk_country"], "left").drop("lk_country")
     return coded.groupBy(*HOSPITAL_KEY).agg(
         F.sum(F.when(F.col("indicator") == F.lit("Daily hospital occupancy"), F.col("value"))).alias("hospital_sum"),
         F.sum(F.when(F.col("indicator") == F.lit("Daily ICU occupancy"), F.col("value"))).alias("icu_sum"),
     )
 
 
+def _sum_hospital(log: DataFrame) -> DataFrame:
+    return log.groupBy(*HOSPITAL_KEY).agg(
+        F.sum("hospital_sum").cast("decimal(38,8)").alias("hospital_sum"),
+        F.sum("icu_sum").cast("decimal(38,8)").alias("icu_sum"),
+    )
+
+
 def stream_hospital_daily(
     spark: SparkSession, feed: DataFrame, lookup: DataFrame, home: str, compact_every: int = 16
 ) -> DataFrame:
-    """Update the daily hospital table from the feed stream and return its current contents."""
-    run_to_change_log(hospital_changes(feed, lookup), f"{home}/changes", f"{home}/checkpoint")
-    latest = _resolve_and_compact(
-        spark, home, HOSPITAL_SUMS, lambda log: newest_per_key(log, HOSPITAL_KEY), compact_every
-    )
+    """Update the daily hospital table from the feed stream and return its current contents.
+
+    The lookup is checked for size once and materialised, then joined to every
+    micro-batch by broadcast. Each batch logs partial sums of the groups it
+    touched; the table sums them and rounds once.
+    """
+    countries = sized_broadcast(session.cut_lineage(
+        country_dimension(lookup).select(
+            F.col("country").alias("lk_country"), "country_code_2_digit", "country_code_3_digit", "population"
+        ).where(F.col("lk_country").isNotNull())
+    ))
+
+    def reduce_batch(batch: DataFrame) -> DataFrame:
+        return hospital_changes(batch, countries)
+
+    run_to_change_log(feed, reduce_batch, f"{home}/changes", f"{home}/checkpoint")
+    latest = _resolve_and_compact(spark, home, HOSPITAL_SUMS, _sum_hospital, compact_every)
     return latest.select(
         "country", "country_code_2_digit", "country_code_3_digit", "population", "reported_date",
         round_half_away("hospital_sum").alias("hospital_occupancy_count"),
@@ -382,15 +418,18 @@ def _first_seen(log: DataFrame) -> DataFrame:
     return log.groupBy(*TESTING_COLUMNS).agg(F.min("first_landed_at").alias("first_landed_at"))
 
 
+def _first_seen_in_batch(batch: DataFrame) -> DataFrame:
+    return batch.groupBy(*TESTING_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
+
+
 def stream_testing_dedup(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
     """One row per distinct nine-cell submission with the earliest landing time seen for it.
 
-    The stream's state remembers every submission seen, across batches and
-    restarts; each batch logs the submissions it added or whose earliest
-    landing moved earlier.
+    Seen submissions are remembered in the log, across batches and restarts:
+    each batch logs its distinct submissions with their earliest landing, and
+    the table keeps one row per submission with the earliest time of all.
     """
-    first_seen = feed.groupBy(*TESTING_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
-    run_to_change_log(first_seen, f"{home}/changes", f"{home}/checkpoint")
+    run_to_change_log(feed, _first_seen_in_batch, f"{home}/changes", f"{home}/checkpoint")
     table = _resolve_and_compact(spark, home, FIRST_SEEN, _first_seen, compact_every)
     return type_by_position(table, TESTING_TYPED, keep=["first_landed_at"])
 

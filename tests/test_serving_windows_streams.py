@@ -162,7 +162,7 @@ def test_testing_dedup_keeps_first_landing(spark):
 
 
 def test_current_rows_reads_base_then_newer_batches(spark):
-    from epilake.streaming.feeds import DAILY_TOTALS, current_rows, newest_per_key
+    from epilake.streaming.feeds import DAILY_TOTALS, combine_daily_totals, current_rows
 
     home = scratch()
     day = dt.date(2024, 1, 1)
@@ -172,8 +172,8 @@ def test_current_rows_reads_base_then_newer_batches(spark):
     stale.write.parquet(home + "/changes/batch_id=2")
     newer = spark.createDataFrame([("NVA", day, 7, 1, 3)], DAILY_TOTALS)
     newer.write.parquet(home + "/changes/batch_id=4")
-    rows = current_rows(spark, home, DAILY_TOTALS, lambda log: newest_per_key(log, ["country_code", "reported_date"]))
-    assert normalised(rows.collect()) == normalised([("NVA", day, 7, 1, 3), ("QQW", day, 1, None, 1)])
+    rows = current_rows(spark, home, DAILY_TOTALS, combine_daily_totals)
+    assert normalised(rows.collect()) == normalised([("NVA", day, 12, 2, 5), ("QQW", day, 1, None, 1)])
 
 
 def test_refresh_rebuilds_only_released_days(spark):
