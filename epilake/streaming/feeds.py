@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epilake import session
-from epilake.functions.times import to_instant, to_wall_clock
 from epilake.functions.parsing import parse_iso_day, parse_long, parse_plain_decimal, round_half_away
+from epilake.functions.times import to_instant, to_wall_clock
 from epilake.operators.lookups import country_dimension, sized_broadcast
 from epilake.schemas import TESTING_COLUMNS, TESTING_TYPED
 from epilake.sources.delimited import type_by_position
@@ -152,8 +152,8 @@ def current_rows(
 ) -> DataFrame:
     """The current table: the latest compacted base plus the batches logged after it, resolved by key.
 
-    Base rows carry the batch id they were compacted up to, so a resolver
-    that prefers newer batches still prefers the later log entries.
+    Base rows carry the batch id they were compacted up to, so they count as
+    older than every batch logged after them.
     """
     bases = _read_or_empty(spark, f"{home}/base", _with_batch(schema, "upto"))
     upto = bases.agg(F.max("upto")).first()[0]
