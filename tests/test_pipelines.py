@@ -146,3 +146,26 @@ def test_feed_scan_prunes_columns(spark, sf001):
     plan = formatted_plan(daily_totals(raw))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "landed_file" not in read_schema and "rate_14_day" not in read_schema
+
+
+def test_processed_plans_broadcast_lookups_without_python(spark, sf001):
+    from epilake.plans import cases, hospital, population
+
+    def table(name):
+        return spark.read.parquet(f"{sf001}/{name}.parquet")
+
+    plans = {
+        "cases": cases.cases_and_deaths(table("cases_deaths_raw"), table("country_lookup")),
+        "hospital": hospital.hospital_daily(table("hospital_raw"), table("country_lookup")),
+        "population": population.population_by_age(table("population_tsv"), table("country_lookup")),
+    }
+    for name, df in plans.items():
+        plan = formatted_plan(df)
+        assert "BroadcastHashJoin" in plan, name
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        assert "SortMergeJoin" not in plan, name
+    for name in ("cases", "hospital"):
+        tree = formatted_plan(plans[name]).split("\n\n")[0]
+        shuffles = [line for line in tree.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+        # One shuffle for the feed's aggregate and one for the lookup's distinct rows.
+        assert len(shuffles) == 2, (name, tree)
