@@ -197,6 +197,19 @@ def run_testing_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return publish_csv(_weekly_from(spark, folder), session.zone_path(spark, "processed", "testing"))
 
 
+def run_testing_weekly_iso(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly testing rows with true ISO week bounds: labels matched to the ISO week-numbering year.
+
+    The feed labels weeks the ISO way; matching them to the calendar's
+    calendar-year labels gives '2019-W01' the whole of 2019 and cuts weeks at
+    New Year. This variant gives every label its seven ISO days.
+    """
+    return testing_weekly(
+        landed(spark, folder, "testing_raw"), landed(spark, folder, "calendar_lookup"),
+        landed(spark, folder, "country_lookup"), basis="iso",
+    )
+
+
 def run_week_bounds(spark: SparkSession, folder: str, basis: str = "calendar") -> DataFrame:
     """First and last day of each week label of the calendar lookup."""
     return week_bounds(landed(spark, folder, "calendar_lookup"), basis)
@@ -370,3 +383,8 @@ SELECT c.country_code, strftime(c.monday, '%G-W%V') AS missing_week, c.monday AS
 FROM c LEFT JOIN p ON c.country_code = p.country_code AND c.monday = p.monday
 WHERE p.monday IS NULL
 """
+
+TESTING_WEEKLY_ISO_SQL = TESTING_WEEKLY_SQL.replace(
+    "year || '-W' || lpad(week_of_year::VARCHAR, 2, '0') AS label",
+    "isoyear(date) || '-W' || lpad(week_of_year::VARCHAR, 2, '0') AS label",
+)

@@ -169,3 +169,12 @@ def test_processed_plans_broadcast_lookups_without_python(spark, sf001):
         shuffles = [line for line in tree.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
         # One shuffle for the feed's aggregate and one for the lookup's distinct rows.
         assert len(shuffles) == 2, (name, tree)
+
+
+def test_iso_basis_gives_seven_day_weeks(spark, sf001):
+    weekly = weekly_jobs.run_testing_weekly_iso(spark, sf001)
+    spans = {r.span for r in weekly.selectExpr("datediff(week_end_date, week_start_date) AS span").distinct().collect()}
+    # Weeks cut by the calendar's first or last day are shorter; none is longer than seven days.
+    assert max(spans) == 6
+    first = weekly.where("year_week = '2020-W01'").select("week_start_date").distinct().collect()
+    assert [r.week_start_date for r in first] in ([], [dt.date(2019, 12, 30)])
