@@ -69,6 +69,33 @@ def landed_stream(
     return reader.load(path)
 
 
+def landed_csv_stream(
+    spark: SparkSession, path: str, columns: list[str], max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of landed CSV files (every subfolder), cells as text, with landing columns from the files.
+
+    ``landed_file`` is each row's file path and ``landed_at`` the file's
+    modification time as UTC wall clock, so the stream has the same shape as
+    the landed tables.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    reader = (
+        spark.readStream.schema(schema)
+        .option("header", True)
+        .option("escape", "\\")
+        .option("recursiveFileLookup", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(path).select(
+        *columns,
+        F.col("_metadata.file_path").alias("landed_file"),
+        to_wall_clock(F.col("_metadata.file_modification_time")).alias("landed_at"),
+    )
+
+
 # Version of the checkpoint and output layout of the streaming jobs. A change to
 # a job's state or output schema takes a new version, so an old checkpoint is
 # never resumed by code it does not fit.

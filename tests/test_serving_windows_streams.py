@@ -204,3 +204,28 @@ def test_refresh_rebuilds_only_released_days(spark):
     table = refresh_released_dates(spark, feed, runs, lookup)
     counts = {r.reported_date: r.cases_count for r in table.collect()}
     assert counts == {dt.date(2024, 1, 1): 7, dt.date(2024, 1, 2): 2}
+
+
+def test_testing_files_stream_from_csv_landings(spark):
+    from epilake.schemas import TESTING_COLUMNS
+    from epilake.streaming.feeds import landed_csv_stream, stream_testing_files
+
+    home, landing = scratch(), scratch()
+    header = "country,country_code,year_week,new_cases,tests_done,population,testing_rate,positivity_rate,source\n"
+    files = {
+        "2021-01-11/part-0.csv": 'Norvania,NV,2021-W01,5,100,9,2.5,5.0,"lab, weekly"\nNorvania,NV,2021-W01,5,100,9,2.5,5.0,"lab, weekly"\n',
+        "2021-01-18/part-0.csv": "Quela,QQ,2021-W02,12.0,NA,,NaN,,site\n",
+    }
+    for i, (name, body) in enumerate(files.items()):
+        os.makedirs(os.path.dirname(f"{landing}/{name}"), exist_ok=True)
+        with open(f"{landing}/{name}", "w") as f:
+            f.write(header + body)
+        os.utime(f"{landing}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+        table = stream_testing_files(spark, landed_csv_stream(spark, landing, TESTING_COLUMNS, 1), home)
+    table = stream_testing_files(spark, landed_csv_stream(spark, landing, TESTING_COLUMNS, 1), home)
+    rows = table.collect()
+    assert len(rows) == 3
+    assert sum(r.landed_file.endswith("2021-01-11/part-0.csv") for r in rows) == 2
+    quela = [r for r in rows if r.country == "Quela"][0]
+    assert quela.new_cases is None and quela.tests_done is None and quela.testing_rate != quela.testing_rate
+    assert [r.testing_data_source for r in rows if r.country == "Norvania"] == ["lab, weekly", "lab, weekly"]
