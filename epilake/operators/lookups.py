@@ -12,18 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epilake import session
 from epilake.functions.parsing import parse_trimmed_long
 
 # Dimensions at or under this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
     """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
 
     Counting a dimension is cheap next to the fact it joins; the count is the
-    size proof. Larger inputs join by shuffle instead.
+    size proof. Larger inputs join by shuffle instead. A dimension derived
+    from a growing input (``materialize=True``) is checkpointed first, so the
+    count and the join share one computation.
     """
+    if materialize:
+        dim = session.cut_lineage(dim)
     if dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim

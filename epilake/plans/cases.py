@@ -241,7 +241,8 @@ def deaths_vs_elderly(cases: DataFrame, by_age: DataFrame) -> DataFrame:
     ages = by_age.select(
         F.col("country_code_3_digit").alias("code3"), "population", "age_group_65_79", "age_group_80_max"
     ).distinct()
-    joined = yearly.join(sized_broadcast(ages), yearly["country_code_3_digit"] == ages["code3"], "left")
+    ages = sized_broadcast(ages, materialize=True)
+    joined = yearly.join(ages, yearly["country_code_3_digit"] == ages["code3"], "left")
     return joined.select(
         "country_code_3_digit", "year", "deaths",
         (100000.0 * safe_ratio(F.col("deaths"), F.col("population"))).alias("deaths_per_100k"),
