@@ -17,7 +17,7 @@ from epilake import session
 from epilake.functions.parsing import DECIMAL_PATTERN, parse_iso_day, parse_long, safe_ratio
 from epilake.operators.lookups import country_dimension, sized_broadcast, with_country
 from epilake.operators.reshape import pivot_sum
-from epilake.operators.serving import load_serving, rejected_rows
+from epilake.operators.serving import load_serving, read_serving, rejected_rows
 from epilake.plans.common import landed, publish_csv
 
 # Indicator labels of the feed and the measure column each one fills.
@@ -279,7 +279,8 @@ def run_serving_contract_check_cases(spark: SparkSession, folder: str) -> DataFr
 
 def run_report_case_mortality_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Executive trend page, read from the freshly loaded serving table."""
-    return case_mortality_trend(run_load_serving_cases_and_deaths(spark, folder))
+    run_load_serving_cases_and_deaths(spark, folder)
+    return case_mortality_trend(session.cut_lineage(read_serving(spark, "cases_and_deaths")))
 
 
 def run_cases_deaths_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from epilake.functions.parsing import (
 from epilake.functions.weeks import iso_week_label
 from epilake.operators.lookups import country_dimension, with_country
 from epilake.operators.reshape import pivot_sum
-from epilake.operators.serving import load_serving, rejected_rows
+from epilake.operators.serving import load_serving, read_serving, rejected_rows
 from epilake.plans.common import landed, publish_csv
 
 # Indicator labels of the feed and the measure column each one fills.
@@ -208,7 +208,8 @@ def run_load_serving_hospital_daily(spark: SparkSession, folder: str) -> DataFra
 
 def run_report_hospital_strain(spark: SparkSession, folder: str) -> DataFrame:
     """Infrastructure strain page, read from the freshly loaded serving table."""
-    return hospital_strain(run_load_serving_hospital_daily(spark, folder))
+    run_load_serving_hospital_daily(spark, folder)
+    return hospital_strain(session.cut_lineage(read_serving(spark, "hospital_admissions_daily")))
 
 
 # ---------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from epilake.functions.parsing import safe_ratio
 from epilake.functions.weeks import ISO_WEEK_LABEL_PATTERN, iso_label_monday, iso_week_label
 from epilake.operators.calendar import calendar_week_label, week_bounds
 from epilake.operators.lookups import sized_broadcast
-from epilake.operators.serving import load_serving, rejected_rows
+from epilake.operators.serving import load_serving, read_serving, rejected_rows
 from epilake.plans.common import landed, publish_csv
 from epilake.schemas import COUNTRY_NARROW, TESTING_COLUMNS, TESTING_TYPED, TESTING_WEEKLY
 from epilake.sources.delimited import leading_columns, type_by_position
@@ -252,7 +252,8 @@ def run_load_serving_testing(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_report_testing_surveillance(spark: SparkSession, folder: str) -> DataFrame:
     """Testing surveillance page, read from the freshly loaded serving testing table."""
-    return testing_surveillance(run_load_serving_testing(spark, folder))
+    run_load_serving_testing(spark, folder)
+    return testing_surveillance(session.cut_lineage(read_serving(spark, "testing")))
 
 
 # ---------------------------------------------------------------------------

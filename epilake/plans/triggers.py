@@ -43,6 +43,7 @@ def refresh_released_dates(
     Feed rows of released windows are recomputed into cases_and_deaths rows;
     the serving table keeps its rows of untouched days and gets the rebuilt
     rows for the touched ones. Rows of held windows wait for their release.
+    The new contents are returned from the checkpoint they were written from.
     """
     create_serving_tables(spark, database)
     released, _ = gate(raw, "landed_at", runs, INGEST_TRIGGER)
@@ -55,7 +56,7 @@ def refresh_released_dates(
                                    "left_anti")
     contents = session.cut_lineage(kept.unionByName(fresh))
     contents.write.insertInto(table, overwrite=True)
-    return spark.table(table)
+    return contents
 
 
 # ---------------------------------------------------------------------------

@@ -75,3 +75,13 @@ def test_running_sum_matches_plain_window(spark):
     got = running_sum(running_sum(df, ["k"], "pos", "v", "incl", chunk_size=4), ["k"], "pos", "v", "excl",
                       inclusive=False, chunk_size=3)
     assert sorted(map(tuple, got.select("k", "pos", "incl", "excl").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_load_result_is_a_snapshot(spark):
+    schema = ("country string, country_code_2_digit string, country_code_3_digit string, year_week string, "
+              "week_start_date date, week_end_date date, new_cases bigint, tests_done bigint, population bigint, "
+              "testing_data_source string")
+    row = ("Norvania", "NV", "NVA", "2021-W01", dt.date(2021, 1, 4), dt.date(2021, 1, 10), 1, 2, 3, "lab")
+    first = load_serving(spark, spark.createDataFrame([row, row], schema), "testing")
+    second = load_serving(spark, spark.createDataFrame([row], schema), "testing")
+    assert first.count() == 2 and second.count() == 1 and read_serving(spark, "testing").count() == 1
