@@ -1,0 +1 @@
+"""Column expressions: cell parsers, week labels, time conversions and text predicates."""

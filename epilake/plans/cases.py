@@ -1,8 +1,8 @@
 """Daily cases and deaths: the processed table, its serving load and its reports.
 
 The feed is the largest input and one country alone holds about a tenth of
-it. Every job here first reduces the feed with a grouped aggregate whose keys
-include the reporting day (partial aggregation runs in each task before the
+it. The aggregating jobs here first reduce the feed with a grouped aggregate
+whose keys include the reporting day (partial aggregation runs in each task before the
 shuffle, so a hot country costs no more than its number of distinct days),
 and only then applies windows, rollups or rankings to the small result.
 """

@@ -1,0 +1 @@
+"""Reading and landing inputs: delimited and line files, manifests, fetched payloads."""

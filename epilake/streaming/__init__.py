@@ -1,0 +1 @@
+"""The Structured Streaming jobs over landed feed files."""
