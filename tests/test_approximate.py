@@ -33,8 +33,10 @@ def test_distinct_sources_within_error(spark, name):
     assert close >= 0.95 * len(want)
 
 
-def test_positivity_quantiles_rank_within_error(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/testing_raw.parquet")
+@pytest.mark.parametrize("name", ["sf0.01", "odd", "sf0.1"])
+def test_positivity_quantiles_rank_within_error(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    raw = spark.read.parquet(f"{folder}/testing_raw.parquet")
     got = {r.year_week: r for r in testing.positivity_quantiles(raw).collect()}
     values = defaultdict(list)
     for r in testing.typed_testing(raw).select("year_week", "positivity_rate").collect():
