@@ -156,23 +156,33 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 
 
 def rate_14_day_check(raw: DataFrame) -> DataFrame:
-    """The 14-day count per 100,000 recomputed per code, indicator and day, beside the delivered rate."""
+    """The 14-day count per 100,000 recomputed per code, indicator and day, beside the delivered rate.
+
+    One pass over the feed: every row joins its (code, indicator, day)
+    group, carrying the population maximum, while totals and delivered rates
+    only take rows with a parsed day and count. The code's population is the
+    maximum over its groups (a window over at most a few thousand groups
+    per code). Groups without such rows are dropped afterwards.
+    """
     typed = typed_cases(raw)
     rate = F.when(F.col("rate_14_day").rlike(DECIMAL_PATTERN), F.col("rate_14_day").try_cast("double"))
-    counted = typed.where(F.col("reported_date").isNotNull() & F.col("daily_count").isNotNull())
-    daily = counted.groupBy("country_code", "indicator", "reported_date").agg(
-        F.sum("daily_count").alias("total"), F.max(rate).alias("delivered_rate")
-    )
-    population = typed.groupBy(F.col("country_code").alias("pop_code")).agg(
-        F.max("population").alias("code_population")
+    valid = F.col("reported_date").isNotNull() & F.col("daily_count").isNotNull()
+    groups = typed.groupBy("country_code", "indicator", "reported_date").agg(
+        F.sum(F.when(valid, F.col("daily_count"))).alias("total"),
+        F.max(F.when(valid, rate)).alias("delivered_rate"),
+        F.max("population").alias("group_population"),
+        F.max(valid.cast("int")).alias("has_count"),
     )
-    w = Window.partitionBy("country_code", "indicator").orderBy(_day_number()).rangeBetween(-13, 0)
-    windowed = daily.withColumn("window_total", F.sum("total").over(w))
-    joined = windowed.join(population, windowed["country_code"].eqNullSafe(population["pop_code"]), "left")
-    return joined.select(
-        "country_code", "indicator", "reported_date",
-        (100000.0 * safe_ratio(F.col("window_total"), F.col("code_population"))).alias("recomputed_rate"),
-        "delivered_rate",
+    per_code = Window.partitionBy("country_code")
+    days = Window.partitionBy("country_code", "indicator").orderBy(_day_number()).rangeBetween(-13, 0)
+    return (
+        groups.withColumn("code_population", F.max("group_population").over(per_code))
+        .where(F.col("has_count") == 1)
+        .select(
+            "country_code", "indicator", "reported_date",
+            (100000.0 * safe_ratio(F.sum("total").over(days), F.col("code_population"))).alias("recomputed_rate"),
+            "delivered_rate",
+        )
     )
 
 
