@@ -85,3 +85,14 @@ def test_load_result_is_a_snapshot(spark):
     first = load_serving(spark, spark.createDataFrame([row, row], schema), "testing")
     second = load_serving(spark, spark.createDataFrame([row], schema), "testing")
     assert first.count() == 2 and second.count() == 1 and read_serving(spark, "testing").count() == 1
+
+
+def test_command_line_runs_a_job(spark, sf001, capsys):
+    from epilake.__main__ import jobs, main
+
+    assert {"testing_weekly", "cases_and_deaths", "tumbling_window_slices"} <= set(jobs())
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/weeks"
+    assert main(["week_bounds", sf001, "--output", out], spark=spark) == 0
+    assert spark.read.parquet(out).count() == 262
+    assert main(["--list"], spark=spark) == 0
+    assert "testing_weekly" in capsys.readouterr().out
