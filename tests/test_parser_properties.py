@@ -67,3 +67,19 @@ def test_parsers_follow_their_rules(spark, cells):
         assert (r.d is None and want is None) or (want == "nan" and math.isnan(r.d)) or r.d == want, r
         assert r.day == expected_day(r.s), r
         assert r.p == expected_percentage(r.s), r
+
+
+def expected_safe_sink(s: str) -> bool:
+    return s != "" and not s.startswith("/") and ".." not in s.split("/")
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="ab./", max_size=8), min_size=1, max_size=30))
+def test_sink_rule(spark, names):
+    from pyspark.sql import functions as F
+
+    from epilake.functions.text import is_safe_sink
+
+    rows = spark.createDataFrame([(n,) for n in names], "s string").select("s", is_safe_sink(F.col("s")).alias("ok"))
+    for r in rows.collect():
+        assert r.ok == expected_safe_sink(r.s), r

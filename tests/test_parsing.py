@@ -74,3 +74,17 @@ def test_sink_names_and_html(spark):
     assert sinks == [True, False, False, False, False, True]
     html = _one(spark, ["  <!DOCTYPE html><html>", "<HTML>", "country,code\n", "text <html>"], looks_like_html)
     assert html == [True, True, False, False]
+
+
+def test_hospital_cast_to_schema_rounds_to_one_decimal(spark):
+    from epilake.plans.hospital import cast_to_schema
+    from epilake.schemas import HOSPITAL_COLUMNS
+
+    schema = ", ".join(f"{c} string" for c in HOSPITAL_COLUMNS) + ", landed_file string, landed_at timestamp_ntz"
+    t = dt.datetime(2021, 1, 3)
+    values = ["12", "12.25", "-0.05", "12.0", "<5", "NA", "", None, "1e3", "2445.55"]
+    rows = [("", "Daily ICU occupancy", "2021-02-30", "", v, "s", "", "f", t) for v in values]
+    out = cast_to_schema(spark.createDataFrame(rows, schema)).collect()
+    assert [r.value for r in out] == [Decimal("12.0"), Decimal("12.3"), Decimal("-0.1"), Decimal("12.0"),
+                                      None, None, None, None, None, Decimal("2445.6")]
+    assert all(r.country is None and r.year_week is None and r.url is None and r.reported_date is None for r in out)
