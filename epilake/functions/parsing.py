@@ -52,11 +52,6 @@ def parse_double(c: Column | str) -> Column:
     )
 
 
-def is_plain_decimal(c: Column | str) -> Column:
-    """True when the text is an optional sign, digits and an optional fraction."""
-    return F.coalesce(_col(c).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
-
-
 def parse_plain_decimal(c: Column | str, precision: int = 30, scale: int = 8) -> Column:
     """A plain decimal number as an exact decimal, else NULL ('<5', 'NA', '')."""
     c = _col(c)

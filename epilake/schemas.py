@@ -55,13 +55,6 @@ TESTING_TYPED = _struct(
 # Only the first three columns of the country lookup.
 COUNTRY_NARROW = _struct("country string, country_code_2_digit string, country_code_3_digit string")
 
-# The calendar lookup as the weekly job names its columns.
-CALENDAR_TYPED = _struct(
-    "date_key int, the_date date, the_year int, the_month int, the_day int, day_name string, "
-    "day_of_year bigint, week_of_month bigint, week_of_year bigint, month_name string, "
-    "year_month int, year_week int"
-)
-
 TESTING_WEEKLY = _struct(
     "country string, country_code_2_digit string, country_code_3_digit string, year_week string, "
     "week_start_date date, week_end_date date, new_cases bigint, tests_done bigint, "
