@@ -81,6 +81,59 @@ def daily_totals(raw: DataFrame) -> DataFrame:
     )
 
 
+# A report is identified by these keys; later landings revise earlier ones.
+REPORT_KEYS = ["country_code", "reported_date", "indicator", "source"]
+
+
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """Per report key, the row with the greatest (landed_at, count text, landed_file, country).
+
+    ``reports`` holds the keys plus ``country``, ``daily_count_text``,
+    ``landed_file`` and ``landed_at``. The winner depends only on the rows,
+    not on their order, so it can be taken per batch and again over batches.
+    """
+    order = F.struct("landed_at", "daily_count_text", "landed_file", "country")
+    best = F.max_by(F.struct("country", "daily_count_text", "landed_file", "landed_at"), order)
+    return reports.groupBy(*REPORT_KEYS).agg(best.alias("b")).select(
+        *REPORT_KEYS, "b.country", "b.daily_count_text", "b.landed_file", "b.landed_at"
+    )
+
+
+def report_rows(raw: DataFrame) -> DataFrame:
+    """The feed keyed for revision handling: report keys, country, count text and landing columns."""
+    return raw.select(
+        "country_code", parse_iso_day("date").alias("reported_date"), "indicator", "source", "country",
+        F.col("daily_count").alias("daily_count_text"), "landed_file", "landed_at",
+    )
+
+
+def revision_effect(raw: DataFrame) -> DataFrame:
+    """Per code, month and indicator: the total over every feed row beside the total over latest reports only.
+
+    Repeated and revised rows all count in the processed table; ``excess`` is
+    how much they add over keeping only each report's latest landing.
+    """
+    month = F.trunc("reported_date", "month").alias("month")
+    typed = typed_cases(raw).where(F.col("reported_date").isNotNull())
+    every = typed.groupBy("country_code", month, "indicator").agg(
+        F.sum("daily_count").alias("reported_total"), F.count(F.lit(1)).alias("rows")
+    )
+    latest = latest_reports(report_rows(raw).where(F.col("reported_date").isNotNull()))
+    kept = latest.groupBy(F.col("country_code").alias("code"), month.alias("m"), F.col("indicator").alias("ind")).agg(
+        F.sum(parse_long("daily_count_text")).alias("latest_total"), F.count(F.lit(1)).alias("reports")
+    )
+    joined = every.join(
+        kept,
+        every["country_code"].eqNullSafe(kept["code"]) & (every["month"] == kept["m"])
+        & every["indicator"].eqNullSafe(kept["ind"]),
+        "inner",
+    )
+    return joined.select(
+        "country_code", "month", "indicator", "rows", "reports", "reported_total", "latest_total",
+        (F.col("reported_total") - F.col("latest_total")).alias("excess"),
+    )
+
+
 def _day_number(c: str = "reported_date"):
     return F.unix_date(F.col(c))
 
@@ -321,6 +374,10 @@ def run_rate_14_day_check(spark: SparkSession, folder: str) -> DataFrame:
     return rate_14_day_check(landed(spark, folder, "cases_deaths_raw"))
 
 
+def run_revision_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return revision_effect(landed(spark, folder, "cases_deaths_raw"))
+
+
 def run_cases_deaths_continent_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return continent_rollup(_cases_from(spark, folder), landed(spark, folder, "country_lookup"))
 
@@ -494,3 +551,24 @@ FROM y LEFT JOIN a ON y.country_code_3_digit = a.code3
 
 
 DEATHS_VS_ELDERLY_SHARE_SQL = _deaths_vs_elderly_sql()
+
+REVISION_EFFECT_SQL = f"""
+WITH t AS ({TYPED_CASES_SQL}),
+e AS (SELECT country_code, date_trunc('month', reported_date)::DATE AS month, indicator,
+             sum(daily_count)::BIGINT AS reported_total, count(*) AS rows
+      FROM t WHERE reported_date IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT country_code, reported_date, indicator, daily_count AS text, row_number() OVER (
+        PARTITION BY country_code, reported_date, indicator, source
+        ORDER BY landed_at DESC NULLS LAST, daily_count DESC NULLS LAST, landed_file DESC NULLS LAST,
+                 country DESC NULLS LAST) AS n
+      FROM (SELECT country_code, {_DAY.format(c='date')} AS reported_date, indicator, source, country, daily_count,
+                   landed_file, landed_at FROM cases_deaths_raw)
+      WHERE reported_date IS NOT NULL),
+k AS (SELECT country_code, date_trunc('month', reported_date)::DATE AS month, indicator,
+             sum({_LONG.format(c='text')})::BIGINT AS latest_total, count(*) AS reports
+      FROM r WHERE n = 1 GROUP BY 1, 2, 3)
+SELECT e.country_code, e.month, e.indicator, e.rows, k.reports, e.reported_total, k.latest_total,
+       e.reported_total - k.latest_total AS excess
+FROM e JOIN k ON e.country_code IS NOT DISTINCT FROM k.country_code AND e.month = k.month
+ AND e.indicator IS NOT DISTINCT FROM k.indicator
+"""

@@ -31,6 +31,7 @@ from epilake import session
 from epilake.functions.parsing import parse_iso_day, parse_long, parse_plain_decimal, round_half_away
 from epilake.functions.times import to_instant, to_wall_clock
 from epilake.operators.lookups import country_dimension, sized_broadcast
+from epilake.plans.cases import REPORT_KEYS, latest_reports, report_rows
 from epilake.schemas import TESTING_COLUMNS, TESTING_TYPED
 from epilake.sources.delimited import type_by_position
 
@@ -267,7 +268,6 @@ def stream_daily_totals(spark: SparkSession, feed: DataFrame, home: str, compact
 # ---------------------------------------------------------------------------
 # Cases and deaths: latest landed value per key.
 
-UPSERT_KEYS = ["country_code", "reported_date", "indicator", "source"]
 UPSERT_ROWS = T.StructType([
     T.StructField("country_code", T.StringType()), T.StructField("reported_date", T.DateType()),
     T.StructField("indicator", T.StringType()), T.StructField("source", T.StringType()),
@@ -276,23 +276,6 @@ UPSERT_ROWS = T.StructType([
 ])
 
 
-def _latest(df: DataFrame) -> DataFrame:
-    """Per key, the row with the greatest (landed_at, count text, landed_file, country)."""
-    order = F.struct("landed_at", "daily_count_text", "landed_file", "country")
-    best = F.max_by(F.struct("country", "daily_count_text", "landed_file", "landed_at"), order)
-    return df.groupBy(*UPSERT_KEYS).agg(best.alias("b")).select(
-        *UPSERT_KEYS, "b.country", "b.daily_count_text", "b.landed_file", "b.landed_at"
-    )
-
-
-def upsert_changes(feed: DataFrame) -> DataFrame:
-    """The feed stream keyed for the upsert; reduced to one winner per key inside each batch."""
-    return feed.select(
-        "country_code", parse_iso_day("date").alias("reported_date"), "indicator", "source", "country",
-        F.col("daily_count").alias("daily_count_text"), "landed_file", "landed_at",
-    )
-
-
 def stream_upsert_latest(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
     """Merge each batch into the latest-value table; an older arrival never beats a newer one.
 
@@ -301,10 +284,12 @@ def stream_upsert_latest(spark: SparkSession, feed: DataFrame, home: str, compac
     not arrival order, so replays, restarts and out-of-order files all end
     in the same table.
     """
-    run_to_change_log(upsert_changes(feed), _latest, f"{home}/changes", f"{home}/checkpoint")
-    table = _resolve_and_compact(spark, home, UPSERT_ROWS, lambda log: _latest(log.drop("batch_id")), compact_every)
+    run_to_change_log(report_rows(feed), latest_reports, f"{home}/changes", f"{home}/checkpoint")
+    table = _resolve_and_compact(
+        spark, home, UPSERT_ROWS, lambda log: latest_reports(log.drop("batch_id")), compact_every
+    )
     return table.select(
-        *UPSERT_KEYS, "country", parse_long("daily_count_text").alias("daily_count"), "landed_at"
+        *REPORT_KEYS, "country", parse_long("daily_count_text").alias("daily_count"), "landed_at"
     )
 
 
