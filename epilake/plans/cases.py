@@ -111,24 +111,26 @@ def revision_effect(raw: DataFrame) -> DataFrame:
     """Per code, month and indicator: the total over every feed row beside the total over latest reports only.
 
     Repeated and revised rows all count in the processed table; ``excess`` is
-    how much they add over keeping only each report's latest landing.
+    how much they add over keeping only each report's latest landing. One
+    pass: rows are first reduced per report key (row count, total and the
+    latest landing's count), then the keys are summed per month.
     """
-    month = F.trunc("reported_date", "month").alias("month")
-    typed = typed_cases(raw).where(F.col("reported_date").isNotNull())
-    every = typed.groupBy("country_code", month, "indicator").agg(
-        F.sum("daily_count").alias("reported_total"), F.count(F.lit(1)).alias("rows")
-    )
-    latest = latest_reports(report_rows(raw).where(F.col("reported_date").isNotNull()))
-    kept = latest.groupBy(F.col("country_code").alias("code"), month.alias("m"), F.col("indicator").alias("ind")).agg(
-        F.sum(parse_long("daily_count_text")).alias("latest_total"), F.count(F.lit(1)).alias("reports")
+    rows = report_rows(raw).where(F.col("reported_date").isNotNull())
+    order = F.struct("landed_at", "daily_count_text", "landed_file", "country")
+    per_report = rows.groupBy(*REPORT_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(parse_long("daily_count_text")).alias("reported_total"),
+        F.max_by(F.col("daily_count_text"), order).alias("latest_text"),
     )
-    joined = every.join(
-        kept,
-        every["country_code"].eqNullSafe(kept["code"]) & (every["month"] == kept["m"])
-        & every["indicator"].eqNullSafe(kept["ind"]),
-        "inner",
+    monthly = per_report.groupBy(
+        "country_code", F.trunc("reported_date", "month").alias("month"), "indicator"
+    ).agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("reports"),
+        F.sum("reported_total").alias("reported_total"),
+        F.sum(parse_long("latest_text")).alias("latest_total"),
     )
-    return joined.select(
+    return monthly.select(
         "country_code", "month", "indicator", "rows", "reports", "reported_total", "latest_total",
         (F.col("reported_total") - F.col("latest_total")).alias("excess"),
     )
