@@ -42,7 +42,7 @@ def write_lines(lines: DataFrame, path: str, compression: str | None = None, par
     Lines are range-partitioned by number, so part files follow each other in
     line order and every task writes one contiguous run.
     """
-    n = partitions or lines.rdd.getNumPartitions()
+    n = partitions or max(1, lines.rdd.getNumPartitions())
     out = lines.repartitionByRange(n, "line_no").sortWithinPartitions("line_no").select("line")
     writer = out.write.mode("overwrite")
     if compression:

@@ -178,3 +178,13 @@ def test_iso_basis_gives_seven_day_weeks(spark, sf001):
     assert max(spans) == 6
     first = weekly.where("year_week = '2020-W01'").select("week_start_date").distinct().collect()
     assert [r.week_start_date for r in first] in ([], [dt.date(2019, 12, 30)])
+
+
+def test_population_jobs_on_an_empty_file(spark):
+    from epilake.plans import population
+
+    lines = spark.createDataFrame([], "line_no bigint, line string")
+    assert population.population_by_age(lines, lookup(spark)).count() == 0
+    scan = population.tsv_scan(lines)
+    assert scan.count() == 0 and scan.columns == ["line_no", "position", "column_name", "value"]
+    assert population.select_year(lines).count() == 0
