@@ -132,6 +132,22 @@ def lookup_conformance(lookup: DataFrame) -> DataFrame:
     )
 
 
+def indicator_variants(feed: str, raw: DataFrame, labels: list[str]) -> DataFrame:
+    """Indicator texts that are not exactly one of ``labels``, with row counts and the label they resemble.
+
+    The jobs keep only exact labels, so these rows are dropped. A text
+    resembles a label when it equals it after lower-casing, trimming and
+    collapsing runs of spaces.
+    """
+    counts = raw.groupBy("indicator").agg(F.count(F.lit(1)).alias("rows"))
+    unknown = counts.where(F.col("indicator").isNull() | ~F.col("indicator").isin(labels))
+    normal = F.lower(F.trim(F.regexp_replace(F.col("indicator"), r"\s+", " ")))
+    resembles = F.lit(None).cast("string")
+    for label in reversed(labels):
+        resembles = F.when(normal == F.lit(label.lower()), F.lit(label)).otherwise(resembles)
+    return unknown.select(F.lit(feed).alias("feed"), "indicator", "rows", resembles.alias("resembles"))
+
+
 CALENDAR_COLUMNS = [
     "date_key", "year", "month", "day", "day_name", "day_of_year", "week_of_month",
     "week_of_year", "month_name", "year_month", "year_week",
@@ -192,6 +208,16 @@ def run_country_lookup_conformance(spark: SparkSession, folder: str) -> DataFram
     return lookup_conformance(landed(spark, folder, "country_lookup"))
 
 
+def run_indicator_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from epilake.plans.cases import INDICATORS
+    from epilake.plans.hospital import DAILY_INDICATORS, WEEKLY_INDICATORS
+
+    return indicator_variants("cases_deaths", landed(spark, folder, "cases_deaths_raw"), list(INDICATORS)).unionByName(
+        indicator_variants("hospital", landed(spark, folder, "hospital_raw"),
+                           list(DAILY_INDICATORS) + list(WEEKLY_INDICATORS))
+    )
+
+
 def run_calendar_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_conformance(landed(spark, folder, "calendar_lookup"))
 
@@ -307,3 +333,16 @@ j AS (SELECT coalesce(e.date, c.date) AS date, list_filter([
       FROM e FULL OUTER JOIN calendar_lookup c ON e.date = c.date)
 SELECT date, problems FROM j WHERE len(problems) > 0
 """
+
+INDICATOR_VARIANTS_SQL = """
+WITH known(feed, label) AS (VALUES ('cases_deaths', 'confirmed cases'), ('cases_deaths', 'deaths'),
+        ('hospital', 'Daily hospital occupancy'), ('hospital', 'Daily ICU occupancy'),
+        ('hospital', 'Weekly new hospital admissions per 100k'), ('hospital', 'Weekly new ICU admissions per 100k')),
+f AS (SELECT 'cases_deaths' AS feed, indicator, count(*) AS rows FROM cases_deaths_raw GROUP BY 2
+      UNION ALL SELECT 'hospital', indicator, count(*) FROM hospital_raw GROUP BY 2)
+SELECT f.feed, f.indicator, f.rows,
+       (SELECT min(k.label) FROM known k WHERE k.feed = f.feed
+          AND lower(trim(regexp_replace(f.indicator, '\\s+', ' ', 'g'))) = lower(k.label)) AS resembles
+FROM f
+WHERE f.indicator IS NULL OR f.indicator NOT IN (SELECT label FROM known k WHERE k.feed = f.feed)
+"""
