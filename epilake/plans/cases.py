@@ -329,6 +329,7 @@ def run_cases_and_deaths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_lookup_country_code3(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cases and deaths row with both country codes from its three-letter code, unmatched rows kept."""
     return lookup_country_code3(landed(spark, folder, "cases_deaths_raw"), landed(spark, folder, "country_lookup"))
 
 
@@ -338,6 +339,7 @@ def run_load_serving_cases_and_deaths(spark: SparkSession, folder: str) -> DataF
 
 
 def run_serving_contract_check_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed cases and deaths rows that would break a serving column limit, with the reasons."""
     cols = ["country", "country_code_2_digit", "country_code_3_digit", "population", "reported_date", "source"]
     return rejected_rows(_cases_from(spark, folder), "cases_and_deaths", cols)
 
@@ -349,46 +351,57 @@ def run_report_case_mortality_trend(spark: SparkSession, folder: str) -> DataFra
 
 
 def run_cases_deaths_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily case and death totals per country code and parsed day (the batch form of the stream)."""
     return daily_totals(landed(spark, folder, "cases_deaths_raw"))
 
 
 def run_cases_rolling_7_day_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-day averages of daily cases and deaths per country code."""
     return rolling_7_day_average(landed(spark, folder, "cases_deaths_raw"))
 
 
 def run_cumulative_cases_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals of cases and deaths per country code in date order."""
     return cumulative_totals(landed(spark, folder, "cases_deaths_raw"))
 
 
 def run_monthly_cases_deaths_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals, extremes and report counts per country code, month and indicator."""
     return monthly_by_country(landed(spark, folder, "cases_deaths_raw"))
 
 
 def run_approx_distinct_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct reporting sources and exact rows per country code and month."""
     return distinct_sources(landed(spark, folder, "cases_deaths_raw"))
 
 
 def run_late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per landing month and lateness band, with the greatest lateness."""
     return late_arrivals(landed(spark, folder, "cases_deaths_raw"))
 
 
 def run_rate_14_day_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed 14-day counts per 100,000 beside the delivered rate."""
     return rate_14_day_check(landed(spark, folder, "cases_deaths_raw"))
 
 
 def run_revision_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How much repeated and revised rows add over the latest reports, per code, month and indicator."""
     return revision_effect(landed(spark, folder, "cases_deaths_raw"))
 
 
 def run_cases_deaths_continent_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly totals per continent and country code, with continent subtotals and yearly totals."""
     return continent_rollup(_cases_from(spark, folder), landed(spark, folder, "country_lookup"))
 
 
 def run_top_countries_cases_per_100k(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten country codes with most cases per 100,000 people in each month."""
     return top_cases_per_100k(_cases_from(spark, folder))
 
 
 def run_deaths_vs_elderly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly deaths per 100,000 per country code beside its share aged 65 and over."""
     from epilake.plans.population import population_by_age
 
     by_age = population_by_age(

@@ -174,30 +174,37 @@ def run_hospital_admissions_daily(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_filter_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospital feed rows of the daily hospital and ICU occupancy indicators only."""
     return keep_indicators(landed(spark, folder, "hospital_raw"), DAILY_INDICATORS)
 
 
 def run_cast_to_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The hospital feed typed without dropping rows."""
     return cast_to_schema(landed(spark, folder, "hospital_raw"))
 
 
 def run_lookup_country_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hospital row with both codes and the population from an exact name match, unmatched rows kept."""
     return lookup_country_name(landed(spark, folder, "hospital_raw"), landed(spark, folder, "country_lookup"))
 
 
 def run_hospital_occupancy_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's highest daily hospital and ICU occupancy and the first day reaching it."""
     return occupancy_peaks(_daily_from(spark, folder))
 
 
 def run_weekly_hospital_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily hospital and ICU occupancy per country and ISO week."""
     return weekly_occupancy(_daily_from(spark, folder))
 
 
 def run_hospital_weekly_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Average weekly admissions per 100k per country, week label and source."""
     return weekly_admissions(landed(spark, folder, "hospital_raw"), landed(spark, folder, "country_lookup"))
 
 
 def run_serving_contract_check_hospital(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed daily hospital rows that would break a serving column limit, with the reasons."""
     return rejected_rows(_daily_from(spark, folder), "hospital_admissions_daily", ["country", "reported_date", "source"])
 
 

@@ -183,10 +183,12 @@ def calendar_conformance(calendar: DataFrame) -> DataFrame:
 
 
 def run_raw_feed_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL, empty and invalid cell counts per feed and column."""
     return feed_quality_profile({feed: landed(spark, folder, table) for feed, (table, _) in FEEDS.items()})
 
 
 def run_landed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per landed feed file with its rows, arrival span and reported-date span."""
     return landed_file_inventory(
         landed(spark, folder, "cases_deaths_raw"), landed(spark, folder, "hospital_raw"),
         landed(spark, folder, "testing_raw"),
@@ -194,6 +196,7 @@ def run_landed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_unmatched_country_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Country codes and names in the feeds that the lookup cannot resolve, with row counts."""
     lookup = landed(spark, folder, "country_lookup")
     return (
         unmatched_keys("cases_deaths", landed(spark, folder, "cases_deaths_raw"), "country_code", lookup,
@@ -205,10 +208,12 @@ def run_unmatched_country_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_country_lookup_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup rows with repeated codes, wrong code lengths or unusable populations."""
     return lookup_conformance(landed(spark, folder, "country_lookup"))
 
 
 def run_indicator_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator texts that miss a known label, with row counts and the label they resemble."""
     from epilake.plans.cases import INDICATORS
     from epilake.plans.hospital import DAILY_INDICATORS, WEEKLY_INDICATORS
 
@@ -219,6 +224,7 @@ def run_indicator_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_calendar_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Days where the calendar lookup disagrees with a calendar generated for its span."""
     return calendar_conformance(landed(spark, folder, "calendar_lookup"))
 
 

@@ -216,30 +216,37 @@ def run_week_bounds(spark: SparkSession, folder: str, basis: str = "calendar") -
 
 
 def run_join_calendar_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Every testing row once per calendar day of its week label."""
     return join_calendar_week(landed(spark, folder, "testing_raw"), landed(spark, folder, "calendar_lookup"))
 
 
 def run_collapse_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Testing submissions repeated exactly, with their number of occurrences."""
     return collapse_duplicates(landed(spark, folder, "testing_raw"))
 
 
 def run_testing_revision_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Testing keys reported with conflicting measures."""
     return revision_conflicts(landed(spark, folder, "testing_raw"))
 
 
 def run_positivity_rate_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Testing rows whose delivered positivity disagrees with cases over tests."""
     return positivity_mismatches(landed(spark, folder, "testing_raw"))
 
 
 def run_approx_positivity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivered positivity per week label."""
     return positivity_quantiles(landed(spark, folder, "testing_raw"))
 
 
 def run_testing_week_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """ISO weeks missing from each country code's weekly testing series."""
     return week_gaps(landed(spark, folder, "testing_raw"))
 
 
 def run_serving_contract_check_testing(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed weekly testing rows that would break a serving column limit, with the reasons."""
     cols = ["country", "country_code_2_digit", "country_code_3_digit", "year_week", "new_cases",
             "tests_done", "population", "testing_data_source"]
     return rejected_rows(_weekly_from(spark, folder), "testing", cols)

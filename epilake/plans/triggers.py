@@ -64,10 +64,12 @@ def refresh_released_dates(
 
 
 def run_aligned_window_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each daily child trigger window paired with its parent ingest window, with both outcomes."""
     return align(landed(spark, folder, "trigger_runs"), CHILD_TRIGGERS, INGEST_TRIGGER, CHILD_OFFSET)
 
 
 def run_trigger_rerun_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Trigger windows without a successful run, with attempts, failures and the latest outcome."""
     return rerun_backlog(landed(spark, folder, "trigger_runs"))
 
 
@@ -80,10 +82,12 @@ def run_upstream_window_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_tumbling_window_slices_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and counts per one-day window of landing time, computed in batch."""
     return landing_slices(landed(spark, folder, "cases_deaths_raw"))
 
 
 def run_cases_deaths_window_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving cases and deaths table with the days of released landing windows rebuilt."""
     return refresh_released_dates(
         spark, landed(spark, folder, "cases_deaths_raw"), landed(spark, folder, "trigger_runs"),
         landed(spark, folder, "country_lookup"),

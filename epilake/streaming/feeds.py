@@ -250,6 +250,7 @@ DAILY_TOTALS = T.StructType([
 
 
 def combine_daily_totals(log: DataFrame) -> DataFrame:
+    """Sum logged partial daily totals per code and day."""
     return log.groupBy("country_code", "reported_date").agg(
         F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.sum("rows").alias("rows")
     )
