@@ -52,8 +52,8 @@ def refresh_released_dates(
     fresh = checked.where(F.size("reasons") == 0).drop("reasons")
     touched = fresh.select("reported_date").distinct()
     table = f"{database}.cases_and_deaths"
-    kept = spark.table(table).join(touched, spark.table(table)["reported_date"].eqNullSafe(touched["reported_date"]),
-                                   "left_anti")
+    current = spark.table(table)
+    kept = current.join(touched, current["reported_date"].eqNullSafe(touched["reported_date"]), "left_anti")
     contents = session.cut_lineage(kept.unionByName(fresh))
     contents.write.insertInto(table, overwrite=True)
     return contents
