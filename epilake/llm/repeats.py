@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         BLOCKS,
     )
     unique = _by_text(
-        keyed.join(shared, KEY).select(KEY, "text", BLOCKS)
+        keyed.join(shared, KEY)  # with all columns, as below, so that the texts are shuffled once
         .mapInArrow(lambda batches: _candidates(batches, window, buckets), CANDIDATES)
         .groupBy("bucket").applyInArrow(_unique_windows, PLACES),
         UNIQUE,
