@@ -154,7 +154,7 @@ def _segments(texts: pa.Array, special: list[str]) -> tuple[pa.Array, np.ndarray
 def _vocabulary(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     """The distinct pre-tokens of each slice of the texts and how often they stand there."""
     model = _loaded(definition)
-    for part in (s for b in batches for s in slices(b, "text")):
+    for part in (s for b in batches for s in slices(b, "text", 1 << 20)):
         words = model.split(_segments(part.column("text"), model.special)[0])
         prints, at, n = np.unique(words.hashes(), return_index=True, return_counts=True)
         text = words.data.tobytes()
@@ -167,7 +167,7 @@ def _frequencies(
 ) -> Iterator[pa.RecordBatch]:
     """Per text, the tokens of its frequent pre-tokens and special strings, then how often it has each other one."""
     model = _loaded(definition)
-    for part in (s for b in batches for s in slices(b, "text")):
+    for part in (s for b in batches for s in slices(b, "text", 1 << 20)):
         texts, owner, special = _segments(part.column("text"), model.special)
         words = model.split(texts)
         own, of = words.hashes().view(np.int64), np.repeat(owner, words.counts)
