@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.llm.hashing import slices, text_bytes
+from epilake.session import cut_lineage
 
 SIZE = 1 << 12
 UNKNOWN = "und"
@@ -59,18 +60,19 @@ def train_language_model(labelled: DataFrame, rows: int = 400, clusters: int = 3
     either column are left out. A text is accepted down to ``margin`` times the
     cosine that all but the farthest hundredth of its language's texts reach.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
-    chosen = (
-        labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-        .withColumn("n", F.row_number().over(first)).where(F.col("n") <= rows)
-    )
-    counted = chosen.select("lang", "text").groupBy("lang").applyInArrow(_presence, "lang string, n long, present binary")
+    known = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("hash"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    # About twice the rows needed of each language are left to rank, however large the language.
+    likely = F.pmod("hash", F.lit(1 << 30)) < F.greatest(F.lit(2 * rows), F.lit(100)) / F.col("size") * (1 << 30)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = cut_lineage(known.join(sizes, "lang").where(likely).withColumn("n", rank).where(F.col("n") <= rows).select("lang", "text"))
+    counted = chosen.groupBy("lang").applyInArrow(_presence, "lang string, n long, present binary")
     seen = counted.orderBy("lang").collect()
     total = sum(r["n"] for r in seen)
     present = sum((np.frombuffer(r["present"], dtype=np.int64) for r in seen), np.zeros(SIZE, dtype=np.int64))
     weights = (np.log((1 + total) / (1 + present)) + 0.1).astype(np.float32)
     found = (
-        chosen.select("lang", "text").groupBy("lang")
+        chosen.groupBy("lang")
         .applyInArrow(lambda t: _cluster(t, weights, clusters), "lang string, centroid binary, accepted double")
         .orderBy("lang", "centroid").collect()
     )
