@@ -65,7 +65,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of each document from a model of the labelled documents that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    weights = quality_model.train_quality_model(docs.join(labels, "doc_id"))
+    weights = quality_model.train_quality_model(docs, labels)
     scored = docs.select("doc_id", held_out().alias("held_out"), quality_model.quality_score(docs, weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -69,18 +69,22 @@ class FtrlModel:
         self.n[i] += g * g
 
 
-def train_quality_model(labelled: DataFrame, max_rows: int = 6000, passes: int = 4) -> np.ndarray:
-    """Learn from ``text`` and ``label`` (0 or 1) and return the weights, the bias last.
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, passes: int = 4) -> np.ndarray:
+    """Learn from the ``text`` of ``docs`` and the ``label`` (0 or 1) of ``labels`` and return the weights, the bias last.
 
-    At most ``max_rows`` rows are used, those with the lowest hashes of their
-    ``doc_id``; this bounds the one task that learns. Rows with a null text or
-    label are left out. Both labels get the same total weight. Without any
-    labelled row the weights are zero, and all texts score 0.5.
+    At most ``max_rows`` labels are used, those with the lowest hashes of their
+    ``doc_id``; this bounds the one task that learns. Rows with a null text,
+    label or ``doc_id`` are left out. Both labels get the same total weight.
+    Without any labelled text the weights are zero, and all texts score 0.5.
     """
+    order = [F.xxhash64("doc_id"), "label"]
+    sample = (
+        labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+        .orderBy(*order).limit(max_rows)
+    )
     chosen = (
-        labelled.where("text is not null and label in (0, 1)")
-        .select("doc_id", F.col("label").cast("int").alias("label"), "text")
-        .orderBy(F.xxhash64("doc_id"), "label", F.xxhash64("text")).limit(max_rows)
+        docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+        .orderBy(*order, F.xxhash64("text")).limit(max_rows)
     )
     fitted = chosen.coalesce(1).mapInArrow(lambda batches: _train(batches, passes), "weights binary").first()
     return np.frombuffer(fitted["weights"], dtype=np.float32)
