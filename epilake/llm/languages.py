@@ -61,11 +61,12 @@ def train_language_model(labelled: DataFrame, rows: int = 400, clusters: int = 3
     cosine that all but the farthest hundredth of its language's texts reach.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("hash"))
-    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    # Only the largest languages need thinning out; no other has a thousandth of the texts.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(1000))
     # About twice the rows needed of each language are left to rank, however large the language.
-    likely = F.pmod("hash", F.lit(1 << 30)) < F.greatest(F.lit(2 * rows), F.lit(100)) / F.col("size") * (1 << 30)
+    likely = F.pmod("hash", F.lit(1 << 30)) < F.lit(max(2 * rows, 100) * (1 << 30)) / F.coalesce("size", F.lit(1))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = cut_lineage(known.join(sizes, "lang").where(likely).withColumn("n", rank).where(F.col("n") <= rows).select("lang", "text"))
+    chosen = cut_lineage(known.join(sizes, "lang", "left").where(likely).withColumn("n", rank).where(F.col("n") <= rows).select("lang", "text"))
     counted = chosen.groupBy("lang").applyInArrow(_presence, "lang string, n long, present binary")
     seen = counted.orderBy("lang").collect()
     total = sum(r["n"] for r in seen)
