@@ -22,6 +22,8 @@ from epilake.session import cut_lineage
 
 SIZE = 1 << 12
 UNKNOWN = "und"
+#: Bytes and texts counted at a time; each text takes a dense row of trigrams.
+PART = (1 << 20, 250)
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -82,7 +84,7 @@ def train_language_model(labelled: DataFrame, rows: int = 400, clusters: int = 3
 
 
 def _counts_of(table: pa.Table) -> np.ndarray:
-    parts = [trigram_counts(s.column("text")) for b in table.to_batches() for s in slices(b, "text", rows=1000)]
+    parts = [trigram_counts(s.column("text")) for b in table.to_batches() for s in slices(b, "text", *PART)]
     return np.concatenate(parts)
 
 
@@ -117,7 +119,7 @@ def language(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
 
     @F.arrow_udf("struct<lang: string, score: double, rejected: boolean>")
     def nearest(texts: pa.Array) -> pa.Array:
-        parts = [_nearest(s.column(0), shared.value) for s in slices(pa.record_batch([texts], ["text"]), "text", rows=1000)]
+        parts = [_nearest(s.column(0), shared.value) for s in slices(pa.record_batch([texts], ["text"]), "text", *PART)]
         columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [[], [], []]
         kinds = (pa.string(), pa.float64(), pa.bool_())
         return pa.StructArray.from_arrays(

@@ -31,7 +31,7 @@ BANDS, ROWS = 16, 5
 #: Shingles are counted in this many cells; a cell holds the sum of those that fall into it.
 CELLS = 1 << 20
 #: Rows of the table of random draws. Shingles that share a row are told apart only by the exact comparison.
-DRAWS = 1 << 16
+DRAWS = 1 << 15
 
 
 @dataclass

@@ -87,7 +87,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6000
         .orderBy(*order, F.xxhash64("text")).limit(max_rows)
     )
     fitted = chosen.coalesce(1).mapInArrow(lambda batches: _train(batches, passes), "weights binary").first()
-    return np.frombuffer(fitted["weights"], dtype=np.float32)
+    return np.frombuffer(fitted["weights"], dtype=np.float32) if fitted else np.zeros(BUCKETS + 1, dtype=np.float32)
 
 
 def _train(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:

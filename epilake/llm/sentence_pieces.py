@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from epilake.llm.hashing import Words, slices, text_bytes
 
 MODEL = "piece_bpe_32k.model"
-#: Stretches that a task remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+#: Stretches, and pairs of pieces, that a task remembers; beyond that it starts anew.
+REMEMBERED = 300_000
 UNKNOWN = -2
 
 
@@ -200,7 +200,7 @@ class SentencePieces:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            parts = slices(pa.record_batch([texts], ["text"]), "text", 2 << 20)
+            parts = slices(pa.record_batch([texts], ["text"]), "text", 1 << 20)
             return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(_model(proto.value).encode(p.column(0)) for p in parts)])
 
         return ids(text)
