@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_WEEK_LABEL_PATTERN = r"^([0-9]{4})-W([0-9]{2})$"
+ISO_WEEK_LABEL_PATTERN = r"^([0-9]{4})-W([0-9]{2})\z"
 
 
 def week_label(year: Column, week: Column) -> Column:

@@ -70,8 +70,11 @@ def cases_and_deaths(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def daily_totals(raw: DataFrame) -> DataFrame:
-    """Per code and parsed day: summed cases, summed deaths and the number of rows of either."""
-    typed = typed_cases(raw).where(F.col("reported_date").isNotNull())
+    """Per code and day: summed cases, summed deaths and the number of rows of either.
+
+    Rows whose date doesn't parse count under a null day.
+    """
+    typed = typed_cases(raw)
     is_case = F.col("indicator") == F.lit(CASES)
     is_death = F.col("indicator") == F.lit(DEATHS)
     return typed.groupBy("country_code", "reported_date").agg(
@@ -142,7 +145,7 @@ def _day_number(c: str = "reported_date"):
 
 def rolling_7_day_average(raw: DataFrame) -> DataFrame:
     """Trailing seven-day average of daily cases and deaths per code, missing days counting 0."""
-    days = daily_totals(raw)
+    days = daily_totals(raw).where(F.col("reported_date").isNotNull())
     w = Window.partitionBy("country_code").orderBy(_day_number()).rangeBetween(-6, 0)
     return days.select(
         "country_code", "reported_date",
@@ -153,7 +156,7 @@ def rolling_7_day_average(raw: DataFrame) -> DataFrame:
 
 def cumulative_totals(raw: DataFrame) -> DataFrame:
     """Running totals of cases and deaths per code in date order; corrections lower them."""
-    days = daily_totals(raw)
+    days = daily_totals(raw).where(F.col("reported_date").isNotNull())
     w = Window.partitionBy("country_code").orderBy("reported_date").rowsBetween(Window.unboundedPreceding, 0)
     return days.select(
         "country_code", "reported_date",
@@ -296,16 +299,20 @@ def case_mortality_trend(cases: DataFrame) -> DataFrame:
     )
 
 
-def deaths_vs_elderly(cases: DataFrame, by_age: DataFrame) -> DataFrame:
-    """Yearly deaths per 100,000 per code beside the share aged 65 and over."""
+def deaths_vs_elderly(cases: DataFrame, by_age: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Yearly deaths per 100,000 per code beside the share aged 65 and over; codes without age bands keep their rate."""
     yearly = (
         cases.where(F.col("country_code_3_digit").isNotNull() & F.col("reported_date").isNotNull())
         .groupBy("country_code_3_digit", F.year("reported_date").alias("year"))
         .agg(F.sum("deaths_count").alias("deaths"))
     )
     ages = by_age.select(
-        F.col("country_code_3_digit").alias("code3"), "population", "age_group_65_79", "age_group_80_max"
+        F.col("country_code_3_digit").alias("code"), F.col("population").alias("people"), "age_group_65_79", "age_group_80_max"
     ).distinct()
+    people = country_dimension(lookup).select(F.col("country_code_3_digit").alias("code3"), "population").distinct()
+    ages = people.join(
+        ages, (F.col("code3") == F.col("code")) & F.col("population").eqNullSafe(F.col("people")), "left"
+    ).drop("code", "people")
     ages = sized_broadcast(ages, materialize=True)
     joined = yearly.join(ages, yearly["country_code_3_digit"] == ages["code3"], "left")
     return joined.select(
@@ -407,7 +414,7 @@ def run_deaths_vs_elderly_share(spark: SparkSession, folder: str) -> DataFrame:
     by_age = population_by_age(
         landed(spark, folder, "population_tsv"), landed(spark, folder, "country_lookup"), ordered=False
     )
-    return deaths_vs_elderly(_cases_from(spark, folder), by_age)
+    return deaths_vs_elderly(_cases_from(spark, folder), by_age, landed(spark, folder, "country_lookup"))
 
 
 # ---------------------------------------------------------------------------
@@ -445,12 +452,12 @@ SELECT country_code, reported_date,
        sum(CASE WHEN indicator = 'confirmed cases' THEN daily_count END)::BIGINT AS cases,
        sum(CASE WHEN indicator = 'deaths' THEN daily_count END)::BIGINT AS deaths,
        count(*) FILTER (WHERE indicator IN ('confirmed cases', 'deaths')) AS rows
-FROM ({TYPED_CASES_SQL}) WHERE reported_date IS NOT NULL
+FROM ({TYPED_CASES_SQL})
 GROUP BY 1, 2
 """
 
 CASES_ROLLING_7_DAY_AVERAGE_SQL = f"""
-WITH d AS ({DAILY_TOTALS_SQL})
+WITH d AS (SELECT * FROM ({DAILY_TOTALS_SQL}) WHERE reported_date IS NOT NULL)
 SELECT a.country_code, a.reported_date,
        sum(coalesce(b.cases, 0)) / 7.0 AS avg_cases_7d, sum(coalesce(b.deaths, 0)) / 7.0 AS avg_deaths_7d
 FROM d a JOIN d b ON a.country_code IS NOT DISTINCT FROM b.country_code
@@ -461,7 +468,7 @@ GROUP BY 1, 2
 CUMULATIVE_CASES_DEATHS_SQL = f"""
 SELECT country_code, reported_date,
        sum(coalesce(cases, 0)) OVER w AS cumulative_cases, sum(coalesce(deaths, 0)) OVER w AS cumulative_deaths
-FROM ({DAILY_TOTALS_SQL})
+FROM ({DAILY_TOTALS_SQL}) WHERE reported_date IS NOT NULL
 WINDOW w AS (PARTITION BY country_code ORDER BY reported_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
@@ -556,8 +563,12 @@ def _deaths_vs_elderly_sql() -> str:
 WITH cd AS ({CASES_AND_DEATHS_SQL}),
 y AS (SELECT country_code_3_digit, year(reported_date)::INTEGER AS year, sum(deaths_count)::BIGINT AS deaths
       FROM cd WHERE country_code_3_digit IS NOT NULL AND reported_date IS NOT NULL GROUP BY 1, 2),
-a AS (SELECT DISTINCT country_code_3_digit AS code3, population, age_group_65_79, age_group_80_max
-      FROM ({POPULATION_BY_AGE_SQL}))
+g AS (SELECT DISTINCT country_code_3_digit AS code, population AS people, age_group_65_79, age_group_80_max
+      FROM ({POPULATION_BY_AGE_SQL})),
+p AS (SELECT DISTINCT country_code_3_digit AS code3,
+             CASE WHEN regexp_full_match(trim(population), '[0-9]+') THEN trim(population)::BIGINT END AS population
+      FROM country_lookup),
+a AS (SELECT * FROM p LEFT JOIN g ON p.code3 = g.code AND p.population IS NOT DISTINCT FROM g.people)
 SELECT y.country_code_3_digit, y.year, y.deaths,
        CASE WHEN a.population <> 0 THEN 100000.0 * y.deaths / a.population END AS deaths_per_100k,
        (a.age_group_65_79 + a.age_group_80_max)::DECIMAL(15,2) AS share_65_plus

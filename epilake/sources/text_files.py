@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     by one task; the numbered lines are spread again over the cluster by the
     index job, which only counts each partition before numbering.
     """
-    text = spark.read.text(path).select(
+    text = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),

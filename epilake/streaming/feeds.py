@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from epilake import session
 from epilake.functions.parsing import parse_iso_day, parse_long, parse_plain_decimal, round_half_away
 from epilake.functions.times import to_instant, to_wall_clock
-from epilake.operators.lookups import country_dimension, sized_broadcast
+from epilake.operators.lookups import country_dimension
 from epilake.plans.cases import REPORT_KEYS, latest_reports, report_rows
 from epilake.schemas import TESTING_COLUMNS, TESTING_TYPED
 from epilake.sources.delimited import type_by_position
@@ -232,7 +232,7 @@ def daily_totals_changes(batch: DataFrame) -> DataFrame:
         "country_code", "indicator",
         parse_long("daily_count").alias("daily_count"),
         parse_iso_day("date").alias("reported_date"),
-    ).where(F.col("reported_date").isNotNull())
+    )
     is_case = F.col("indicator") == F.lit(CASES)
     is_death = F.col("indicator") == F.lit(DEATHS)
     return typed.groupBy("country_code", "reported_date").agg(
@@ -313,40 +313,27 @@ def _slice_measures() -> list[Column]:
     ]
 
 
-def _slices(df: DataFrame) -> DataFrame:
-    return df.groupBy(F.window("event_time", "1 day").alias("w")).agg(*_slice_measures()).select(
+def landing_slice_changes(batch: DataFrame) -> DataFrame:
+    """One micro-batch's partial counts per one-day window of landing time."""
+    stamped = batch.withColumn("event_time", to_instant(F.col("landed_at")))
+    return stamped.groupBy(F.window("event_time", "1 day").alias("w")).agg(*_slice_measures()).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "cases", "deaths"
     )
 
 
-def stream_landing_slices(
-    spark: SparkSession,
-    feed: DataFrame,
-    landed: DataFrame,
-    home: str,
-    lateness: str = "1 hour",
-    state_partitions: int = 8,
-) -> DataFrame:
-    """Rows and counts per one-day window of landing time, each window written once it is complete.
-
-    Windows follow landing time, which only moves forward as files land, so
-    the watermark (``lateness`` behind the latest landing) drops no row of
-    files arriving in landing order. A window is appended to the output once
-    the watermark passes its end; the windows still open when the input runs
-    out are computed from ``landed`` (the same files read as a batch) at and
-    after the end of the last written window, so the returned table counts
-    every row. The state holds only the open windows (a day or two), so a
-    few state partitions suffice however large the feed is.
+def combine_landing_slices(log: DataFrame) -> DataFrame:
+    """Sum logged partial counts per window."""
+    return log.groupBy("window_start", "window_end").agg(*[F.sum(c).alias(c) for c in ("rows", "cases", "deaths")])
+
+
+def stream_landing_slices(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
+    """Rows and counts per one-day window of landing time over all that has been read.
+
+    Each micro-batch logs its part of every window it touches. Rows read after
+    their window was first returned correct it, in whatever order files land.
     """
-    stamped = feed.withColumn("event_time", to_instant(F.col("landed_at")))
-    windows = _slices(stamped.withWatermark("event_time", lateness))
-    run_to_files(windows, f"{home}/windows", f"{home}/checkpoint", state_partitions=state_partitions)
-    done = spark.read.schema(SLICES).parquet(f"{home}/windows")
-    boundary = done.agg(F.max("window_end")).first()[0]
-    tail_rows = landed.withColumn("event_time", to_instant(F.col("landed_at")))
-    if boundary is not None:
-        tail_rows = tail_rows.where(F.col("event_time") >= F.lit(boundary))
-    result = done.unionByName(_slices(tail_rows))
+    run_to_change_log(feed, landing_slice_changes, f"{home}/changes", f"{home}/checkpoint")
+    result = _resolve_and_compact(spark, home, SLICES, combine_landing_slices, compact_every)
     return result.select(
         to_wall_clock(F.col("window_start")).alias("window_start"),
         to_wall_clock(F.col("window_end")).alias("window_end"),
@@ -357,27 +344,22 @@ def stream_landing_slices(
 # ---------------------------------------------------------------------------
 # Hospital: the daily occupancy table maintained from the stream.
 
-HOSPITAL_KEY = ["country", "country_code_2_digit", "country_code_3_digit", "population", "reported_date", "source"]
-HOSPITAL_SUMS = T.StructType(
-    [T.StructField(c, T.StringType() if c not in ("population", "reported_date") else
-                   (T.LongType() if c == "population" else T.DateType())) for c in HOSPITAL_KEY]
-    + [T.StructField("hospital_sum", T.DecimalType(38, 8)), T.StructField("icu_sum", T.DecimalType(38, 8))]
-)
-
+HOSPITAL_KEY = ["country", "reported_date", "source"]
+HOSPITAL_SUMS = T.StructType([
+    T.StructField("country", T.StringType()), T.StructField("reported_date", T.DateType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("hospital_sum", T.DecimalType(38, 8)), T.StructField("icu_sum", T.DecimalType(38, 8)),
+])
 
-def hospital_changes(batch: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One micro-batch's partial decimal sums of daily hospital and ICU occupancy.
 
-    ``lookup`` holds ``lk_country`` and the columns to add, already marked for
-    broadcast when its size allows.
-    """
+def hospital_changes(batch: DataFrame) -> DataFrame:
+    """One micro-batch's partial decimal sums of daily hospital and ICU occupancy."""
     daily = batch.where(F.col("indicator").isin(list(DAILY_HOSPITAL))).select(
         "country", "indicator", "source",
         parse_iso_day("date").alias("reported_date"),
         parse_plain_decimal("value").alias("value"),
     )
-    coded = daily.join(lookup, daily["country"] == lookup["lk_country"], "left").drop("lk_country")
-    return coded.groupBy(*HOSPITAL_KEY).agg(
+    return daily.groupBy(*HOSPITAL_KEY).agg(
         F.sum(F.when(F.col("indicator") == F.lit("Daily hospital occupancy"), F.col("value"))).alias("hospital_sum"),
         F.sum(F.when(F.col("indicator") == F.lit("Daily ICU occupancy"), F.col("value"))).alias("icu_sum"),
     )
@@ -395,21 +377,16 @@ def stream_hospital_daily(
 ) -> DataFrame:
     """Update the daily hospital table from the feed stream and return its current contents.
 
-    The lookup is checked for size once and materialised, then joined to every
-    micro-batch by broadcast. Each batch logs partial sums of the groups it
-    touched; the table sums them and rounds once.
+    Each batch logs partial sums of the groups it touched; the table sums them
+    and rounds once. The lookup is joined when the table is read, so a changed
+    lookup applies to all days alike.
     """
-    countries = sized_broadcast(session.cut_lineage(
-        country_dimension(lookup).select(
-            F.col("country").alias("lk_country"), "country_code_2_digit", "country_code_3_digit", "population"
-        ).where(F.col("lk_country").isNotNull())
-    ))
-
-    def reduce_batch(batch: DataFrame) -> DataFrame:
-        return hospital_changes(batch, countries)
-
-    run_to_change_log(feed, reduce_batch, f"{home}/changes", f"{home}/checkpoint")
-    latest = _resolve_and_compact(spark, home, HOSPITAL_SUMS, _sum_hospital, compact_every)
+    run_to_change_log(feed, hospital_changes, f"{home}/changes", f"{home}/checkpoint")
+    countries = country_dimension(lookup).select(
+        F.col("country").alias("lk_country"), "country_code_2_digit", "country_code_3_digit", "population"
+    )
+    sums = _resolve_and_compact(spark, home, HOSPITAL_SUMS, _sum_hospital, compact_every)
+    latest = sums.join(countries, F.col("country") == F.col("lk_country"), "left")
     return latest.select(
         "country", "country_code_2_digit", "country_code_3_digit", "population", "reported_date",
         round_half_away("hospital_sum").alias("hospital_occupancy_count"),

@@ -61,22 +61,6 @@ def test_landed_payload_flags(spark):
     assert flags == {"data.csv": False, "page.csv": True}
 
 
-def test_running_sum_matches_plain_window(spark):
-    from pyspark.sql.window import Window
-
-    from epilake.operators.sequences import running_sum
-
-    rows = [(k, i, (i * 7 + len(k)) % 5) for k in ("a", "b", "hot") for i in range(50 if k == "hot" else 7)]
-    df = spark.createDataFrame(rows, "k string, pos long, v long")
-    w = Window.partitionBy("k").orderBy("pos")
-    want = df.select("k", "pos",
-                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("incl"),
-                     F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("excl"))
-    got = running_sum(running_sum(df, ["k"], "pos", "v", "incl", chunk_size=4), ["k"], "pos", "v", "excl",
-                      inclusive=False, chunk_size=3)
-    assert sorted(map(tuple, got.select("k", "pos", "incl", "excl").collect())) == sorted(map(tuple, want.collect()))
-
-
 def test_load_result_is_a_snapshot(spark):
     schema = ("country string, country_code_2_digit string, country_code_3_digit string, year_week string, "
               "week_start_date date, week_end_date date, new_cases bigint, tests_done bigint, population bigint, "

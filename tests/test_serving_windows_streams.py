@@ -107,6 +107,7 @@ def test_streams_restart_and_equal_batch(spark):
     second = [
         _cases_row("NVA", "2024-01-01", "-1", dt.datetime(2024, 1, 3, 6), "b"),
         _cases_row("NVA", "2024-01-02", "4", dt.datetime(2024, 1, 3, 7), "b"),
+        _cases_row("NVA", "2024-01-99", "7", dt.datetime(2023, 12, 30, 7), "b"),  # no such day, and landed out of order
     ]
     _land(landing, "part-1.parquet", first, 1_700_000_000)
 
@@ -114,8 +115,7 @@ def test_streams_restart_and_equal_batch(spark):
         feed = landed_stream(spark, landing, schema, max_files_per_trigger=1)
         totals = stream_daily_totals(spark, feed, home + "/totals", compact_every=2)
         latest = stream_upsert_latest(spark, landed_stream(spark, landing, schema), home + "/latest", compact_every=1)
-        slices = stream_landing_slices(spark, landed_stream(spark, landing, schema),
-                                       spark.read.schema(schema).parquet(landing), home + "/slices")
+        slices = stream_landing_slices(spark, landed_stream(spark, landing, schema), home + "/slices")
         return totals, latest, slices
 
     run()
