@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from epilake import session
 from epilake.functions.parsing import DECIMAL_PATTERN, parse_iso_day, parse_long, safe_ratio
+from epilake.functions.weeks import iso_week_label, iso_week_monday
 from epilake.operators.lookups import country_dimension, sized_broadcast, with_country
 from epilake.operators.reshape import pivot_sum
 from epilake.operators.serving import load_serving, read_serving, rejected_rows
@@ -84,6 +85,32 @@ def daily_totals(raw: DataFrame) -> DataFrame:
     )
 
 
+def weekly_cases_deaths(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Cases and deaths per pair of country codes and ISO week, labelled like the weekly testing table.
+
+    Rows whose date doesn't parse are left out; rows without codes form one
+    group per week. Days are summed first, so that the distinct days of a week
+    are a plain count.
+    """
+    typed = typed_cases(raw).where(F.col("reported_date").isNotNull())
+    coded = with_country(
+        typed, country_dimension(lookup), on="country_code", key="country_code_3_digit",
+        take=["country_code_2_digit", "country_code_3_digit"],
+    )
+    codes = ["country_code_2_digit", "country_code_3_digit"]
+    total = lambda indicator: F.sum(F.when(F.col("indicator") == F.lit(indicator), F.col("daily_count")))
+    days = coded.groupBy(*codes, "reported_date").agg(total(CASES).alias("cases"), total(DEATHS).alias("deaths"))
+    monday = iso_week_monday(F.col("reported_date"))
+    return days.groupBy(
+        *codes, iso_week_label(F.col("reported_date")).alias("year_week"), monday.alias("week_start_date")
+    ).agg(
+        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.count("*").alias("days_reported")
+    ).select(
+        *codes, "year_week", "week_start_date", F.date_add("week_start_date", 6).alias("week_end_date"),
+        "cases", "deaths", "days_reported",
+    )
+
+
 # A report is identified by these keys; later landings revise earlier ones.
 REPORT_KEYS = ["country_code", "reported_date", "indicator", "source"]
 
@@ -357,6 +384,11 @@ def run_report_case_mortality_trend(spark: SparkSession, folder: str) -> DataFra
     return case_mortality_trend(session.cut_lineage(read_serving(spark, "cases_and_deaths")))
 
 
+def run_cases_deaths_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly case and death totals per country, to set beside the weekly tests."""
+    return weekly_cases_deaths(landed(spark, folder, "cases_deaths_raw"), landed(spark, folder, "country_lookup"))
+
+
 def run_cases_deaths_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily case and death totals per country code and parsed day (the batch form of the stream)."""
     return daily_totals(landed(spark, folder, "cases_deaths_raw"))
@@ -456,6 +488,13 @@ FROM ({TYPED_CASES_SQL})
 GROUP BY 1, 2
 """
 
+CASES_DEATHS_WEEKLY_SQL = f"""
+SELECT country_code_2_digit, country_code_3_digit, strftime(reported_date, '%G-W%V') AS year_week,
+       date_trunc('week', reported_date)::DATE AS week_start_date, (date_trunc('week', reported_date) + INTERVAL 6 DAY)::DATE,
+       sum(cases_count)::BIGINT, sum(deaths_count)::BIGINT, count(DISTINCT reported_date)
+FROM ({CASES_AND_DEATHS_SQL}) WHERE reported_date IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+"""
+
 CASES_ROLLING_7_DAY_AVERAGE_SQL = f"""
 WITH d AS (SELECT * FROM ({DAILY_TOTALS_SQL}) WHERE reported_date IS NOT NULL)
 SELECT a.country_code, a.reported_date,
