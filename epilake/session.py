@@ -59,14 +59,3 @@ def lake_root(spark: SparkSession) -> str:
 def zone_path(spark: SparkSession, zone: str, *parts: str) -> str:
     """Path of a dataset inside a zone of the lake, e.g. ``processed/testing``."""
     return "/".join([lake_root(spark), zone, *parts])
-
-
-def sql_over(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Run Spark SQL over DataFrames registered as temporary views under the given names.
-
-    The views belong to the session, so names are best kept specific to the
-    job; DataFrame and SQL steps mix freely since both compile to one plan.
-    """
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(query)

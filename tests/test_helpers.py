@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from epilake.operators.calendar import build_calendar
 from epilake.operators.serving import load_serving, read_serving
 from epilake.plans.quality import calendar_conformance
-from epilake.session import sql_over
 from epilake.sources.fetch import landed_payload_flags
 
 
@@ -32,13 +31,6 @@ def test_calendar_conformance_finds_tampering(spark):
     assert (first.week_of_year, first.year_week, first.day_name) == (53, 202153, "Friday")
 
 
-def test_sql_over_named_frames(spark):
-    a = spark.createDataFrame([("NV", 1), ("QQ", 2)], "code string, n int")
-    b = spark.createDataFrame([("NV", "Norvania")], "code string, name string")
-    rows = sql_over(spark, "SELECT name, n FROM facts_t JOIN dims_t USING (code)", facts_t=a, dims_t=b).collect()
-    assert [tuple(r) for r in rows] == [("Norvania", 1)]
-
-
 def test_read_serving_from_catalog(spark):
     df = spark.createDataFrame(
         [("Norvania", "NV", "NVA", "2021-W01", dt.date(2021, 1, 4), dt.date(2021, 1, 10), 1, 2, 3, "lab")],
