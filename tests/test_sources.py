@@ -13,7 +13,7 @@ from epilake.plans.population import tsv_scan
 from epilake.plans.testing import typed_testing
 from epilake.schemas import COUNTRY_NARROW, TESTING_TYPED
 from epilake.sources.delimited import read_delimited, write_delimited
-from epilake.sources.fetch import fetch_sources, land_bodies, read_manifest
+from epilake.sources.fetch import MANIFEST_SCHEMA, land_bodies, land_sources, read_manifest
 from epilake.sources.payloads import header_columns, quoted_cells
 from epilake.sources.text_files import decompress_copy, read_lines
 
@@ -108,21 +108,62 @@ def test_quoted_cells(spark):
     assert len(cells) == 15
 
 
-def test_land_bodies_and_fetch_file_urls(spark):
+def test_land_bodies_goes_on_after_a_file_that_cannot_be_written(spark):
     folder = scratch()
     body = "a,b\n1,\"x, y\"\nÆ,2\n"
-    with open(folder + "/src.csv", "w", encoding="utf-8") as f:
-        f.write(body)
-    sources = spark.createDataFrame(
-        [(f"file://{folder}/src.csv",), (f"file://{folder}/missing.csv",)], "source_url string"
+    with open(folder + "/taken", "w") as f:
+        f.write("a file where a sink needs a folder")
+    bodies = spark.createDataFrame(
+        [("u1", "cases/cases.csv", body), ("u2", "taken/x.csv", body)],
+        "source_url string, sink_file_name string, body string",
     )
-    fetched = {r.source_url: r for r in fetch_sources(sources).collect()}
-    assert fetched[f"file://{folder}/src.csv"].body == body
-    assert fetched[f"file://{folder}/missing.csv"].body is None
-    bodies = spark.createDataFrame([("cases/cases.csv", body)], "sink_file_name string, body string")
-    land_bodies(bodies, folder + "/raw").collect()
-    land_bodies(bodies, folder + "/raw").collect()
-    assert open(folder + "/raw/cases/cases.csv", "rb").read() == body.encode("utf-8")
+    for _ in range(2):
+        written = {r.source_url: r.written_bytes for r in land_bodies(bodies, folder).collect()}
+        assert written == {"u1": len(body.encode("utf-8")), "u2": None}
+    assert open(folder + "/cases/cases.csv", "rb").read() == body.encode("utf-8")
+    assert os.listdir(folder + "/cases") == ["cases.csv"]
+
+
+def test_land_sources_from_file_urls(spark):
+    folder = scratch()
+    bodies = {
+        "plain.csv": b"a,b\r\n1,2\n",
+        "latin.csv": "Ærøvik,1\n".encode("latin-1"),
+        "page.csv": b" \n" * 2_000_000 + b"<!DOCTYPE html><html></html>",
+        "blank.csv": b"\n" * 3_000_000 + b"a,b\n",
+        "empty.csv": b"",
+    }
+    for name, body in bodies.items():
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(body)
+    names = [*bodies, "absent.csv"]
+    rows = [(f"file://{folder}/", n, f"in/{n}") for n in names] + [(f"file://{folder}/", "plain.csv", "../out.csv")]
+    manifest = spark.createDataFrame(rows + rows[:1], MANIFEST_SCHEMA)
+    found = {r.sink_file_name: (r.status, r.bytes) for r in land_sources(manifest, folder + "/raw").collect()}
+    assert found == {
+        "in/plain.csv": ("landed", 9), "in/latin.csv": ("landed", 9), "in/page.csv": ("html", None),
+        "in/blank.csv": ("landed", 3_000_004), "in/empty.csv": ("landed", 0), "in/absent.csv": ("missing", None),
+        "../out.csv": ("invalid_sink", None),
+    }
+    landed = {n: open(f"{folder}/raw/in/{n}", "rb").read() for n in os.listdir(folder + "/raw/in") if n[0] != "."}
+    assert landed == {n: b for n, b in bodies.items() if n != "page.csv"}
+
+
+def test_lines_are_numbered_across_files_and_blocks(spark):
+    folder = scratch()
+    lines = [f"line {i}\r" if i % 7 == 0 else f"line {i}" for i in range(5000)]
+    for i in range(0, 5000, 2500):
+        with open(f"{folder}/part-{i:05d}", "w", newline="") as f:
+            f.write("\n".join(lines[i : i + 2500]) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        read = read_lines(spark, folder)
+        assert read.rdd.getNumPartitions() > 1
+        assert [tuple(r) for r in read.orderBy("line_no").collect()] == list(enumerate(lines))
+    finally:
+        spark.conf.set(key, before)
 
 
 def test_read_manifest(spark):
