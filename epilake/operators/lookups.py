@@ -1,10 +1,9 @@
 """Joins of feeds to the country and calendar lookups.
 
 The lookups are dimensions: a few hundred countries and a few thousand days,
-fixed while the feeds grow. A dimension is broadcast only after its row
-count has been checked against a bound; above the bound the join falls back
-to a shuffled join, so a lookup that unexpectedly grows never gets shipped
-whole to every executor.
+fixed while the feeds grow. The joins carry no hint: Spark broadcasts a lookup
+while its size in bytes is under ``spark.sql.autoBroadcastJoinThreshold`` and
+shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -12,28 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake import session
 from epilake.functions.parsing import parse_trimmed_long
 
-# Dimensions at or under this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
-
-    Counting a dimension is cheap next to the fact it joins; the count is the
-    size proof. Larger inputs join by shuffle instead. A dimension derived
-    from a growing input (``materialize=True``) is checkpointed first, so the
-    count and the join share one computation.
-    """
-    if materialize:
-        dim = session.cut_lineage(dim)
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def country_dimension(lookup: DataFrame) -> DataFrame:
     """The country lookup with identical repeated rows counted once.
 
@@ -54,6 +33,20 @@ def country_dimension(lookup: DataFrame) -> DataFrame:
     )
 
 
+def countries_by_name(lookup: DataFrame) -> DataFrame:
+    """One row per country name with its codes and population, so a join by name never repeats rows.
+
+    Of several lookup rows with one name, the row with the least two-letter
+    code, then three-letter code, then population text holds, nulls last.
+    """
+    taken = ["country_code_2_digit", "country_code_3_digit", "population"]
+    order = F.struct(*[part for c in taken for part in (F.col(c).isNull().alias(f"{c}_absent"), F.col(c))])
+    return lookup.groupBy("country").agg(F.min(order).alias("least")).select(
+        "country", "least.country_code_2_digit", "least.country_code_3_digit",
+        parse_trimmed_long("least.population").alias("population"),
+    )
+
+
 def with_country(
     df: DataFrame,
     dim: DataFrame,
@@ -70,7 +63,7 @@ def with_country(
     ``how='inner'`` they drop, as do NULL keys.
     """
     right = dim.select(F.col(key).alias(prefix + "key"), *[F.col(c).alias(prefix + c) for c in take])
-    right = sized_broadcast(right.where(F.col(prefix + "key").isNotNull()))
+    right = right.where(F.col(prefix + "key").isNotNull())
     joined = df.join(right, df[on] == right[prefix + "key"], how)
     return joined.select(
         *[df[c] for c in df.columns],

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.operators.lookups import sized_broadcast
-
 SUCCEEDED = "Succeeded"
 FAILED = "Failed"
 
@@ -53,7 +51,7 @@ def align(runs: DataFrame, children: list[str], parent: str, offset: str) -> Dat
         )
         .withColumn("parent_window_start", F.col("window_start") - F.expr(f"INTERVAL {offset}"))
     )
-    parents = sized_broadcast(succeeded_windows(runs, parent).withColumnRenamed("window_start", "parent_start"))
+    parents = succeeded_windows(runs, parent).withColumnRenamed("window_start", "parent_start")
     joined = child.join(parents, child["parent_window_start"] == parents["parent_start"], "left")
     return joined.select(
         "trigger_name", "window_start", "parent_window_start",
@@ -66,11 +64,10 @@ def gate(df: DataFrame, ts: str, runs: DataFrame, upstream: str, size: str = "1
     """Split feed rows by whether the upstream window holding ``ts`` succeeded.
 
     Returns ``(released rows with window_start, held windows with row counts)``.
-    A later failed rerun does not revoke a success. The released-window set
-    has one row per window, so it is broadcast after a size check.
+    A later failed rerun does not revoke a success.
     """
     stamped = df.withColumn("window_start", window_start(F.col(ts), size))
-    released = sized_broadcast(succeeded_windows(runs, upstream))
+    released = succeeded_windows(runs, upstream)
     rows = stamped.join(released, "window_start", "left_semi")
     per_window = stamped.groupBy("window_start").agg(F.count(F.lit(1)).alias("rows"))
     held = per_window.join(released, "window_start", "left_anti")

@@ -16,9 +16,9 @@ from pyspark.sql.window import Window
 from epilake import session
 from epilake.functions.parsing import DECIMAL_PATTERN, parse_iso_day, parse_long, safe_ratio
 from epilake.functions.weeks import iso_week_label, iso_week_monday
-from epilake.operators.lookups import country_dimension, sized_broadcast, with_country
+from epilake.operators.lookups import country_dimension, with_country
 from epilake.operators.reshape import pivot_sum
-from epilake.operators.serving import load_serving, read_serving, rejected_rows
+from epilake.operators.serving import load_serving, read_serving, rejected_rows, serving_source
 from epilake.plans.common import landed, publish_csv
 
 # Indicator labels of the feed and the measure column each one fills.
@@ -121,10 +121,12 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     ``reports`` holds the keys plus ``country``, ``daily_count_text``,
     ``landed_file`` and ``landed_at``. The winner depends only on the rows,
     not on their order, so it can be taken per batch and again over batches.
+    Nearly every key is unique, so rows are shuffled by key first: reducing
+    them before the shuffle would only sort them twice.
     """
     order = F.struct("landed_at", "daily_count_text", "landed_file", "country")
     best = F.max_by(F.struct("country", "daily_count_text", "landed_file", "landed_at"), order)
-    return reports.groupBy(*REPORT_KEYS).agg(best.alias("b")).select(
+    return reports.repartition(*REPORT_KEYS).groupBy(*REPORT_KEYS).agg(best.alias("b")).select(
         *REPORT_KEYS, "b.country", "b.daily_count_text", "b.landed_file", "b.landed_at"
     )
 
@@ -147,7 +149,7 @@ def revision_effect(raw: DataFrame) -> DataFrame:
     """
     rows = report_rows(raw).where(F.col("reported_date").isNotNull())
     order = F.struct("landed_at", "daily_count_text", "landed_file", "country")
-    per_report = rows.groupBy(*REPORT_KEYS).agg(
+    per_report = rows.repartition(*REPORT_KEYS).groupBy(*REPORT_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(parse_long("daily_count_text")).alias("reported_total"),
         F.max_by(F.col("daily_count_text"), order).alias("latest_text"),
@@ -271,39 +273,52 @@ def rate_14_day_check(raw: DataFrame) -> DataFrame:
     )
 
 
-def continent_rollup(cases: DataFrame, lookup: DataFrame) -> DataFrame:
+def coded_totals(raw: DataFrame, lookup: DataFrame, period: str, unit: str) -> DataFrame:
+    """Cases, deaths and greatest population per looked-up code and ``unit`` ('year', 'month') of the reported day.
+
+    Equals summing the processed table, but the feed is reduced to codes and
+    periods in its only shuffle, before the lookup is joined. Codes without a
+    match come together under NULL; rows without a valid date are left out.
+    """
+    typed = typed_cases(raw).where(F.col("reported_date").isNotNull())
+    total = lambda indicator: F.sum(F.when(F.col("indicator") == F.lit(indicator), F.col("daily_count")))
+    sums = typed.groupBy("country_code", F.trunc("reported_date", unit).alias(period)).agg(
+        total(CASES).alias("cases"), total(DEATHS).alias("deaths"), F.max("population").alias("population")
+    )
+    coded = with_country(
+        sums, country_dimension(lookup), on="country_code", key="country_code_3_digit", take=["country_code_3_digit"]
+    )
+    return coded.groupBy("country_code_3_digit", period).agg(
+        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.max("population").alias("population")
+    )
+
+
+def continent_rollup(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Yearly totals per continent and code, with continent subtotals and a total per year.
 
-    The rows are reduced to (year, continent, code) first; the rollup then
-    expands only that small result.
+    Lookup rows that share a code but not a continent count as the least
+    continent, so no total holds a row twice.
     """
-    continents = country_dimension(lookup).select("country_code_3_digit", "continent")
-    with_continent = with_country(
-        cases.where(F.col("reported_date").isNotNull()), continents.withColumnRenamed("country_code_3_digit", "code3"),
-        on="country_code_3_digit", key="code3", take=["continent"],
-    )
-    base = with_continent.groupBy(
-        F.year("reported_date").alias("year"), "continent", "country_code_3_digit"
-    ).agg(F.sum("cases_count").alias("cases"), F.sum("deaths_count").alias("deaths"))
-    rolled = base.rollup("year", "continent", "country_code_3_digit").agg(
+    continents = lookup.groupBy("country_code_3_digit").agg(F.min("continent").alias("continent"))
+    base = with_country(
+        coded_totals(raw, lookup, "first_day", "year"), continents,
+        on="country_code_3_digit", key="country_code_3_digit", take=["continent"],
+    )
+    rolled = base.withColumn("year", F.year("first_day")).rollup("year", "continent", "country_code_3_digit").agg(
         F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.grouping_id().alias("gid")
     )
     level = F.when(F.col("gid") == 0, "country").when(F.col("gid") == 1, "continent").otherwise("all")
     return rolled.where(F.col("gid") < 7).select(
-        "year", "continent", "country_code_3_digit", level.alias("level"),
-        F.col("cases").cast("bigint").alias("cases"), F.col("deaths").cast("bigint").alias("deaths"),
+        "year", "continent", "country_code_3_digit", level.alias("level"), "cases", "deaths"
     )
 
 
-def top_cases_per_100k(cases: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` codes with most cases per 100,000 people in each month."""
-    usable = cases.where(
-        F.col("country_code_3_digit").isNotNull() & (F.col("population") > 0) & F.col("reported_date").isNotNull()
-    )
+def top_cases_per_100k(raw: DataFrame, lookup: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` codes with most cases per 100,000 people in each month, from rows with a population."""
+    peopled = raw.where(parse_long("population") > 0)
     monthly = (
-        usable.groupBy(F.trunc("reported_date", "month").alias("month"), "country_code_3_digit")
-        .agg(F.sum("cases_count").alias("cases"), F.max("population").alias("population"))
-        .where(F.col("cases").isNotNull())
+        coded_totals(peopled, lookup, "month", "month")
+        .where(F.col("country_code_3_digit").isNotNull() & F.col("cases").isNotNull())
         .withColumn("cases_per_100k", 100000.0 * F.col("cases") / F.col("population"))
     )
     w = Window.partitionBy("month").orderBy(F.desc("cases_per_100k"), F.asc("country_code_3_digit"))
@@ -326,12 +341,10 @@ def case_mortality_trend(cases: DataFrame) -> DataFrame:
     )
 
 
-def deaths_vs_elderly(cases: DataFrame, by_age: DataFrame, lookup: DataFrame) -> DataFrame:
+def deaths_vs_elderly(raw: DataFrame, by_age: DataFrame, lookup: DataFrame) -> DataFrame:
     """Yearly deaths per 100,000 per code beside the share aged 65 and over; codes without age bands keep their rate."""
-    yearly = (
-        cases.where(F.col("country_code_3_digit").isNotNull() & F.col("reported_date").isNotNull())
-        .groupBy("country_code_3_digit", F.year("reported_date").alias("year"))
-        .agg(F.sum("deaths_count").alias("deaths"))
+    yearly = coded_totals(raw, lookup, "first_day", "year").where(F.col("country_code_3_digit").isNotNull()).select(
+        "country_code_3_digit", F.year("first_day").alias("year"), "deaths"
     )
     ages = by_age.select(
         F.col("country_code_3_digit").alias("code"), F.col("population").alias("people"), "age_group_65_79", "age_group_80_max"
@@ -340,7 +353,6 @@ def deaths_vs_elderly(cases: DataFrame, by_age: DataFrame, lookup: DataFrame) ->
     ages = people.join(
         ages, (F.col("code3") == F.col("code")) & F.col("population").eqNullSafe(F.col("people")), "left"
     ).drop("code", "people")
-    ages = sized_broadcast(ages, materialize=True)
     joined = yearly.join(ages, yearly["country_code_3_digit"] == ages["code3"], "left")
     return joined.select(
         "country_code_3_digit", "year", "deaths",
@@ -369,7 +381,7 @@ def run_lookup_country_code3(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_load_serving_cases_and_deaths(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the serving cases_and_deaths table with this run's rows."""
-    return load_serving(spark, _cases_from(spark, folder), "cases_and_deaths")
+    return load_serving(spark, _cases_from(spark, folder), "cases_and_deaths", source=folder)
 
 
 def run_serving_contract_check_cases(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,9 +391,10 @@ def run_serving_contract_check_cases(spark: SparkSession, folder: str) -> DataFr
 
 
 def run_report_case_mortality_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Executive trend page, read from the freshly loaded serving table."""
-    run_load_serving_cases_and_deaths(spark, folder)
-    return case_mortality_trend(session.cut_lineage(read_serving(spark, "cases_and_deaths")))
+    """Executive trend page, read from the serving table; it is loaded first if it doesn't hold this folder's rows."""
+    if serving_source(spark, "cases_and_deaths") != folder:
+        run_load_serving_cases_and_deaths(spark, folder)
+    return session.cut_lineage(case_mortality_trend(read_serving(spark, "cases_and_deaths")))
 
 
 def run_cases_deaths_weekly(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,12 +444,12 @@ def run_revision_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_cases_deaths_continent_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly totals per continent and country code, with continent subtotals and yearly totals."""
-    return continent_rollup(_cases_from(spark, folder), landed(spark, folder, "country_lookup"))
+    return continent_rollup(landed(spark, folder, "cases_deaths_raw"), landed(spark, folder, "country_lookup"))
 
 
 def run_top_countries_cases_per_100k(spark: SparkSession, folder: str) -> DataFrame:
     """The ten country codes with most cases per 100,000 people in each month."""
-    return top_cases_per_100k(_cases_from(spark, folder))
+    return top_cases_per_100k(landed(spark, folder, "cases_deaths_raw"), landed(spark, folder, "country_lookup"))
 
 
 def run_deaths_vs_elderly_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,7 +459,7 @@ def run_deaths_vs_elderly_share(spark: SparkSession, folder: str) -> DataFrame:
     by_age = population_by_age(
         landed(spark, folder, "population_tsv"), landed(spark, folder, "country_lookup"), ordered=False
     )
-    return deaths_vs_elderly(_cases_from(spark, folder), by_age, landed(spark, folder, "country_lookup"))
+    return deaths_vs_elderly(landed(spark, folder, "cases_deaths_raw"), by_age, landed(spark, folder, "country_lookup"))
 
 
 # ---------------------------------------------------------------------------
@@ -571,7 +584,7 @@ FROM ({LOAD_SERVING_CASES_AND_DEATHS_SQL}) WHERE reported_date IS NOT NULL GROUP
 """
 
 CASES_DEATHS_CONTINENT_ROLLUP_SQL = f"""
-WITH c AS (SELECT country_code_3_digit AS code3, continent FROM (SELECT DISTINCT * FROM country_lookup)),
+WITH c AS (SELECT country_code_3_digit AS code3, min(continent) AS continent FROM country_lookup GROUP BY 1),
 r AS (SELECT year(reported_date)::INTEGER AS year, c.continent, cd.country_code_3_digit, cases_count, deaths_count
       FROM ({CASES_AND_DEATHS_SQL}) cd LEFT JOIN c ON cd.country_code_3_digit = c.code3
       WHERE reported_date IS NOT NULL)

@@ -21,9 +21,9 @@ from epilake.functions.parsing import (
     safe_ratio,
 )
 from epilake.functions.weeks import iso_week_label
-from epilake.operators.lookups import country_dimension, with_country
+from epilake.operators.lookups import countries_by_name, country_dimension, with_country
 from epilake.operators.reshape import pivot_sum
-from epilake.operators.serving import load_serving, read_serving, rejected_rows
+from epilake.operators.serving import load_serving, read_serving, rejected_rows, serving_source
 from epilake.plans.common import landed, publish_csv
 
 # Indicator labels of the feed and the measure column each one fills.
@@ -36,9 +36,6 @@ WEEKLY_INDICATORS = {
     "Weekly new ICU admissions per 100k": "icu_per_100k",
 }
 
-KEY = ["country", "country_code_2_digit", "country_code_3_digit", "population", "reported_date", "source"]
-
-
 def keep_indicators(raw: DataFrame, labels) -> DataFrame:
     """Rows whose indicator is exactly one of ``labels`` (case and spaces matter)."""
     return raw.where(F.col("indicator").isin(list(labels)))
@@ -73,9 +70,12 @@ def hospital_daily(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         parse_iso_day("date").alias("reported_date"),
         parse_plain_decimal("value").alias("value"),
     )
-    coded = lookup_country_name(daily, lookup)
-    wide = pivot_sum(coded, KEY, "indicator", "value", DAILY_INDICATORS)
-    return wide.select(
+    wide = pivot_sum(daily, ["country", "reported_date", "source"], "indicator", "value", DAILY_INDICATORS)
+    coded = with_country(
+        wide, countries_by_name(lookup), on="country", key="country",
+        take=["country_code_2_digit", "country_code_3_digit", "population"],
+    )
+    return coded.select(
         "country", "country_code_2_digit", "country_code_3_digit", "population", "reported_date",
         round_half_away("hospital_occupancy_count").alias("hospital_occupancy_count"),
         round_half_away("icu_occupancy_count").alias("icu_occupancy_count"),
@@ -210,13 +210,14 @@ def run_serving_contract_check_hospital(spark: SparkSession, folder: str) -> Dat
 
 def run_load_serving_hospital_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the serving hospital_admissions_daily table with this run's rows."""
-    return load_serving(spark, _daily_from(spark, folder), "hospital_admissions_daily")
+    return load_serving(spark, _daily_from(spark, folder), "hospital_admissions_daily", source=folder)
 
 
 def run_report_hospital_strain(spark: SparkSession, folder: str) -> DataFrame:
-    """Infrastructure strain page, read from the freshly loaded serving table."""
-    run_load_serving_hospital_daily(spark, folder)
-    return hospital_strain(session.cut_lineage(read_serving(spark, "hospital_admissions_daily")))
+    """Infrastructure strain page, read from the serving table; it is loaded first if it doesn't hold this folder's rows."""
+    if serving_source(spark, "hospital_admissions_daily") != folder:
+        run_load_serving_hospital_daily(spark, folder)
+    return session.cut_lineage(hospital_strain(read_serving(spark, "hospital_admissions_daily")))
 
 
 # ---------------------------------------------------------------------------
@@ -246,7 +247,8 @@ FROM hospital_raw
 HOSPITAL_ADMISSIONS_DAILY_SQL = f"""
 WITH t AS (SELECT country, indicator, source, {_DAY.format(c='date')} AS reported_date, {_DEC.format(c='value')} AS value
            FROM hospital_raw WHERE indicator IN ('Daily hospital occupancy', 'Daily ICU occupancy')),
-c AS (SELECT DISTINCT * FROM country_lookup)
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY country ORDER BY country_code_2_digit NULLS LAST,
+        country_code_3_digit NULLS LAST, population NULLS LAST) AS n FROM country_lookup) WHERE n = 1)
 SELECT t.country, c.country_code_2_digit, c.country_code_3_digit, {_POP.format(c='c.population')} AS population,
        t.reported_date,
        round(sum(CASE WHEN t.indicator = 'Daily hospital occupancy' THEN t.value END))::BIGINT AS hospital_occupancy_count,

@@ -21,7 +21,6 @@ from epilake.functions.parsing import (
 )
 from epilake.functions.weeks import iso_label_monday
 from epilake.operators.calendar import build_calendar
-from epilake.operators.lookups import sized_broadcast
 from epilake.plans.common import landed
 from epilake.schemas import CASES_DEATHS_COLUMNS, HOSPITAL_COLUMNS, TESTING_COLUMNS
 from epilake.sources.delimited import leading_columns
@@ -105,7 +104,7 @@ def unmatched_keys(feed: str, raw: DataFrame, column: str, lookup: DataFrame, ke
     """
     counts = raw.groupBy(F.col(column).alias("unmatched_value")).agg(F.count(F.lit(1)).alias("rows"))
     keys = lookup.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    missing = counts.join(sized_broadcast(keys), counts["unmatched_value"] == keys["k"], "left_anti")
+    missing = counts.join(keys, counts["unmatched_value"] == keys["k"], "left_anti")
     return missing.select(F.lit(feed).alias("feed"), "unmatched_value", "rows")
 
 

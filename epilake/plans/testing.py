@@ -17,8 +17,7 @@ from epilake import session
 from epilake.functions.parsing import safe_ratio
 from epilake.functions.weeks import ISO_WEEK_LABEL_PATTERN, iso_label_monday, iso_week_label
 from epilake.operators.calendar import calendar_week_label, week_bounds
-from epilake.operators.lookups import sized_broadcast
-from epilake.operators.serving import load_serving, read_serving, rejected_rows
+from epilake.operators.serving import load_serving, read_serving, rejected_rows, serving_source
 from epilake.plans.common import landed, publish_csv
 from epilake.schemas import COUNTRY_NARROW, TESTING_COLUMNS, TESTING_TYPED, TESTING_WEEKLY
 from epilake.sources.delimited import leading_columns, type_by_position
@@ -44,8 +43,8 @@ def testing_weekly(raw: DataFrame, calendar: DataFrame, lookup: DataFrame, basis
     all columns become one while rows differing in any measure stay apart.
     """
     typed = typed_testing(raw)
-    weeks = sized_broadcast(week_bounds(calendar, basis).drop("days"))
-    countries = sized_broadcast(narrow_countries(lookup).where(F.col("country_code_2_digit").isNotNull()))
+    weeks = week_bounds(calendar, basis).drop("days")
+    countries = narrow_countries(lookup).where(F.col("country_code_2_digit").isNotNull())
     joined = (
         typed.join(weeks, "year_week", "inner")
         .join(countries.drop("country"), typed["country_code"] == countries["country_code_2_digit"], "inner")
@@ -55,9 +54,7 @@ def testing_weekly(raw: DataFrame, calendar: DataFrame, lookup: DataFrame, basis
 
 def join_calendar_week(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per testing row and calendar day of its week label (calendar-year label)."""
-    days = sized_broadcast(
-        calendar.select(calendar_week_label(calendar).alias("label"), F.col("date").alias("the_date"))
-    )
+    days = calendar.select(calendar_week_label(calendar).alias("label"), F.col("date").alias("the_date"))
     text = raw.select(*TESTING_COLUMNS)
     return text.join(days, text["year_week"] == days["label"], "inner").select(*TESTING_COLUMNS, "the_date")
 
@@ -254,13 +251,14 @@ def run_serving_contract_check_testing(spark: SparkSession, folder: str) -> Data
 
 def run_load_serving_testing(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the serving testing table with this run's weekly rows, matched by name."""
-    return load_serving(spark, _weekly_from(spark, folder), "testing")
+    return load_serving(spark, _weekly_from(spark, folder), "testing", source=folder)
 
 
 def run_report_testing_surveillance(spark: SparkSession, folder: str) -> DataFrame:
-    """Testing surveillance page, read from the freshly loaded serving testing table."""
-    run_load_serving_testing(spark, folder)
-    return testing_surveillance(session.cut_lineage(read_serving(spark, "testing")))
+    """Testing surveillance page, read from the serving table; it is loaded first if it doesn't hold this folder's rows."""
+    if serving_source(spark, "testing") != folder:
+        run_load_serving_testing(spark, folder)
+    return session.cut_lineage(testing_surveillance(read_serving(spark, "testing")))
 
 
 # ---------------------------------------------------------------------------

@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake import session
-from epilake.functions.parsing import parse_long
-from epilake.operators.serving import conform_to_table, create_serving_tables, with_contract_reasons
-from epilake.operators.windows import align, gate, rerun_backlog, tumble
-from epilake.plans.cases import CASES, DEATHS, cases_and_deaths
+from epilake.functions.parsing import parse_iso_day, parse_long
+from epilake.operators.serving import (
+    conform_to_table,
+    create_serving_tables,
+    load_id,
+    serving_source,
+    with_contract_reasons,
+)
+from epilake.operators.windows import align, gate, rerun_backlog, succeeded_windows, tumble
+from epilake.plans.cases import CASES, DEATHS, cases_and_deaths, run_load_serving_cases_and_deaths
 from epilake.plans.common import landed
 from epilake.schemas import SERVING_DATABASE
 
@@ -38,24 +44,45 @@ def landing_slices(raw: DataFrame, size: str = "1 day") -> DataFrame:
 def refresh_released_dates(
     spark: SparkSession, raw: DataFrame, runs: DataFrame, lookup: DataFrame, database: str = SERVING_DATABASE
 ) -> DataFrame:
-    """Rebuild the serving rows of every reported day touched by a released landing window.
-
-    Feed rows of released windows are recomputed into cases_and_deaths rows;
-    the serving table keeps its rows of untouched days and gets the rebuilt
-    rows for the touched ones. Rows of held windows wait for their release.
-    The new contents are returned from the checkpoint they were written from.
+    """Rebuild the serving rows of every reported day touched by a newly released landing window.
+
+    Windows applied since the table's last full load are remembered beside it,
+    so a run without newly released windows changes nothing. A touched day is
+    recomputed from the rows of all released windows; rows of held windows wait
+    for their release. Rows that break a column limit are added to
+    ``serving_rejects/cases_and_deaths_refresh`` with their reasons. The
+    table's contents are returned.
     """
     create_serving_tables(spark, database)
+    table, applied = f"{database}.cases_and_deaths", f"{database}.refreshed_windows"
+    where = session.zone_path(spark, "serving", "refreshed_windows", database)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {applied} (load_id STRING, window_start TIMESTAMP) USING parquet LOCATION '{where}'")
+    load = load_id(spark, "cases_and_deaths", database)
+    known = spark.table(applied).where(F.col("load_id") == F.lit(load)).select("window_start")
+    windows = succeeded_windows(runs, INGEST_TRIGGER).select(F.col("window_start").cast("timestamp"))
+    new = session.cut_lineage(windows.join(known, "window_start", "left_anti"))
+    if new.isEmpty():
+        return session.cut_lineage(spark.table(table))
+
     released, _ = gate(raw, "landed_at", runs, INGEST_TRIGGER)
-    rebuilt = cases_and_deaths(released.drop("window_start"), lookup)
-    checked = with_contract_reasons(conform_to_table(rebuilt, "cases_and_deaths"), "cases_and_deaths")
+    days = released.withColumn("day", parse_iso_day("date"))
+    landed_in = F.col("window_start").cast("timestamp")
+    touched = session.cut_lineage(
+        days.withColumn("window_start", landed_in).join(new, "window_start", "left_semi").select("day").distinct()
+    )
+    rows = days.join(touched.withColumnRenamed("day", "touched"), F.col("day").eqNullSafe(F.col("touched")), "left_semi")
+    rebuilt = cases_and_deaths(rows.drop("window_start", "day"), lookup)
+    checked = session.cut_lineage(
+        with_contract_reasons(conform_to_table(rebuilt, "cases_and_deaths"), "cases_and_deaths")
+    )
+    checked.where(F.size("reasons") > 0).write.mode("append").parquet(
+        session.zone_path(spark, "serving_rejects", "cases_and_deaths_refresh")
+    )
     fresh = checked.where(F.size("reasons") == 0).drop("reasons")
-    touched = fresh.select("reported_date").distinct()
-    table = f"{database}.cases_and_deaths"
-    current = spark.table(table)
-    kept = current.join(touched, current["reported_date"].eqNullSafe(touched["reported_date"]), "left_anti")
+    kept = spark.table(table).join(touched, F.col("reported_date").eqNullSafe(F.col("day")), "left_anti")
     contents = session.cut_lineage(kept.unionByName(fresh))
     contents.write.insertInto(table, overwrite=True)
+    new.select(F.lit(load).alias("load_id"), "window_start").write.insertInto(applied)
     return contents
 
 
@@ -87,7 +114,12 @@ def run_tumbling_window_slices_batch(spark: SparkSession, folder: str) -> DataFr
 
 
 def run_cases_deaths_window_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The serving cases and deaths table with the days of released landing windows rebuilt."""
+    """The serving cases and deaths table with the days of newly released landing windows rebuilt.
+
+    The table is loaded first if it doesn't hold this folder's rows.
+    """
+    if serving_source(spark, "cases_and_deaths") != folder:
+        run_load_serving_cases_and_deaths(spark, folder)
     return refresh_released_dates(
         spark, landed(spark, folder, "cases_deaths_raw"), landed(spark, folder, "trigger_runs"),
         landed(spark, folder, "country_lookup"),

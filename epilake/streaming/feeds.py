@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from epilake import session
 from epilake.functions.parsing import parse_iso_day, parse_long, parse_plain_decimal, round_half_away
 from epilake.functions.times import to_instant, to_wall_clock
-from epilake.operators.lookups import country_dimension
+from epilake.operators.lookups import countries_by_name
 from epilake.plans.cases import REPORT_KEYS, latest_reports, report_rows
 from epilake.schemas import TESTING_COLUMNS, TESTING_TYPED
 from epilake.sources.delimited import type_by_position
@@ -382,9 +382,7 @@ def stream_hospital_daily(
     lookup applies to all days alike.
     """
     run_to_change_log(feed, hospital_changes, f"{home}/changes", f"{home}/checkpoint")
-    countries = country_dimension(lookup).select(
-        F.col("country").alias("lk_country"), "country_code_2_digit", "country_code_3_digit", "population"
-    )
+    countries = countries_by_name(lookup).withColumnRenamed("country", "lk_country")
     sums = _resolve_and_compact(spark, home, HOSPITAL_SUMS, _sum_hospital, compact_every)
     latest = sums.join(countries, F.col("country") == F.col("lk_country"), "left")
     return latest.select(

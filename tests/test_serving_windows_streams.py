@@ -205,6 +205,15 @@ def test_refresh_rebuilds_only_released_days(spark):
     counts = {r.reported_date: r.cases_count for r in table.collect()}
     assert counts == {dt.date(2024, 1, 1): 7, dt.date(2024, 1, 2): 2}
 
+    # Nothing new: a day changed by hand stays as it is, also when its window was released before.
+    changed = table.withColumn("cases_count", F.lit(50).cast("bigint"))
+    changed.write.insertInto("covid_reporting.cases_and_deaths", overwrite=True)
+    assert {r.cases_count for r in refresh_released_dates(spark, feed, runs, lookup).collect()} == {50}
+    # The second window is released: only its day is rebuilt.
+    later = runs.withColumn("status", F.lit("Succeeded"))
+    counts = {r.reported_date: r.cases_count for r in refresh_released_dates(spark, feed, later, lookup).collect()}
+    assert counts == {dt.date(2024, 1, 1): 50, dt.date(2024, 1, 2): 9}
+
 
 def test_testing_files_stream_from_csv_landings(spark):
     from epilake.schemas import TESTING_COLUMNS
