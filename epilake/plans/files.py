@@ -23,6 +23,7 @@ from epilake.plans.population import population_by_age
 from epilake.plans.testing import testing_weekly
 from epilake.schemas import COUNTRY_NARROW, TESTING_COLUMNS
 from epilake.sources.delimited import read_delimited
+from epilake.sources.fetch import land_sources, read_manifest
 from epilake.sources.text_files import read_lines
 
 # The calendar file typed by position, columns named as its header.
@@ -50,6 +51,11 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def land_manifest_files(spark: SparkSession, manifest_path: str, raw_root: str) -> DataFrame:
+    """Fetch the sources listed in a JSON manifest into the raw zone; one status row per source."""
+    return land_sources(read_manifest(spark, manifest_path), raw_root)
+
+
 def testing_weekly_files(
     spark: SparkSession, testing_path: str, calendar_path: str, lookup_path: str, out_path: str
 ) -> DataFrame:

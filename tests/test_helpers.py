@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from epilake.operators.calendar import build_calendar
@@ -72,3 +73,18 @@ def test_command_line_runs_a_job(spark, sf001, capsys):
     assert spark.read.parquet(out).count() == 262
     assert main(["--list"], spark=spark) == 0
     assert "testing_weekly" in capsys.readouterr().out
+
+
+def test_command_line_lands_a_manifest(spark, capsys):
+    from epilake.__main__ import main
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(folder + "/source.csv", "w") as f:
+        f.write("a,b\n")
+    with open(folder + "/manifest.json", "w") as f:
+        f.write(f'[{{"sourceBaseURL": "file://{folder}/", "sourceRelativeURL": "source.csv", "sinkFileName": "x/y.csv"}}]')
+    assert main(["land_manifest_files", folder + "/manifest.json", folder + "/raw"], spark=spark) == 0
+    assert open(folder + "/raw/x/y.csv").read() == "a,b\n"
+    with pytest.raises(SystemExit):
+        main(["land_manifest_files", folder + "/manifest.json"], spark=spark)
+    assert "manifest_path, raw_root" in capsys.readouterr().err
