@@ -14,7 +14,6 @@ copies costs n comparisons for each band, and not n squared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,41 +22,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.llm.components import components
-from epilake.llm.hashing import mix, slices, split_words, windows
+from epilake.llm.hashing import BASES, mix, slices, split_words, windows
 from epilake.session import cut_lineage
 
 SHINGLE = 5
 BANDS, ROWS = 16, 5
 #: Shingles are counted in this many cells; a cell holds the sum of those that fall into it.
 CELLS = 1 << 20
-#: Rows of the table of random draws. Shingles that share a row are told apart only by the exact comparison.
-DRAWS = 1 << 15
+#: Odd factors, three for each sample, that turn a shingle's fingerprint into random numbers of its own.
+FACTORS = mix(np.arange(1, 3 * BANDS * ROWS + 1, dtype=np.uint64)).reshape(-1, 3) | np.uint64(1)
 
 
-@dataclass
-class Draws:
-    """The random numbers of consistent weighted sampling for each table row and sample."""
+def _draw(prints: np.ndarray, factor: np.uint64) -> np.ndarray:
+    """A random number of 52 bits for each fingerprint."""
+    h = prints * factor
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(BASES[0])
+    h >>= np.uint64(12)
+    return h
 
-    r: np.ndarray
-    log_c: np.ndarray
-    beta: np.ndarray
-    plain: np.ndarray  # the values at weight 1, which nearly all shingles have
 
-    @classmethod
-    def make(cls) -> Draws:
-        rng, shape = np.random.default_rng(20_240_229), (DRAWS, BANDS * ROWS)
-        r = rng.gamma(2, 1, shape).astype(np.float32)
-        log_c = np.log(rng.gamma(2, 1, shape)).astype(np.float32)
-        beta = rng.random(shape, dtype=np.float32)
-        return cls(r, log_c, beta, cls.value(r, log_c, beta, np.float32(0)))
+def _exponential(draws: np.ndarray) -> np.ndarray:
+    """Exponentially distributed numbers; the highest draw gives the lowest one."""
+    return -np.log((draws + 0.5) * 2.0**-52)
 
-    @staticmethod
-    def value(r: np.ndarray, log_c: np.ndarray, beta: np.ndarray, log_weight: np.ndarray | float) -> np.ndarray:
-        """Log of a shingle's hash value; the lowest of a document is its sample."""
-        return log_c - r * (np.floor(log_weight / r + beta) - beta) - r
 
+def samples(of: np.ndarray, prints: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+    """The lowest hash value of each text's weighted shingles, for each sample; infinite for a text without any.
 
-_DRAWS: list[Draws] = []
+    Consistent weighted sampling needs r and c from a gamma distribution and a
+    uniform beta for each shingle and sample. They are made of three exponential
+    numbers, in such a way that a shingle of weight 1 has the logarithm of the
+    first one as its value. So only its first draw is needed, and no logarithm.
+    """
+    out = np.full((texts, len(FACTORS)), np.inf)
+    plain, odd = np.flatnonzero(weight == 1), np.flatnonzero(weight != 1)
+    plain_texts, plain_first = np.unique(of[plain], return_index=True)
+    odd_texts, odd_first = np.unique(of[odd], return_index=True)
+    plain_prints, odd_prints, log_weight = prints[plain], prints[odd], np.log(weight[odd].astype(np.float64))
+    for i, factors in enumerate(FACTORS):
+        if len(plain):
+            out[plain_texts, i] = np.log(_exponential(np.maximum.reduceat(_draw(plain_prints, factors[0]), plain_first)))
+        if len(odd):
+            one, two, three = (_exponential(_draw(odd_prints, f)) for f in factors)
+            log_one, log_c = np.log(one), np.log(one + two)
+            r = log_c - log_one + three
+            step = np.floor((log_weight + three) / r)
+            value = np.where(step == 0, log_one, log_c + three - r * (step + 1))
+            out[odd_texts, i] = np.minimum(out[odd_texts, i], np.minimum.reduceat(value, odd_first))
+    return out
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -188,22 +201,13 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _signatures(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One hash for each band of samples of a document, or null for a text without a word."""
-    if not _DRAWS:
-        _DRAWS.append(Draws.make())
-    draws = _DRAWS[0]
     for part in (s for b in batches for s in slices(b, "text", 1 << 19)):
         of, prints, n = _shingles(part.column("text"))
         weight = n * weights[_cell(prints)]
-        row = (prints % np.uint64(DRAWS)).astype(np.int64)
-        values = draws.plain[row]
-        odd = np.flatnonzero(weight != 1)
-        for some in np.array_split(odd, len(odd) // 50_000 + 1):
-            at = row[some]
-            values[some] = draws.value(draws.r[at], draws.log_c[at], draws.beta[at], np.log(weight[some])[:, None])
-        filled, first = np.unique(of, return_index=True)
+        filled = np.unique(of)
         bands: list[np.ndarray | None] = [None] * len(part)
         if len(filled):
-            lowest = np.minimum.reduceat(values, first, axis=0).view(np.uint32).astype(np.uint64)
+            lowest = samples(of, prints, weight, len(part))[filled].view(np.uint64)
             sums = (lowest.reshape(-1, BANDS, ROWS) * mix(np.arange(1, ROWS + 1, dtype=np.uint64))).sum(axis=2)
             hashes = mix(sums + mix(np.arange(BANDS, dtype=np.uint64))).view(np.int64)
             for i, own in zip(filled, hashes, strict=True):

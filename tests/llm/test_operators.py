@@ -214,3 +214,19 @@ def test_weighted_jaccard_of_equal_and_disjoint_texts():
 
     left, right = pa.array(["a b c d e f g", "a b c", "x"]), pa.array(["a b c d e f g", "a b c d e", None])
     assert near.weighted_jaccard(left, right, np.ones(near.CELLS, np.float32)).tolist() == [1.0, 0.0, 0.0]
+
+
+def test_samples_agree_as_often_as_the_texts_are_alike():
+    import numpy as np
+
+    draw = np.random.default_rng(4)
+    prints = np.unique(draw.integers(0, 1 << 63, 410_000).astype(np.uint64))
+    sample = lambda part, weight: near.samples(np.zeros(len(part), dtype=np.int64), part, weight, 1)[0]
+    ones = np.ones(200_000, np.float32)
+    assert not (sample(prints[:200_000], ones) == sample(prints[200_000:400_000], ones)).any()
+    agreed = []
+    for i in range(0, 200_000, 1000):
+        part = prints[i : i + 1000]
+        left, right = draw.choice([0.5, 0.7, 1, 2], (2, 1000)).astype(np.float32)
+        agreed.append((sample(part, left) == sample(part, right)).mean() - np.minimum(left, right).sum() / np.maximum(left, right).sum())
+    assert abs(np.mean(agreed)) < 0.015
