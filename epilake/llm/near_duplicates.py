@@ -7,8 +7,10 @@ Samples are grouped into bands; documents that agree on a whole band are
 candidates, and their similarity is then computed exactly.
 
 Copies of one text count as one document throughout. In a band, documents are
-compared with a few leaders instead of with each other, so a group of n near
-copies costs n comparisons for each band, and not n squared.
+first compared with a few leaders, so a group of n near copies costs n
+comparisons for each band, and not n squared. Where that leaves a band in
+several classes, its documents are joined on the rarest shingles that similar
+texts must share, which finds every similar pair between two classes.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SHINGLE = 5
 BANDS, ROWS = 16, 5
 #: Shingles are counted in this many cells; a cell holds the sum of those that fall into it.
 CELLS = 1 << 20
+#: Documents with a common shingle that one task compares with the others at a time.
+HOT = 1000
 #: Odd factors, three for each sample, that turn a shingle's fingerprint into random numbers of its own.
 FACTORS = mix(np.arange(1, 3 * BANDS * ROWS + 1, dtype=np.uint64)).reshape(-1, 3) | np.uint64(1)
 
@@ -94,8 +98,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         .mapInArrow(lambda b: _signatures(b, weights.value), "doc_id long, copy string, bands array<long>")
     )
     distinct = sampled.where("bands is not null").groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    links = _similar(texts, cut_lineage(_candidates(distinct)), weights, similarity)
-    named = distinct.join(components(links), "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
+    met = cut_lineage(_candidates(distinct))
+    by_leaders = components(_similar(texts, met, weights, similarity))
+    classes = cut_lineage(
+        distinct.join(by_leaders, "id", "left").select("copy", "id", "bands", F.coalesce("component", "id").alias("class"))
+    )
+    between = _links_between_classes(texts, classes, met, weights, similarity)
+    merged = components(between).select(F.col("id").alias("class"), "component")
+    named = classes.join(merged, "class", "left").select("copy", F.coalesce("component", "class").alias("class_id"))
     own = F.when(F.col("bands").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
     return sampled.join(named, "copy", "left").select("doc_id", own.alias("class_id"))
 
@@ -121,6 +131,93 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
+def _links_between_classes(texts: DataFrame, classes: DataFrame, met: DataFrame, weights: Broadcast, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) between classes that share a band and hold similar documents which were not compared yet.
+
+    One pair of each two classes is compared first, the likeliest one. The others
+    follow only where the classes are still apart.
+    """
+    banded = classes.where("id is not null").select("id", "class", F.explode("bands").alias("band"))
+    split = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    unsettled = banded.join(split.where("n > 2 and low <> high"), "band").select("id", "class").distinct()
+    own = cut_lineage(texts.join(unsettled.withColumnRenamed("id", "doc_id"), "doc_id"))
+    pairs = cut_lineage(_pairs_between_classes(own, weights, similarity).join(met, ["a", "b"], "left_anti"))
+    likeliest = pairs.groupBy("class_a", "class_b").agg(F.max_by(F.struct("a", "b"), F.struct("room", "a", "b")).alias("pair"))
+    first = cut_lineage(_link_classes(pairs, _similar(own, likeliest.select("pair.*"), weights, similarity)))
+    now = components(first)
+    side = lambda name: now.select(F.col("id").alias(f"class_{name}"), F.col("component").alias(f"now_{name}"))
+    apart = pairs.join(side("a"), "class_a", "left").join(side("b"), "class_b", "left").where(
+        F.coalesce("now_a", "class_a") != F.coalesce("now_b", "class_b")
+    )
+    rest = apart.select("a", "b").join(likeliest.select("pair.*"), ["a", "b"], "left_anti")
+    return first.union(_link_classes(pairs, _similar(own, rest, weights, similarity)))
+
+
+def _link_classes(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    return pairs.join(links, ["a", "b"]).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+
+
+def _pairs_between_classes(texts: DataFrame, weights: Broadcast, similarity: float) -> DataFrame:
+    """All pairs of texts in different classes (``class``) that may be similar, by the shingles they share.
+
+    Put the shingles of all texts in one order, the rarest first. Two texts of
+    the weights x and y with the similarity s have s / (1 + s) * (x + y) in common,
+    and all of it from their first common shingle on. So that shingle stands
+    within the first (1 - s) of either text, and within the first
+    (1 - s) / (1 + s) of the lighter one. What a whole group of texts shares,
+    such as the template of a site, mostly comes later.
+    """
+    counts = np.zeros(CELLS, dtype=np.int64)
+    found = texts.select("text").mapInArrow(_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    order = texts.sparkSession.sparkContext.broadcast(counts)
+    rows = cut_lineage(texts.mapInArrow(
+        lambda b: _rarest(b, weights.value, order.value, 1 - similarity), "id long, class long, print long, size double, rest double"
+    ))
+    keys = rows.groupBy("print").agg(
+        F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"), F.mode("class", True).alias("main")
+    )
+    # Pairs within the largest class of a shingle are never formed, and the rows of a common shingle are dealt to several tasks.
+    parts = F.ceil(F.col("n") / HOT).cast("int")
+    keyed = cut_lineage(rows.join(keys.where("low <> high"), "print").withColumn("outside", F.col("class") != F.col("main")).withColumn("parts", parts))
+    side = lambda rows, name: rows.select("print", "outside", "part", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "class", "size", "rest")))
+    light = (
+        keyed.where(F.col("size") - F.col("rest") <= F.col("size") * ((1 - similarity) / (1 + similarity) + 1e-6))
+        .withColumn("outside", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    )
+    heavy = keyed.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    needed = (F.col("size_x") + F.col("size_y")) * (similarity / (1 + similarity) - 1e-6)
+    room = F.least("rest_x", "rest_y") / needed
+    both = side(light, "x").join(side(heavy, "y"), ["print", "outside", "part"]).where(
+        (F.col("class_x") != F.col("class_y")) & (F.col("size_x") <= F.col("size_y")) & (room >= 1)
+    )
+    swap = F.col("id_x") > F.col("id_y")
+    pick = lambda name, one, two: F.when(swap, F.col(f"{name}_{two}")).otherwise(F.col(f"{name}_{one}"))
+    named = both.select(
+        pick("id", "x", "y").alias("a"), pick("id", "y", "x").alias("b"),
+        pick("class", "x", "y").alias("class_a"), pick("class", "y", "x").alias("class_b"), room.alias("room"),
+    )
+    return named.groupBy("a", "b", "class_a", "class_b").agg(F.max("room").alias("room"))
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], weights: np.ndarray, counts: np.ndarray, share: float) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text, up to a share of its weight, with the weight from each one on as ``rest``."""
+    for part in (s for b in batches for s in slices(b, "text", 1 << 20)):
+        of, prints, n = _shingles(part.column("text"))
+        order = np.lexsort((prints, counts[_cell(prints)], of))
+        prints, weight = prints[order], (n * weights[_cell(prints)])[order].astype(np.float64)
+        size = np.bincount(of, weight, len(part))[of]
+        ends = np.cumsum(weight)
+        before = ends - weight
+        before -= before[np.searchsorted(of, of)]
+        kept = np.flatnonzero(before <= size * (share + 1e-6))
+        yield pa.RecordBatch.from_pydict({
+            "id": part.column("doc_id").take(pa.array(of[kept])), "class": part.column("class").take(pa.array(of[kept])),
+            "print": prints[kept].view(np.int64), "size": size[kept], "rest": (size - before)[kept],
+        })
+
+
 def _similar(texts: DataFrame, pairs: DataFrame, weights: Broadcast, similarity: float) -> DataFrame:
     """The pairs whose texts have at least the given weighted Jaccard similarity."""
 

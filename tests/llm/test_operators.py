@@ -130,6 +130,23 @@ def test_near_duplicates(spark, docs, rows):
     assert near.near_duplicates(both.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    rng = random.Random(8)
+    template = sentence(rng, 700, 100_000)
+    pages = []
+    for i in range(0, 240, 2):
+        own = sentence(rng, 49, 100_000).split()
+        pages += [(i, f"{template} {' '.join(own)}"), (i + 1, f"{template} {' '.join(own[:9])} {sentence(rng, 40, 100_000)}")]
+    table = spark.createDataFrame(pages, "doc_id long, text string")
+    weights = near.shingle_weights(table.select("text"))
+    texts = pa.array([t for _, t in pages])
+    alike = lambda i, j: near.weighted_jaccard(texts.take(pa.array(i)), texts.take(pa.array(j)), weights)
+    even = list(range(0, 240, 2))
+    assert alike(even, [i + 1 for i in even]).min() >= 0.8 > alike(even, [(i + 3) % 240 for i in even]).max()
+    found = {r.doc_id: r.class_id for r in near.near_duplicates(table).collect()}
+    assert found == {i: i - i % 2 for i in range(240)}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 49), (49, 48), (60, 60), (48, 50), (None, 3)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
