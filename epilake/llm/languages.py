@@ -57,8 +57,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def train_language_model(labelled: DataFrame, rows: int = 400, clusters: int = 3, margin: float = 0.25) -> LanguageModel:
     """Learn from ``text`` and ``lang``.
 
-    At most ``rows`` texts are used for each language, those with the lowest
-    hashes, which bounds the group that one task clusters. Rows with a null in
+    The weights come from all texts. At most ``rows`` texts of each language are
+    clustered, those with the lowest hashes, which bounds the group of one task. Rows with a null in
     either column are left out. A text is accepted down to ``margin`` times the
     cosine that all but the farthest hundredth of its language's texts reach.
     """
@@ -69,10 +69,10 @@ def train_language_model(labelled: DataFrame, rows: int = 400, clusters: int = 3
     likely = F.pmod("hash", F.lit(1 << 30)) < F.lit(max(2 * rows, 100) * (1 << 30)) / F.coalesce("size", F.lit(1))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     chosen = cut_lineage(known.join(sizes, "lang", "left").where(likely).withColumn("n", rank).where(F.col("n") <= rows).select("lang", "text"))
-    counted = chosen.groupBy("lang").applyInArrow(_presence, "lang string, n long, present binary")
-    seen = counted.orderBy("lang").collect()
-    total = sum(r["n"] for r in seen)
-    present = sum((np.frombuffer(r["present"], dtype=np.int64) for r in seen), np.zeros(SIZE, dtype=np.int64))
+    seen = np.zeros(SIZE + 1, dtype=np.int64)
+    for r in known.select("text").mapInArrow(_presence, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        seen[r["slot"]] = r["n"]
+    present, total = seen[:SIZE], seen[SIZE]
     weights = (np.log((1 + total) / (1 + present)) + 0.1).astype(np.float32)
     found = (
         chosen.groupBy("lang")
@@ -88,9 +88,13 @@ def _counts_of(table: pa.Table) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _presence(table: pa.Table) -> pa.Table:
-    present = (_counts_of(table) > 0).sum(axis=0).astype(np.int64)
-    return pa.table({"lang": table.column("lang").slice(0, 1), "n": [len(table)], "present": [present.tobytes()]})
+def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each trigram slot occurs; the slot after the last one counts the texts."""
+    seen = np.zeros(SIZE + 1, dtype=np.int64)
+    for part in (s for b in batches for s in slices(b, "text", *PART)):
+        seen[:SIZE] += np.count_nonzero(trigram_counts(part.column("text")), axis=0)
+        seen[SIZE] += len(part)
+    yield pa.RecordBatch.from_pydict({"slot": np.arange(SIZE + 1, dtype=np.int32), "n": seen})
 
 
 def _cluster(table: pa.Table, weights: np.ndarray, clusters: int) -> pa.Table:

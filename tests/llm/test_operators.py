@@ -195,6 +195,7 @@ def test_languages(spark):
     model = train_language_model(table.where("doc_id < 60"))
     found = table.select("lang", language(table, model).alias("f")).collect()
     assert all(r.f.lang == r.lang and not r.f.rejected for r in found)
+    assert (train_language_model(table, rows=5).weights == train_language_model(table).weights).all()
     odd = spark.createDataFrame([(None,), ("",), ("123 !?",), ("漢字漢字",)], "text string")
     assert [(r.f.lang == "und", r.f.rejected) for r in odd.select(language(odd, model).alias("f")).collect()] == [(True, True)] * 3 + [(False, True)]
 
