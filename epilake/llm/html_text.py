@@ -65,7 +65,7 @@ words links  words links  words links  article aside  main
 """
 
 #: Elements whose content is never text of the page.
-HIDDEN = "head script style noscript template textarea select button svg iframe object canvas math".split()
+HIDDEN = "title script style noscript template textarea select button svg iframe object canvas math".split()
 #: Elements that don't end a block of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content.
@@ -77,7 +77,7 @@ ASIDE_WORDS = re.compile(
     r"subscribe|toolbar|widget)(?![a-z])"
 )
 MARKUP = re.compile(
-    r"(?is)<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN) + r")(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"(?is)<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>|<(" + "|".join(HIDDEN) + r")(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[/!?a-z][^>]*>"
 )
 
@@ -92,24 +92,36 @@ class Block:
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of text of a page, in order; those without a word are left out."""
+    """The blocks of text of a page, in order; those without a word are left out.
+
+    An element whose class names something beside the article, such as a
+    sidebar, counts as that unless it holds the page's main or first article element.
+    """
     found: list[Block] = []
+    beside_by_class: list[tuple[int, ...]] = []  # for each block, where the elements around it start that a class marks
+    holders: tuple[int, ...] = ()
+    marks = list(MARKUP.finditer(page))
+    starts = {name: m.start() for m in reversed(marks) if not m[2] and (name := (m[3] or "").lower()) in ("article", "main")}
+    principal = starts.get("main", starts.get("article"))
     parts: list[str] = []
     linked, in_link = 0, False
-    open_elements: list[tuple[str, bool, bool]] = []  # name, in the article, in something beside it
+    #: Name, in the article, in something beside it, and the starts of the elements around that a class marks as such.
+    open_elements: list[tuple[str, bool, bool, tuple[int, ...]]] = []
+    page_itself = ("", False, False, ())
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            _, article, aside = open_elements[-1] if open_elements else ("", False, False)
+            _, article, aside, marked = open_elements[-1] if open_elements else page_itself
             found.append(Block(text, words, min(1.0, linked / words), article, aside))
+            beside_by_class.append(marked)
         parts.clear()
         linked = 0
 
     at = 0
-    for mark in MARKUP.finditer(page):
+    for mark in marks:
         if mark.start() > at:
             parts.append(text := page[at : mark.start()])
             linked += len(text.split()) if in_link else 0
@@ -126,14 +138,20 @@ def blocks(page: str) -> list[Block]:
                     del open_elements[i:]
                     break
         elif name not in EMPTY:
-            _, article, aside = open_elements[-1] if open_elements else ("", False, False)
-            beside = name in ASIDE or name == "header" and not article or name != "body" and bool(ASIDE_WORDS.search(mark[4]))
-            if name != "p" or beside:
-                open_elements.append((name, article or name in ("article", "main"), aside or beside))
+            _, article, aside, marked = open_elements[-1] if open_elements else page_itself
+            if mark.start() == principal:
+                holders = marked
+            beside = name in ASIDE or name == "header" and not article
+            by_class = name != "body" and bool(ASIDE_WORDS.search(mark[4]))
+            if name != "p" or beside or by_class:
+                marked = (*marked, mark.start()) if by_class else marked
+                open_elements.append((name, article or name in ("article", "main"), aside or beside, marked))
         if name != "br":
             in_link = in_link and not mark[2]
     parts.append(page[at:])
     close()
+    for block, marked in zip(found, beside_by_class, strict=True):
+        block.aside = block.aside or any(start not in holders for start in marked)
     return found
 
 

@@ -206,6 +206,11 @@ def test_page_text():
     <article><h1>A  title</h1><p>One &amp; <b>t</b>wo&nbsp;words.</p><p>Short.</p><section class="comments"><p>I like it a lot.</p></section></article>
     <footer>&copy; somebody</footer></body></html>"""
     assert page_text(page) == "A title One & two words. Short."
+    own = "One sentence of the article that is long enough to be told from a menu."
+    assert page_text(f"<head><title>T</title><body><article><p>{own}</p></article>") == own
+    assert page_text(f'<body><svg class="x" /><article><p>{own}</p></article>') == own
+    wrapped = f'<div class="content-sidebar-wrap"><main><p>{own}</p></main><div class="sidebar"><p>{own}</p></div></div>'
+    assert page_text(wrapped) == own
     assert page_text(None) == page_text("") == page_text("<nav><a>x</a></nav>") == ""
 
 
