@@ -20,15 +20,24 @@ from epilake.session import checkpoint_root, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or too far from every language of the labelled ones."""
+    """Drop documents without letters or too far from every language of the labelled ones.
+
+    Without any labelled document, only those without letters are dropped.
+    """
     found = language(docs, train_language_model(docs))
     return docs.withColumn("found", found).where("not found.rejected").drop("found")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of near copies."""
+    """Keep the document with the lowest id of each class of near copies.
+
+    Of the documents without an id, one of each text is kept, unless a document with an id has the same text.
+    """
     classes = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    named = docs.where("doc_id is not null").select(F.md5("text").alias("copy")).distinct()
+    nameless = docs.where("doc_id is null").withColumn("copy", F.md5("text")).join(named, "copy", "left_anti")
+    return kept.union(nameless.dropDuplicates(["copy"]).select(*docs.columns))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -118,6 +118,7 @@ def language(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
 
     A null text or one without a letter has the language ``und``, the score 0
     and is rejected. Any other text has a learnt language, also when rejected.
+    When no language was learnt, it has ``und`` and the score 0, and is not rejected.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -136,7 +137,7 @@ def language(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
 def _nearest(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
     if not len(model.names):
-        return np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
+        return np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts)), ~letters
     near = _unit(trigram_counts(texts) * model.weights) @ model.centroids.T
     best = np.argmax(near, axis=1)
     score = np.clip(near[np.arange(len(texts)), best], 0, 1).astype(np.float64)

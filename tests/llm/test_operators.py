@@ -232,6 +232,16 @@ def test_pipeline_stages_keep_the_columns(spark):
     assert 0 < out.count() <= 200 and out.where(~F.col("decodes")).count() == 0
 
 
+def test_pipeline_keeps_documents_without_id_or_language(spark):
+    import corpus_pipeline
+
+    one, two = sentence(random.Random(1), 50), sentence(random.Random(2), 50)
+    rows = [(1, one, None), (None, one, None), (None, two, None), (None, two, None), (2, "12 34", None), (None, None, None)]
+    known = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, known, "").collect()
+    assert {(r.doc_id, r.text) for r in found} == {(1, one), (None, two)} and len(found) == 2
+
+
 def test_weighted_jaccard_of_equal_and_disjoint_texts():
     import numpy as np
 
