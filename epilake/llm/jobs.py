@@ -1,7 +1,8 @@
 """Each corpus operator applied to the whole tables of an input folder.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+quality), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from epilake.llm import languages, quality_model
 from epilake.llm.contamination import mark_contamination
+from epilake.llm.hard_negatives import hard_negatives
 from epilake.llm.html_text import main_text
 from epilake.llm.line_quality import apply_quality_rules
 from epilake.llm.near_duplicates import near_duplicates
@@ -97,3 +99,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), F.col("found.rejected").alias("rejected")
     )
+
+
+def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, with each seventh vector moved to the next of ten labels.
+
+    The moved labels stand for wrongly labelled rows, which a miner has to cope with.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector")
+    )
+    return hard_negatives(rows, rows.where("id % 50 = 0"))
