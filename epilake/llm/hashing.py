@@ -157,3 +157,10 @@ def unpack(data: bytes) -> np.ndarray:
     """The values given to ``pack``, as 64-bit integers."""
     planes = np.frombuffer(data, dtype=np.uint8).reshape(8, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+
+
+def gather(pool: np.ndarray, begins: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``pool`` one after the other, and where each one starts, the end of the last included."""
+    n = sizes[which]
+    ends = np.append(0, np.cumsum(n))
+    return pool[np.repeat(begins[which] - ends[:-1], n) + np.arange(ends[-1])], ends

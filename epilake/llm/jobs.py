@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.llm import languages, quality_model
+from epilake.llm.byte_pairs import BytePairs
 from epilake.llm.contamination import mark_contamination
 from epilake.llm.hard_negatives import hard_negatives
 from epilake.llm.html_text import main_text
@@ -18,6 +19,7 @@ from epilake.llm.line_quality import apply_quality_rules
 from epilake.llm.near_duplicates import near_duplicates
 from epilake.llm.repeats import remove_repeats
 from epilake.llm.sentence_pieces import SentencePieces
+from epilake.llm.source_divergence import source_divergence
 from epilake.llm.token_counts import count_tokens
 from epilake.session import read_table
 
@@ -111,3 +113,19 @@ def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
         F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector")
     )
     return hard_negatives(rows, rows.where("id % 50 = 0"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources in its language, and which ones stand out."""
+    return source_divergence(read_table(spark, folder, "documents").select("lang", "source", "text"))
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text that they decode to, to compare tokenised copies."""
+    pairs = BytePairs(spark)
+    docs = read_table(spark, folder, "documents").select("doc_id", pairs.encode(F.coalesce("text", F.lit(""))).alias("ids"))
+    return docs.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pairs.decode("ids"), 256).alias("decoded_sha256"),
+    )

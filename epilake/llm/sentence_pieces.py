@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.llm.hashing import Words, slices, text_bytes
+from epilake.llm.hashing import Words, gather, slices, text_bytes
 
 MODEL = "piece_bpe_32k.model"
 #: Stretches, and pairs of pieces, that a task remembers; beyond that it starts anew.
@@ -156,13 +156,13 @@ class PieceModel:
         raw = data.tobytes()
         found = [self.ids(raw[a:b]) for a, b in zip(parts.starts[at], parts.ends[at], strict=True)]
         sizes = np.array([len(f) // 4 for f in found], dtype=np.int64)
-        ids, ends = _gather(np.frombuffer(b"".join(found), dtype=np.int32), np.cumsum(sizes) - sizes, sizes, which)
+        ids, ends = gather(np.frombuffer(b"".join(found), dtype=np.int32), np.cumsum(sizes) - sizes, sizes, which)
         return pa.ListArray.from_arrays(pa.array(ends[parts.first], pa.int32()), pa.array(ids), mask=null)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids, without the space put before it."""
         ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        data, ends = _gather(self.pool, self.begins, self.sizes, ids)
+        data, ends = gather(self.pool, self.begins, self.sizes, ids)
         counts = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
         offsets = ends[np.append(0, np.cumsum(counts))]
         begins, raw = offsets[:-1], data.tobytes()
@@ -171,13 +171,6 @@ class PieceModel:
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
-def _gather(pool: np.ndarray, begins: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of ``pool`` one after the other, and where each one starts, the end of the last included."""
-    n = sizes[which]
-    ends = np.append(0, np.cumsum(n))
-    return pool[np.repeat(begins[which] - ends[:-1], n) + np.arange(ends[-1])], ends
-
-
 _MODELS: dict[bytes, PieceModel] = {}
 
 
