@@ -13,37 +13,20 @@ from pyspark.sql import functions as F
 
 from epilake.functions.parsing import parse_trimmed_long
 
-def country_dimension(lookup: DataFrame) -> DataFrame:
-    """The country lookup with identical repeated rows counted once.
 
-    Names and codes keep their exact text; the population text becomes an
-    integer when it is digits after trimming spaces, else NULL.
-    """
-    return (
-        lookup.select(
-            F.col("country"),
-            F.col("country_code_2_digit"),
-            F.col("country_code_3_digit"),
-            F.col("continent"),
-            F.col("population").alias("population_text"),
-        )
-        .distinct()
-        .withColumn("population", parse_trimmed_long("population_text"))
-        .drop("population_text")
-    )
+def countries_by(lookup: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key`` with codes and population, so a join never repeats or loses rows.
 
-
-def countries_by_name(lookup: DataFrame) -> DataFrame:
-    """One row per country name with its codes and population, so a join by name never repeats rows.
-
-    Of several lookup rows with one name, the row with the least two-letter
-    code, then three-letter code, then population text holds, nulls last.
+    ``key`` is ``country`` or ``country_code_3_digit``. Of several lookup rows
+    with one key, the row with the least two-letter code, then three-letter
+    code, then population text holds, nulls last. The population text becomes an
+    integer when it is digits after trimming spaces, else NULL.
     """
-    taken = ["country_code_2_digit", "country_code_3_digit", "population"]
+    taken = [c for c in ("country_code_2_digit", "country_code_3_digit", "population") if c != key]
     order = F.struct(*[part for c in taken for part in (F.col(c).isNull().alias(f"{c}_absent"), F.col(c))])
-    return lookup.groupBy("country").agg(F.min(order).alias("least")).select(
-        "country", "least.country_code_2_digit", "least.country_code_3_digit",
-        parse_trimmed_long("least.population").alias("population"),
+    least = lookup.groupBy(key).agg(F.min(order).alias("least"))
+    return least.select(key, *[F.col(f"least.{c}").alias(c) for c in taken]).withColumn(
+        "population", parse_trimmed_long("population")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from epilake import session
 from epilake.functions.parsing import DECIMAL_PATTERN, parse_iso_day, parse_long, safe_ratio
 from epilake.functions.weeks import iso_week_label, iso_week_monday
-from epilake.operators.lookups import country_dimension, with_country
+from epilake.operators.lookups import countries_by, with_country
 from epilake.operators.reshape import pivot_sum
 from epilake.operators.serving import load_serving, read_serving, rejected_rows, serving_source
 from epilake.plans.common import landed, publish_csv
@@ -49,7 +49,7 @@ def typed_cases(raw: DataFrame) -> DataFrame:
 def lookup_country_code3(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every feed row with both codes from a left match of its code to the three-letter code."""
     return with_country(
-        raw, country_dimension(lookup), on="country_code", key="country_code_3_digit",
+        raw, countries_by(lookup, "country_code_3_digit"), on="country_code", key="country_code_3_digit",
         take=["country_code_2_digit", "country_code_3_digit"],
     )
 
@@ -60,7 +60,7 @@ def cases_and_deaths(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         "country", "country_code", "population", "indicator", "daily_count", "reported_date", "source"
     )
     coded = with_country(
-        typed, country_dimension(lookup), on="country_code", key="country_code_3_digit",
+        typed, countries_by(lookup, "country_code_3_digit"), on="country_code", key="country_code_3_digit",
         take=["country_code_2_digit", "country_code_3_digit"],
     )
     wide = pivot_sum(coded, KEY, "indicator", "daily_count", INDICATORS)
@@ -94,7 +94,7 @@ def weekly_cases_deaths(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     typed = typed_cases(raw).where(F.col("reported_date").isNotNull())
     coded = with_country(
-        typed, country_dimension(lookup), on="country_code", key="country_code_3_digit",
+        typed, countries_by(lookup, "country_code_3_digit"), on="country_code", key="country_code_3_digit",
         take=["country_code_2_digit", "country_code_3_digit"],
     )
     codes = ["country_code_2_digit", "country_code_3_digit"]
@@ -115,22 +115,6 @@ def weekly_cases_deaths(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 REPORT_KEYS = ["country_code", "reported_date", "indicator", "source"]
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """Per report key, the row with the greatest (landed_at, count text, landed_file, country).
-
-    ``reports`` holds the keys plus ``country``, ``daily_count_text``,
-    ``landed_file`` and ``landed_at``. The winner depends only on the rows,
-    not on their order, so it can be taken per batch and again over batches.
-    Nearly every key is unique, so rows are shuffled by key first: reducing
-    them before the shuffle would only sort them twice.
-    """
-    order = F.struct("landed_at", "daily_count_text", "landed_file", "country")
-    best = F.max_by(F.struct("country", "daily_count_text", "landed_file", "landed_at"), order)
-    return reports.repartition(*REPORT_KEYS).groupBy(*REPORT_KEYS).agg(best.alias("b")).select(
-        *REPORT_KEYS, "b.country", "b.daily_count_text", "b.landed_file", "b.landed_at"
-    )
-
-
 def report_rows(raw: DataFrame) -> DataFrame:
     """The feed keyed for revision handling: report keys, country, count text and landing columns."""
     return raw.select(
@@ -286,7 +270,7 @@ def coded_totals(raw: DataFrame, lookup: DataFrame, period: str, unit: str) -> D
         total(CASES).alias("cases"), total(DEATHS).alias("deaths"), F.max("population").alias("population")
     )
     coded = with_country(
-        sums, country_dimension(lookup), on="country_code", key="country_code_3_digit", take=["country_code_3_digit"]
+        sums, countries_by(lookup, "country_code_3_digit"), on="country_code", key="country_code_3_digit", take=["country_code_3_digit"]
     )
     return coded.groupBy("country_code_3_digit", period).agg(
         F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.max("population").alias("population")
@@ -346,14 +330,9 @@ def deaths_vs_elderly(raw: DataFrame, by_age: DataFrame, lookup: DataFrame) -> D
     yearly = coded_totals(raw, lookup, "first_day", "year").where(F.col("country_code_3_digit").isNotNull()).select(
         "country_code_3_digit", F.year("first_day").alias("year"), "deaths"
     )
-    ages = by_age.select(
-        F.col("country_code_3_digit").alias("code"), F.col("population").alias("people"), "age_group_65_79", "age_group_80_max"
-    ).distinct()
-    people = country_dimension(lookup).select(F.col("country_code_3_digit").alias("code3"), "population").distinct()
-    ages = people.join(
-        ages, (F.col("code3") == F.col("code")) & F.col("population").eqNullSafe(F.col("people")), "left"
-    ).drop("code", "people")
-    joined = yearly.join(ages, yearly["country_code_3_digit"] == ages["code3"], "left")
+    countries = countries_by(lookup, "country_code_3_digit")
+    ages = by_age.select("country_code_2_digit", "age_group_65_79", "age_group_80_max").distinct()
+    joined = yearly.join(countries, "country_code_3_digit", "left").join(ages, "country_code_2_digit", "left")
     return joined.select(
         "country_code_3_digit", "year", "deaths",
         (100000.0 * safe_ratio(F.col("deaths"), F.col("population"))).alias("deaths_per_100k"),
@@ -477,7 +456,7 @@ FROM cases_deaths_raw
 
 CASES_AND_DEATHS_SQL = f"""
 WITH t AS ({TYPED_CASES_SQL}),
-c AS (SELECT DISTINCT * FROM country_lookup)
+c AS (SELECT country_code_3_digit, min(country_code_2_digit) AS country_code_2_digit FROM country_lookup GROUP BY 1)
 SELECT t.country, c.country_code_2_digit, c.country_code_3_digit, t.population,
        sum(CASE WHEN t.indicator = 'confirmed cases' THEN t.daily_count END)::BIGINT AS cases_count,
        sum(CASE WHEN t.indicator = 'deaths' THEN t.daily_count END)::BIGINT AS deaths_count,
@@ -487,7 +466,7 @@ GROUP BY t.country, c.country_code_2_digit, c.country_code_3_digit, t.population
 """
 
 LOOKUP_COUNTRY_CODE3_SQL = """
-WITH c AS (SELECT DISTINCT * FROM country_lookup)
+WITH c AS (SELECT country_code_3_digit, min(country_code_2_digit) AS country_code_2_digit FROM country_lookup GROUP BY 1)
 SELECT t.*, c.country_code_2_digit, c.country_code_3_digit
 FROM cases_deaths_raw t LEFT JOIN c ON t.country_code = c.country_code_3_digit
 """
@@ -615,12 +594,12 @@ def _deaths_vs_elderly_sql() -> str:
 WITH cd AS ({CASES_AND_DEATHS_SQL}),
 y AS (SELECT country_code_3_digit, year(reported_date)::INTEGER AS year, sum(deaths_count)::BIGINT AS deaths
       FROM cd WHERE country_code_3_digit IS NOT NULL AND reported_date IS NOT NULL GROUP BY 1, 2),
-g AS (SELECT DISTINCT country_code_3_digit AS code, population AS people, age_group_65_79, age_group_80_max
-      FROM ({POPULATION_BY_AGE_SQL})),
-p AS (SELECT DISTINCT country_code_3_digit AS code3,
+g AS (SELECT DISTINCT country_code_2_digit AS code2, age_group_65_79, age_group_80_max FROM ({POPULATION_BY_AGE_SQL})),
+p AS (SELECT *, row_number() OVER (PARTITION BY country_code_3_digit
+                                   ORDER BY country_code_2_digit NULLS LAST, population NULLS LAST) AS n FROM country_lookup),
+a AS (SELECT country_code_3_digit AS code3, age_group_65_79, age_group_80_max,
              CASE WHEN regexp_full_match(trim(population), '[0-9]+') THEN trim(population)::BIGINT END AS population
-      FROM country_lookup),
-a AS (SELECT * FROM p LEFT JOIN g ON p.code3 = g.code AND p.population IS NOT DISTINCT FROM g.people)
+      FROM p LEFT JOIN g ON p.country_code_2_digit = g.code2 WHERE n = 1)
 SELECT y.country_code_3_digit, y.year, y.deaths,
        CASE WHEN a.population <> 0 THEN 100000.0 * y.deaths / a.population END AS deaths_per_100k,
        (a.age_group_65_79 + a.age_group_80_max)::DECIMAL(15,2) AS share_65_plus

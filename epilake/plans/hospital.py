@@ -21,7 +21,7 @@ from epilake.functions.parsing import (
     safe_ratio,
 )
 from epilake.functions.weeks import iso_week_label
-from epilake.operators.lookups import countries_by_name, country_dimension, with_country
+from epilake.operators.lookups import countries_by, with_country
 from epilake.operators.reshape import pivot_sum
 from epilake.operators.serving import load_serving, read_serving, rejected_rows, serving_source
 from epilake.plans.common import landed, publish_csv
@@ -44,7 +44,7 @@ def keep_indicators(raw: DataFrame, labels) -> DataFrame:
 def lookup_country_name(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every feed row with both codes and the population from a left match by exact country name."""
     return with_country(
-        raw, country_dimension(lookup), on="country", key="country",
+        raw, countries_by(lookup, "country"), on="country", key="country",
         take=["country_code_2_digit", "country_code_3_digit", "population"],
     )
 
@@ -63,16 +63,24 @@ def cast_to_schema(raw: DataFrame) -> DataFrame:
     )
 
 
-def hospital_daily(raw: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One row per country, day and source with hospital and ICU occupancy summed and rounded."""
+# The daily table has one row for each of these.
+DAILY_KEY = ["country", "reported_date", "source"]
+
+
+def occupancy_sums(raw: DataFrame) -> DataFrame:
+    """Exact sums of hospital and ICU occupancy per country, day and source."""
     daily = keep_indicators(raw, DAILY_INDICATORS).select(
         "country", "indicator", "source",
         parse_iso_day("date").alias("reported_date"),
         parse_plain_decimal("value").alias("value"),
     )
-    wide = pivot_sum(daily, ["country", "reported_date", "source"], "indicator", "value", DAILY_INDICATORS)
+    return pivot_sum(daily, DAILY_KEY, "indicator", "value", DAILY_INDICATORS)
+
+
+def with_codes(sums: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The daily table from its sums: rounded to whole numbers, with codes and population by country name."""
     coded = with_country(
-        wide, countries_by_name(lookup), on="country", key="country",
+        sums, countries_by(lookup, "country"), on="country", key="country",
         take=["country_code_2_digit", "country_code_3_digit", "population"],
     )
     return coded.select(
@@ -83,6 +91,11 @@ def hospital_daily(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def hospital_daily(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per country, day and source with hospital and ICU occupancy summed and rounded."""
+    return with_codes(occupancy_sums(raw), lookup)
+
+
 def per_country_day(daily: DataFrame) -> DataFrame:
     """Occupancy per country and day, summed over sources; days without a date are left out."""
     return (
@@ -139,7 +152,7 @@ def weekly_admissions(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     weekly = keep_indicators(raw, WEEKLY_INDICATORS).where(
         F.col("year_week").isNotNull() & (F.col("year_week") != "")
     ).select("country", "indicator", "year_week", "source", parse_plain_decimal("value").alias("value"))
-    coded = with_country(weekly, country_dimension(lookup), on="country", key="country", take=["country_code_2_digit"])
+    coded = with_country(weekly, countries_by(lookup, "country"), on="country", key="country", take=["country_code_2_digit"])
     measures = [
         F.avg(F.when(F.col("indicator") == F.lit(label), F.col("value").cast("double"))).alias(column)
         for label, column in WEEKLY_INDICATORS.items()
@@ -227,8 +240,11 @@ _DAY = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THE
 _DEC = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST({c} AS DECIMAL(30,8)) END"
 _POP = "CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}, ' ') AS BIGINT) END"
 
+_COUNTRIES = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY country ORDER BY country_code_2_digit NULLS LAST,
+        country_code_3_digit NULLS LAST, population NULLS LAST) AS n FROM country_lookup) WHERE n = 1)"""
+
 LOOKUP_COUNTRY_NAME_SQL = f"""
-WITH c AS (SELECT DISTINCT * FROM country_lookup)
+WITH c AS {_COUNTRIES}
 SELECT t.*, c.country_code_2_digit, c.country_code_3_digit, {_POP.format(c='c.population')} AS population
 FROM hospital_raw t LEFT JOIN c ON t.country = c.country
 """
@@ -247,8 +263,7 @@ FROM hospital_raw
 HOSPITAL_ADMISSIONS_DAILY_SQL = f"""
 WITH t AS (SELECT country, indicator, source, {_DAY.format(c='date')} AS reported_date, {_DEC.format(c='value')} AS value
            FROM hospital_raw WHERE indicator IN ('Daily hospital occupancy', 'Daily ICU occupancy')),
-c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY country ORDER BY country_code_2_digit NULLS LAST,
-        country_code_3_digit NULLS LAST, population NULLS LAST) AS n FROM country_lookup) WHERE n = 1)
+c AS {_COUNTRIES}
 SELECT t.country, c.country_code_2_digit, c.country_code_3_digit, {_POP.format(c='c.population')} AS population,
        t.reported_date,
        round(sum(CASE WHEN t.indicator = 'Daily hospital occupancy' THEN t.value END))::BIGINT AS hospital_occupancy_count,
@@ -279,7 +294,7 @@ FROM ({_PER_DAY}) GROUP BY 1, 2
 """
 
 HOSPITAL_WEEKLY_ADMISSIONS_SQL = f"""
-WITH c AS (SELECT DISTINCT * FROM country_lookup)
+WITH c AS {_COUNTRIES}
 SELECT t.country, c.country_code_2_digit, t.year_week, t.source,
        avg(CASE WHEN t.indicator = 'Weekly new hospital admissions per 100k' THEN ({_DEC.format(c='t.value')})::DOUBLE END) AS hospital_per_100k,
        avg(CASE WHEN t.indicator = 'Weekly new ICU admissions per 100k' THEN ({_DEC.format(c='t.value')})::DOUBLE END) AS icu_per_100k
