@@ -9,17 +9,22 @@ aggregates over it and over the feeds' landing times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake import session
 from epilake.functions.parsing import parse_iso_day, parse_long
 from epilake.operators.serving import (
+    MONTH,
     conform_to_table,
     create_serving_tables,
     load_id,
+    mark_source,
+    read_serving,
+    replace_rows,
     serving_source,
     with_contract_reasons,
+    with_month,
 )
 from epilake.operators.windows import align, gate, rerun_backlog, succeeded_windows, tumble
 from epilake.plans.cases import CASES, DEATHS, cases_and_deaths, run_load_serving_cases_and_deaths
@@ -31,14 +36,19 @@ CHILD_TRIGGERS = ["process_cases_deaths_daily", "process_hospital_daily"]
 CHILD_OFFSET = "18 MINUTES 3 SECONDS"
 
 
-def landing_slices(raw: DataFrame, size: str = "1 day") -> DataFrame:
-    """Rows landed per window of landing time, with the case and death counts they carry."""
+def landing_measures() -> list[Column]:
+    """The feed rows of a landing window, and the cases and deaths they carry."""
     count = parse_long("daily_count")
-    return tumble(raw, "landed_at", size, [
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col("indicator") == F.lit(CASES), count)).alias("cases"),
         F.sum(F.when(F.col("indicator") == F.lit(DEATHS), count)).alias("deaths"),
-    ])
+    ]
+
+
+def landing_slices(raw: DataFrame, size: str = "1 day") -> DataFrame:
+    """Rows landed per window of landing time, with the case and death counts they carry."""
+    return tumble(raw, "landed_at", size, landing_measures())
 
 
 def refresh_released_dates(
@@ -49,9 +59,11 @@ def refresh_released_dates(
     Windows applied since the table's last full load are remembered beside it,
     so a run without newly released windows changes nothing. A touched day is
     recomputed from the rows of all released windows; rows of held windows wait
-    for their release. Rows that break a column limit are added to
+    for their release. Only the months with a touched day are written again.
+    Rows that break a column limit are added to
     ``serving_rejects/cases_and_deaths_refresh`` with their reasons. The
-    table's contents are returned.
+    table is returned. While it is written, it has no source: if the refresh is
+    cut off, the next one starts from a full load.
     """
     create_serving_tables(spark, database)
     table, applied = f"{database}.cases_and_deaths", f"{database}.refreshed_windows"
@@ -62,7 +74,7 @@ def refresh_released_dates(
     windows = succeeded_windows(runs, INGEST_TRIGGER).select(F.col("window_start").cast("timestamp"))
     new = session.cut_lineage(windows.join(known, "window_start", "left_anti"))
     if new.isEmpty():
-        return session.cut_lineage(spark.table(table))
+        return read_serving(spark, "cases_and_deaths", database=database)
 
     released, _ = gate(raw, "landed_at", runs, INGEST_TRIGGER)
     days = released.withColumn("day", parse_iso_day("date"))
@@ -79,11 +91,16 @@ def refresh_released_dates(
         session.zone_path(spark, "serving_rejects", "cases_and_deaths_refresh")
     )
     fresh = checked.where(F.size("reasons") == 0).drop("reasons")
-    kept = spark.table(table).join(touched, F.col("reported_date").eqNullSafe(F.col("day")), "left_anti")
+    months = with_month(touched.withColumnRenamed("day", "reported_date"), "cases_and_deaths").select(MONTH).distinct()
+    stored = spark.table(table).join(F.broadcast(months), MONTH, "left_semi").drop(MONTH)  # a few numbers: other months aren't read
+    kept = stored.join(touched, F.col("reported_date").eqNullSafe(F.col("day")), "left_anti")
     contents = session.cut_lineage(kept.unionByName(fresh))
-    contents.write.insertInto(table, overwrite=True)
+    source = serving_source(spark, "cases_and_deaths", database) or ""
+    mark_source(spark, "cases_and_deaths", "", "", database)
+    replace_rows(contents, "cases_and_deaths", database, months)
     new.select(F.lit(load).alias("load_id"), "window_start").write.insertInto(applied)
-    return contents
+    mark_source(spark, "cases_and_deaths", source, load, database)
+    return read_serving(spark, "cases_and_deaths", database=database)
 
 
 # ---------------------------------------------------------------------------

@@ -6,16 +6,11 @@ until no new file remains (``availableNow``), so it can be scheduled like a
 batch job and restarted at any point without losing or repeating rows.
 
 Results that change as rows arrive (running totals, latest values, first
-sightings) are kept as a change log without any streaming state: every
-micro-batch reduces its own rows per key (partial sums, minima or winners)
-and writes them into its own ``batch_id=<n>`` folder, replacing that folder if
-the batch is replayed after a failure. The current table combines the logged
-partial results per key; because the combination (sum, min, winner) does not
-depend on batch order, replays, restarts and late files all end in the same
-table. Every few batches the combined table is written as a base snapshot,
-so reading it touches one base and the batches logged after it. Results that
-only grow (appended files) use Spark's exactly-once file sink, and the
-landing windows use a watermark so each window is written once complete.
+sightings) are streaming aggregates. Spark keeps their groups in its state
+store, which moves on only when a micro-batch is committed, and the current
+table is read from there. Sums, greatest and least values don't depend on the
+order of rows, so late files and restarts end in the same table. Results that
+only grow (appended files) use Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -23,24 +18,25 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epilake import session
-from epilake.functions.parsing import parse_iso_day, parse_long, parse_plain_decimal, round_half_away
-from epilake.functions.times import to_instant, to_wall_clock
-from epilake.operators.lookups import countries_by_name
-from epilake.plans.cases import REPORT_KEYS, latest_reports, report_rows
+from epilake.functions.parsing import parse_long
+from epilake.functions.times import to_wall_clock
+from epilake.operators.windows import window_start
+from epilake.plans.cases import REPORT_KEYS, daily_totals, report_rows
+from epilake.plans.hospital import DAILY_KEY, occupancy_sums, with_codes
+from epilake.plans.population import BAND_KEY, band_sums, delimited_bands, population_table
+from epilake.plans.triggers import landing_measures
 from epilake.schemas import TESTING_COLUMNS, TESTING_TYPED
-from epilake.sources.delimited import type_by_position
+from epilake.sources.delimited import type_by_position, write_delimited
 
-CASES = "confirmed cases"
-DEATHS = "deaths"
-DAILY_HOSPITAL = {
-    "Daily hospital occupancy": "hospital_occupancy_count",
-    "Daily ICU occupancy": "icu_occupancy_count",
-}
+#: Setting for the number of partitions of the streaming state. Spark fixes it when a job first runs.
+STATE_PARTITIONS_CONF = "spark.epilake.state.partitions"
+STATE_PARTITIONS = 8
 
 
 # ---------------------------------------------------------------------------
@@ -100,7 +96,7 @@ def landed_csv_stream(
 # Version of the checkpoint and output layout of the streaming jobs. A change to
 # a job's state or output schema takes a new version, so an old checkpoint is
 # never resumed by code it does not fit.
-STATE_LAYOUT_VERSION = 2
+STATE_LAYOUT_VERSION = 3
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
@@ -109,316 +105,103 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     return session.zone_path(spark, "streams", job, f"v{STATE_LAYOUT_VERSION}-{key}")
 
 
-def _change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def run_to_files(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Run an append-only streaming frame into Parquet files (exactly once) until no input remains."""
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
-    return write
 
+def run_to_state(
+    table: DataFrame, keys: list[str], checkpoint: str, publish: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Run a streaming aggregate until no input remains and return all its groups so far.
 
-def run_to_change_log(
-    feed: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], path: str, checkpoint: str
-) -> None:
-    """Run the feed stream until no input remains, logging each micro-batch reduced by ``reduce_batch``."""
-    writer = _change_log_writer(path)
-    query = (
-        feed.writeStream.outputMode("append")
-        .foreachBatch(lambda batch, batch_id: writer(reduce_batch(batch), batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def run_to_files(rows: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Run an append-only streaming frame into Parquet files (exactly once) until no input remains.
-
-    A stateful frame keeps its state in ``state_partitions`` partitions. Spark
-    takes that number from the session's shuffle setting when a checkpoint is
-    first created, so the setting is changed only while the query starts.
+    ``table`` is grouped by ``keys``; its other columns are counts, sums, least
+    or greatest values. The groups are read from the state of the last committed
+    micro-batch. ``publish``, for small tables, gets all groups after each
+    micro-batch, again if one is repeated after a failure.
     """
-    spark = rows.sparkSession
+    spark = table.sparkSession
+    writer = table.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if publish:
+        writer = writer.outputMode("complete").foreachBatch(lambda groups, _: publish(groups))
+    else:
+        writer = writer.outputMode("update").format("noop")
     setting = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(setting)
-    if state_partitions:
-        spark.conf.set(setting, str(state_partitions))
+    spark.conf.set(setting, spark.conf.get(STATE_PARTITIONS_CONF, str(STATE_PARTITIONS)))
     try:
-        query = (
-            rows.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        query = writer.start()
     finally:
         spark.conf.set(setting, previous)
     query.awaitTermination()
+    return read_state(spark, checkpoint, table.schema, keys)
 
 
-def _with_batch(schema: T.StructType, name: str) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(name, T.LongType(), True)])
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_state(spark: SparkSession, checkpoint: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The groups of a streaming aggregate as a table; empty if no micro-batch has been committed."""
+    measures = [f for f in schema if f.name not in keys]
+    kept = []
+    for f in measures:
+        kept.append(T.StructField(f.name, f.dataType))
+        if isinstance(f.dataType, T.DecimalType):  # kept as a sum that starts from 0 and whether it is still empty
+            kept.append(T.StructField(f"{f.name}_empty", T.BooleanType()))
     try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+        state = spark.read.format("statestore").load(checkpoint)
+    except PySparkException as error:
+        if error.getCondition() == "STDS_COMMITTED_BATCH_UNAVAILABLE":
             return spark.createDataFrame([], schema)
         raise
-
-
-def read_change_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All logged changes with their ``batch_id``; empty before the first batch."""
-    return _read_or_empty(spark, path, _with_batch(schema, "batch_id"))
-
-
-def current_rows(
-    spark: SparkSession, home: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The current table: the latest compacted base plus the batches logged after it, resolved by key.
-
-    Base rows carry the batch id they were compacted up to, so they count as
-    older than every batch logged after them.
-    """
-    bases = _read_or_empty(spark, f"{home}/base", _with_batch(schema, "upto"))
-    upto = bases.agg(F.max("upto")).first()[0]
-    log = read_change_log(spark, f"{home}/changes", schema)
-    if upto is not None:
-        base = bases.where(F.col("upto") == F.lit(upto)).withColumnRenamed("upto", "batch_id")
-        log = log.where(F.col("batch_id") > F.lit(upto)).unionByName(base)
-    return resolve(log)
-
-
-def compact(
-    spark: SparkSession,
-    home: str,
-    schema: T.StructType,
-    resolve: Callable[[DataFrame], DataFrame],
-    every: int = 16,
-) -> None:
-    """Write the resolved table as a new base once ``every`` batches have been logged since the last one.
-
-    Reads of the current table then touch one base plus at most ``every``
-    batches, however long the stream has run. Older bases and batches stay
-    where they are; nothing is deleted.
-    """
-    last = read_change_log(spark, f"{home}/changes", schema).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return
-    upto = _read_or_empty(spark, f"{home}/base", _with_batch(schema, "upto")).agg(F.max("upto")).first()[0]
-    if last - (-1 if upto is None else upto) < every:
-        return
-    table = session.cut_lineage(current_rows(spark, home, schema, resolve))
-    table.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{home}/base/upto={last}")
-
-
-def _resolve_and_compact(
-    spark: SparkSession, home: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame], every: int
-) -> DataFrame:
-    compact(spark, home, schema, resolve, every)
-    return current_rows(spark, home, schema, resolve)
+    groups = state.select("key.*", F.col("value").cast(T.StructType(kept)).alias("value"))
+    value = lambda f: F.when(~F.col(f"value.{f.name}_empty"), F.col(f"value.{f.name}")) if isinstance(f.dataType, T.DecimalType) else F.col(f"value.{f.name}")
+    return groups.select(*keys, *[value(f).alias(f.name) for f in measures])
 
 
 # ---------------------------------------------------------------------------
-# Cases and deaths: running daily totals.
-
-
-def daily_totals_changes(batch: DataFrame) -> DataFrame:
-    """One micro-batch's partial totals per code and day."""
-    typed = batch.select(
-        "country_code", "indicator",
-        parse_long("daily_count").alias("daily_count"),
-        parse_iso_day("date").alias("reported_date"),
-    )
-    is_case = F.col("indicator") == F.lit(CASES)
-    is_death = F.col("indicator") == F.lit(DEATHS)
-    return typed.groupBy("country_code", "reported_date").agg(
-        F.sum(F.when(is_case, F.col("daily_count"))).alias("cases"),
-        F.sum(F.when(is_death, F.col("daily_count"))).alias("deaths"),
-        F.count(F.when(is_case | is_death, F.lit(1))).alias("rows"),
-    )
-
-
-DAILY_TOTALS = T.StructType([
-    T.StructField("country_code", T.StringType()), T.StructField("reported_date", T.DateType()),
-    T.StructField("cases", T.LongType()), T.StructField("deaths", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
-def combine_daily_totals(log: DataFrame) -> DataFrame:
-    """Sum logged partial daily totals per code and day."""
-    return log.groupBy("country_code", "reported_date").agg(
-        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.sum("rows").alias("rows")
-    )
+# The jobs.
 
 
-def stream_daily_totals(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
-    """Keep the daily totals up to date from the feed stream and return the current table.
+def stream_daily_totals(feed: DataFrame, home: str) -> DataFrame:
+    """Daily case and death totals per code; late and revised rows keep updating their day."""
+    return run_to_state(daily_totals(feed), ["country_code", "reported_date"], f"{home}/checkpoint")
 
-    Each micro-batch logs the partial totals of the groups it touched; the
-    table sums them, so late and revised rows keep updating their day.
-    """
-    run_to_change_log(feed, daily_totals_changes, f"{home}/changes", f"{home}/checkpoint")
-    return _resolve_and_compact(spark, home, DAILY_TOTALS, combine_daily_totals, compact_every)
 
+def stream_upsert_latest(feed: DataFrame, home: str) -> DataFrame:
+    """The latest landed value of each report; an older arrival never beats a newer one.
 
-# ---------------------------------------------------------------------------
-# Cases and deaths: latest landed value per key.
-
-UPSERT_ROWS = T.StructType([
-    T.StructField("country_code", T.StringType()), T.StructField("reported_date", T.DateType()),
-    T.StructField("indicator", T.StringType()), T.StructField("source", T.StringType()),
-    T.StructField("country", T.StringType()), T.StructField("daily_count_text", T.StringType()),
-    T.StructField("landed_file", T.StringType()), T.StructField("landed_at", T.TimestampNTZType()),
-])
-
-
-def stream_upsert_latest(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
-    """Merge each batch into the latest-value table; an older arrival never beats a newer one.
-
-    Each batch logs its own winner per key; the table keeps, per key, the
-    winner across all logged batches. The winner is chosen by landing time,
-    not arrival order, so replays, restarts and out-of-order files all end
-    in the same table.
+    Of rows that landed at the same time, the one with the greatest count text,
+    then file, then country holds; a missing count ranks below any text.
     """
-    run_to_change_log(report_rows(feed), latest_reports, f"{home}/changes", f"{home}/checkpoint")
-    table = _resolve_and_compact(
-        spark, home, UPSERT_ROWS, lambda log: latest_reports(log.drop("batch_id")), compact_every
-    )
+    latest = F.max(F.struct("landed_at", "daily_count_text", "landed_file", "country")).alias("latest")
+    table = run_to_state(report_rows(feed).groupBy(*REPORT_KEYS).agg(latest), REPORT_KEYS, f"{home}/checkpoint")
     return table.select(
-        *REPORT_KEYS, "country", parse_long("daily_count_text").alias("daily_count"), "landed_at"
+        *REPORT_KEYS, "latest.country", parse_long("latest.daily_count_text").alias("daily_count"), "latest.landed_at"
     )
 
 
-# ---------------------------------------------------------------------------
-# Cases and deaths: one-day windows of landing time.
-
-SLICES = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("rows", T.LongType()), T.StructField("cases", T.LongType()),
-    T.StructField("deaths", T.LongType()),
-])
-
-
-def _slice_measures() -> list[Column]:
-    count = parse_long("daily_count")
-    return [
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("indicator") == F.lit(CASES), count)).alias("cases"),
-        F.sum(F.when(F.col("indicator") == F.lit(DEATHS), count)).alias("deaths"),
-    ]
-
-
-def landing_slice_changes(batch: DataFrame) -> DataFrame:
-    """One micro-batch's partial counts per one-day window of landing time."""
-    stamped = batch.withColumn("event_time", to_instant(F.col("landed_at")))
-    return stamped.groupBy(F.window("event_time", "1 day").alias("w")).agg(*_slice_measures()).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "cases", "deaths"
-    )
-
-
-def combine_landing_slices(log: DataFrame) -> DataFrame:
-    """Sum logged partial counts per window."""
-    return log.groupBy("window_start", "window_end").agg(*[F.sum(c).alias(c) for c in ("rows", "cases", "deaths")])
-
-
-def stream_landing_slices(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
+def stream_landing_slices(feed: DataFrame, home: str) -> DataFrame:
     """Rows and counts per one-day window of landing time over all that has been read.
 
-    Each micro-batch logs its part of every window it touches. Rows read after
-    their window was first returned correct it, in whatever order files land.
+    Rows read after their window was first returned correct it, in whatever order files land.
     """
-    run_to_change_log(feed, landing_slice_changes, f"{home}/changes", f"{home}/checkpoint")
-    result = _resolve_and_compact(spark, home, SLICES, combine_landing_slices, compact_every)
-    return result.select(
-        to_wall_clock(F.col("window_start")).alias("window_start"),
-        to_wall_clock(F.col("window_end")).alias("window_end"),
-        "rows", "cases", "deaths",
-    )
-
-
-# ---------------------------------------------------------------------------
-# Hospital: the daily occupancy table maintained from the stream.
-
-HOSPITAL_KEY = ["country", "reported_date", "source"]
-HOSPITAL_SUMS = T.StructType([
-    T.StructField("country", T.StringType()), T.StructField("reported_date", T.DateType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("hospital_sum", T.DecimalType(38, 8)), T.StructField("icu_sum", T.DecimalType(38, 8)),
-])
-
-
-def hospital_changes(batch: DataFrame) -> DataFrame:
-    """One micro-batch's partial decimal sums of daily hospital and ICU occupancy."""
-    daily = batch.where(F.col("indicator").isin(list(DAILY_HOSPITAL))).select(
-        "country", "indicator", "source",
-        parse_iso_day("date").alias("reported_date"),
-        parse_plain_decimal("value").alias("value"),
-    )
-    return daily.groupBy(*HOSPITAL_KEY).agg(
-        F.sum(F.when(F.col("indicator") == F.lit("Daily hospital occupancy"), F.col("value"))).alias("hospital_sum"),
-        F.sum(F.when(F.col("indicator") == F.lit("Daily ICU occupancy"), F.col("value"))).alias("icu_sum"),
-    )
-
-
-def _sum_hospital(log: DataFrame) -> DataFrame:
-    return log.groupBy(*HOSPITAL_KEY).agg(
-        F.sum("hospital_sum").cast("decimal(38,8)").alias("hospital_sum"),
-        F.sum("icu_sum").cast("decimal(38,8)").alias("icu_sum"),
-    )
+    stamped = feed.withColumn("window_start", window_start(F.col("landed_at")))
+    table = run_to_state(stamped.groupBy("window_start").agg(*landing_measures()), ["window_start"], f"{home}/checkpoint")
+    return table.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"), "rows", "cases", "deaths")
 
 
-def stream_hospital_daily(
-    spark: SparkSession, feed: DataFrame, lookup: DataFrame, home: str, compact_every: int = 16
-) -> DataFrame:
-    """Update the daily hospital table from the feed stream and return its current contents.
+def stream_hospital_daily(feed: DataFrame, lookup: DataFrame, home: str) -> DataFrame:
+    """The daily hospital table kept up to date from the feed stream.
 
-    Each batch logs partial sums of the groups it touched; the table sums them
-    and rounds once. The lookup is joined when the table is read, so a changed
-    lookup applies to all days alike.
+    The lookup is joined when the table is read, so a changed lookup applies to
+    all days alike.
     """
-    run_to_change_log(feed, hospital_changes, f"{home}/changes", f"{home}/checkpoint")
-    countries = countries_by_name(lookup).withColumnRenamed("country", "lk_country")
-    sums = _resolve_and_compact(spark, home, HOSPITAL_SUMS, _sum_hospital, compact_every)
-    latest = sums.join(countries, F.col("country") == F.col("lk_country"), "left")
-    return latest.select(
-        "country", "country_code_2_digit", "country_code_3_digit", "population", "reported_date",
-        round_half_away("hospital_sum").alias("hospital_occupancy_count"),
-        round_half_away("icu_sum").alias("icu_occupancy_count"),
-        "source",
-    )
-
-
-# ---------------------------------------------------------------------------
-# Testing: exactly repeated submissions appear once; landed files appended once.
-
-FIRST_SEEN = T.StructType(
-    [T.StructField(c, T.StringType()) for c in TESTING_COLUMNS]
-    + [T.StructField("first_landed_at", T.TimestampNTZType())]
-)
-
+    return with_codes(run_to_state(occupancy_sums(feed), DAILY_KEY, f"{home}/checkpoint"), lookup)
 
-def _first_seen(log: DataFrame) -> DataFrame:
-    return log.groupBy(*TESTING_COLUMNS).agg(F.min("first_landed_at").alias("first_landed_at"))
 
-
-def _first_seen_in_batch(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(*TESTING_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
-
-
-def stream_testing_dedup(spark: SparkSession, feed: DataFrame, home: str, compact_every: int = 16) -> DataFrame:
-    """One row per distinct nine-cell submission with the earliest landing time seen for it.
-
-    Seen submissions are remembered in the log, across batches and restarts:
-    each batch logs its distinct submissions with their earliest landing, and
-    the table keeps one row per submission with the earliest time of all.
-    """
-    run_to_change_log(feed, _first_seen_in_batch, f"{home}/changes", f"{home}/checkpoint")
-    table = _resolve_and_compact(spark, home, FIRST_SEEN, _first_seen, compact_every)
+def stream_testing_dedup(feed: DataFrame, home: str) -> DataFrame:
+    """One row per distinct nine-cell submission with the earliest landing time seen for it."""
+    first = feed.groupBy(*TESTING_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
+    table = run_to_state(first, TESTING_COLUMNS, f"{home}/checkpoint")
     return type_by_position(table, TESTING_TYPED, keep=["first_landed_at"])
 
 
@@ -430,3 +213,20 @@ def stream_testing_files(spark: SparkSession, feed: DataFrame, home: str) -> Dat
     typed = type_by_position(feed, TESTING_TYPED, keep=["landed_file"])
     run_to_files(typed, f"{home}/table", f"{home}/checkpoint")
     return spark.read.schema(TESTING_APPENDED).parquet(f"{home}/table")
+
+
+def stream_population_files(
+    spark: SparkSession, path: str, lookup: DataFrame, home: str, output: str, year: int = 2019, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the processed population table up to date as files of it arrive, each counted once.
+
+    ``path`` holds tab-separated files, gzip ones among them, each with its own
+    header; the first must have landed. All have the same columns: a file whose
+    header differs stops the job before any of its lines count. The lines of one country may lie in several
+    files: their percentages add up in the streaming state. After every
+    micro-batch, ``output`` is replaced with the table of all lines so far as
+    headed CSV. Returns that table, ordered by country.
+    """
+    lines = delimited_bands(spark, path, year, max_files_per_trigger)
+    publish = lambda sums: write_delimited(population_table(sums, lookup), output)
+    return population_table(run_to_state(band_sums(lines), BAND_KEY, f"{home}/checkpoint", publish), lookup)

@@ -11,10 +11,11 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalised
-from epilake.operators.serving import load_serving, rejected_rows
+from epilake.operators.serving import load_serving, read_serving, rejected_rows, replace_rows, serving_source
 from epilake.operators.windows import align, gate, rerun_backlog, window_start
 from epilake.plans.cases import daily_totals
 from epilake.plans.triggers import landing_slices
@@ -109,15 +110,16 @@ def test_streams_restart_and_equal_batch(spark):
         _cases_row("NVA", "2024-01-02", "4", dt.datetime(2024, 1, 3, 7), "b"),
         _cases_row("NVA", "2024-01-99", "7", dt.datetime(2023, 12, 30, 7), "b"),  # no such day, and landed out of order
     ]
-    _land(landing, "part-1.parquet", first, 1_700_000_000)
 
     def run():
         feed = landed_stream(spark, landing, schema, max_files_per_trigger=1)
-        totals = stream_daily_totals(spark, feed, home + "/totals", compact_every=2)
-        latest = stream_upsert_latest(spark, landed_stream(spark, landing, schema), home + "/latest", compact_every=1)
-        slices = stream_landing_slices(spark, landed_stream(spark, landing, schema), home + "/slices")
+        totals = stream_daily_totals(feed, home + "/totals")
+        latest = stream_upsert_latest(landed_stream(spark, landing, schema), home + "/latest")
+        slices = stream_landing_slices(landed_stream(spark, landing, schema), home + "/slices")
         return totals, latest, slices
 
+    assert [df.count() for df in run()] == [0, 0, 0]  # nothing has landed yet
+    _land(landing, "part-1.parquet", first, 1_700_000_000)
     run()
     _land(landing, "part-2.parquet", second, 1_700_000_100)
     totals, latest, slices = run()
@@ -127,7 +129,6 @@ def test_streams_restart_and_equal_batch(spark):
     expected = normalised(daily_totals(batch).collect())
     assert normalised(totals.select("country_code", "reported_date", "cases", "deaths", "rows").collect()) == expected
     assert normalised(totals_again.collect()) == normalised(totals.collect())
-    assert os.path.isdir(home + "/totals/base") and os.path.isdir(home + "/latest/base")
     values = {(r.country_code, r.reported_date, r.indicator): r.daily_count for r in latest.collect()}
     assert values[("NVA", dt.date(2024, 1, 1), "confirmed cases")] == -1
     want_slices = normalised(landing_slices(batch).collect())
@@ -141,9 +142,9 @@ def test_upsert_ignores_arrival_order(spark):
     newer = [_cases_row("NVA", "2024-01-01", "9", dt.datetime(2024, 2, 1), "late")]
     older = [_cases_row("NVA", "2024-01-01", "3", dt.datetime(2024, 1, 2), "early")]
     _land(landing, "part-newer.parquet", newer, 1_700_000_000)
-    stream_upsert_latest(spark, landed_stream(spark, landing, schema), home)
+    stream_upsert_latest(landed_stream(spark, landing, schema), home)
     _land(landing, "part-older.parquet", older, 1_700_000_100)
-    table = stream_upsert_latest(spark, landed_stream(spark, landing, schema), home)
+    table = stream_upsert_latest(landed_stream(spark, landing, schema), home)
     assert [r.daily_count for r in table.collect()] == [9]
 
 
@@ -157,34 +158,20 @@ def test_testing_dedup_keeps_first_landing(spark):
         pq.write_table(table, f"{landing}/part-{i}.parquet")
         os.utime(f"{landing}/part-{i}.parquet", (mtime, mtime))
     schema = spark.read.parquet(landing).schema
-    rows = stream_testing_dedup(spark, landed_stream(spark, landing, schema, max_files_per_trigger=1), home).collect()
+    rows = stream_testing_dedup(landed_stream(spark, landing, schema, max_files_per_trigger=1), home).collect()
     assert len(rows) == 1 and rows[0].first_landed_at == dt.datetime(2021, 1, 8) and rows[0].tests_done == 10
 
 
-def test_current_rows_reads_base_then_newer_batches(spark):
-    from epilake.streaming.feeds import DAILY_TOTALS, combine_daily_totals, current_rows
-
-    home = scratch()
-    day = dt.date(2024, 1, 1)
-    base = spark.createDataFrame([("NVA", day, 5, 1, 2), ("QQW", day, 1, None, 1)], DAILY_TOTALS)
-    base.write.parquet(home + "/base/upto=3")
-    stale = spark.createDataFrame([("NVA", day, 99, 99, 99)], DAILY_TOTALS)
-    stale.write.parquet(home + "/changes/batch_id=2")
-    newer = spark.createDataFrame([("NVA", day, 7, 1, 3)], DAILY_TOTALS)
-    newer.write.parquet(home + "/changes/batch_id=4")
-    rows = current_rows(spark, home, DAILY_TOTALS, combine_daily_totals)
-    assert normalised(rows.collect()) == normalised([("NVA", day, 12, 2, 5), ("QQW", day, 1, None, 1)])
-
-
 def test_refresh_rebuilds_only_released_days(spark):
-    from epilake.operators.serving import load_serving
     from epilake.plans.triggers import refresh_released_dates
 
     lookup = spark.createDataFrame([("Norvania", "NV", "NVA", "Europe", "100")],
                                    "country string, country_code_2_digit string, country_code_3_digit string, "
                                    "continent string, population string")
     old = spark.createDataFrame(
-        [("Norvania", "NV", "NVA", 100, 1, None, dt.date(2024, 1, 1), "desk"),
+        [("Norvania", "NV", "NVA", 100, 8, None, dt.date(2023, 5, 1), "desk"),
+         ("Norvania", "NV", "NVA", 100, 9, None, None, "desk"),
+         ("Norvania", "NV", "NVA", 100, 1, None, dt.date(2024, 1, 1), "desk"),
          ("Norvania", "NV", "NVA", 100, 2, None, dt.date(2024, 1, 2), "desk")],
         "country string, country_code_2_digit string, country_code_3_digit string, population bigint, "
         "cases_count bigint, deaths_count bigint, reported_date date, source string",
@@ -203,16 +190,46 @@ def test_refresh_rebuilds_only_released_days(spark):
        "run_started_at timestamp_ntz, run_ended_at timestamp_ntz, message string")
     table = refresh_released_dates(spark, feed, runs, lookup)
     counts = {r.reported_date: r.cases_count for r in table.collect()}
-    assert counts == {dt.date(2024, 1, 1): 7, dt.date(2024, 1, 2): 2}
+    others = {dt.date(2023, 5, 1): 8, None: 9}
+    assert counts == others | {dt.date(2024, 1, 1): 7, dt.date(2024, 1, 2): 2}
 
     # Nothing new: a day changed by hand stays as it is, also when its window was released before.
-    changed = table.withColumn("cases_count", F.lit(50).cast("bigint"))
-    changed.write.insertInto("covid_reporting.cases_and_deaths", overwrite=True)
+    changed = table.withColumn("cases_count", F.lit(50).cast("bigint")).checkpoint()
+    replace_rows(changed, "cases_and_deaths")
     assert {r.cases_count for r in refresh_released_dates(spark, feed, runs, lookup).collect()} == {50}
     # The second window is released: only its day is rebuilt.
     later = runs.withColumn("status", F.lit("Succeeded"))
     counts = {r.reported_date: r.cases_count for r in refresh_released_dates(spark, feed, later, lookup).collect()}
-    assert counts == {dt.date(2024, 1, 1): 50, dt.date(2024, 1, 2): 9}
+    assert counts == dict.fromkeys(others, 50) | {dt.date(2024, 1, 1): 50, dt.date(2024, 1, 2): 9}
+
+
+def test_months_are_replaced_on_their_own(spark):
+    columns = "country string, country_code_2_digit string, country_code_3_digit string, population bigint, cases_count bigint, deaths_count bigint, reported_date date, source string"
+    row = lambda day, n: ("Norvania", "NV", "NVA", 1, n, None, day, "desk")
+    may, june = dt.date(2023, 5, 1), dt.date(2023, 6, 1)
+    load_serving(spark, spark.createDataFrame([row(may, 1), row(june, 2), row(None, 3)], columns), "cases_and_deaths")
+    place = spark.sql("DESCRIBE EXTENDED covid_reporting.cases_and_deaths").where("col_name = 'Location'").first()["data_type"]
+    files = lambda month: sorted(os.listdir(f"{place.removeprefix('file:')}/stored_month={month}"))
+    before = files(202305)
+    months = spark.createDataFrame([(202306,), (0,)], "stored_month int")
+    replace_rows(spark.createDataFrame([row(june, 5)], columns), "cases_and_deaths", months=months)
+    assert {(r.reported_date, r.cases_count) for r in read_serving(spark, "cases_and_deaths").collect()} == {(may, 1), (june, 5)}
+    assert files(202305) == before
+
+
+def test_load_that_was_cut_off_is_not_trusted(spark, monkeypatch):
+    columns = "country string, country_code_2_digit string, country_code_3_digit string, population bigint, cases_count bigint, deaths_count bigint, reported_date date, source string"
+    rows = spark.createDataFrame([("Norvania", "NV", "NVA", 1, 1, None, dt.date(2023, 5, 1), "desk")], columns)
+    load_serving(spark, rows, "cases_and_deaths", source="it's here")
+    assert serving_source(spark, "cases_and_deaths") == "it's here"
+
+    def stopped(*_, **__):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr("epilake.operators.serving.replace_rows", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        load_serving(spark, rows, "cases_and_deaths", source="it's here")
+    assert not serving_source(spark, "cases_and_deaths")
 
 
 def test_testing_files_stream_from_csv_landings(spark):
@@ -238,3 +255,37 @@ def test_testing_files_stream_from_csv_landings(spark):
     quela = [r for r in rows if r.country == "Quela"][0]
     assert quela.new_cases is None and quela.tests_done is None and quela.testing_rate != quela.testing_rate
     assert [r.testing_data_source for r in rows if r.country == "Norvania"] == ["lab, weekly", "lab, weekly"]
+
+
+def test_population_files_add_up_as_they_arrive(spark):
+    """Lines of one country in two gzip files, a restart, a rerun without new files, and a file with other columns."""
+    import gzip
+
+    from epilake.plans.population import population_by_age
+    from epilake.sources.delimited import read_delimited
+    from epilake.streaming.feeds import stream_population_files
+
+    home, landing = scratch(), scratch()
+    lookup = spark.createDataFrame(
+        [("Norvania", "NV", "NVA", "Europe", "100"), ("Norvania", "NV", "NVA", "Europe", "100"), ("Quela", "QQ", "QQW", "Africa", None)],
+        "country string, country_code_2_digit string, country_code_3_digit string, continent string, population string",
+    )
+    header = "indic_de,geo\\time\t2020 \t2019 "
+    files = [
+        ["PC_Y0_14,NV\t1.0 \t15.6 bp", "PC_Y0_14,NVX\t1.0 \t9.0 ", 'PC_Y80_MAX,QQ\t"\t: '],
+        ["PC_Y0_14,NV\t: \t2.25 ", "PC_Y80_MAX,NV\t3 \t7.1 P", "MEDAGEPOP,QQ\t4 \t40.1 ", "PC_Y15_24,QQ\t\t8"],
+    ]
+    run = lambda: stream_population_files(spark, landing, lookup, home, home + "/processed", max_files_per_trigger=1)
+    for i in range(len(files)):
+        with gzip.open(f"{landing}/part-{i}.tsv.gz", "wt", encoding="utf-8") as f:
+            f.write("\n".join([header, *files[i]]) + "\n")
+        lines = [(n, line) for n, line in enumerate([header, *sum(files[: i + 1], [])])]
+        want = population_by_age(spark.createDataFrame(lines, "line_no bigint, line string"), lookup)
+        for _ in range(2):
+            found = run()
+            assert found.schema == want.schema and found.collect() == want.collect()
+        assert read_delimited(spark, home + "/processed").count() == 3
+    with gzip.open(f"{landing}/part-9.tsv.gz", "wt", encoding="utf-8") as f:
+        f.write("indic_de,geo\\time\t2019 \t2020 \nPC_Y0_14,NV\t50 \t50 \n")
+    with pytest.raises(Exception, match="(?i)header"):
+        run()
