@@ -11,6 +11,7 @@ fetched or written reports so in its row and never stops the others.
 
 from __future__ import annotations
 
+import hashlib
 import http.client
 import urllib.error
 import urllib.request
@@ -32,7 +33,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("sinkFileName", T.StringType(), True),
 ])
 
-SOURCE_RESULT = "source_url string, sink_file_name string, status string, http_status int, bytes bigint"
+SOURCE_RESULT = "source_url string, sink_file_name string, status string, http_status int, bytes bigint, sha256 string"
 BODY_RESULT = "source_url string, sink_file_name string, written_bytes bigint"
 CHUNK = 1 << 20
 #: How a web page opens, in lower case and behind any white space; the longest comes first.
@@ -71,26 +72,27 @@ def data_chunks(body: BinaryIO) -> Iterator[bytes]:
         yield chunk
 
 
-def write_file(raw_root: str, sink: str, chunks: Iterator[bytes]) -> int:
-    """Write ``<raw_root>/<sink>`` whole or not at all; returns its number of bytes."""
+def write_file(raw_root: str, sink: str, chunks: Iterator[bytes]) -> tuple[int, str]:
+    """Write ``<raw_root>/<sink>`` whole or not at all; returns its number of bytes and their SHA-256 digest."""
     from pyarrow import fs
 
     filesystem, base = fs.FileSystem.from_uri(raw_root)
     target = f"{base.rstrip('/')}/{sink}"
     parent = target.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
-    temporary, size = f"{parent}/.landing-{uuid.uuid4().hex}", 0
+    temporary, size, digest = f"{parent}/.landing-{uuid.uuid4().hex}", 0, hashlib.sha256()
     try:
         with filesystem.open_output_stream(temporary) as out:
             for chunk in chunks:
                 out.write(chunk)
+                digest.update(chunk)
                 size += len(chunk)
         filesystem.move(temporary, target)
     except BaseException:
         if filesystem.get_file_info(temporary).type != fs.FileType.NotFound:
             filesystem.delete_file(temporary)
         raise
-    return size
+    return size, digest.hexdigest()
 
 
 def land_bodies(bodies: DataFrame, raw_root: str) -> DataFrame:
@@ -106,7 +108,7 @@ def land_bodies(bodies: DataFrame, raw_root: str) -> DataFrame:
             sizes = []
             for sink, body in zip(pdf["sink_file_name"], pdf["body"], strict=True):
                 try:
-                    sizes.append(write_file(raw_root, sink, iter([body.encode("utf-8")])))
+                    sizes.append(write_file(raw_root, sink, iter([body.encode("utf-8")]))[0])
                 except OSError:
                     sizes.append(None)
             yield pdf[["source_url", "sink_file_name"]].assign(written_bytes=pd.array(sizes, "Int64"))
@@ -115,22 +117,22 @@ def land_bodies(bodies: DataFrame, raw_root: str) -> DataFrame:
     return parts.mapInPandas(write, BODY_RESULT)
 
 
-def _land_url(raw_root: str, url: str, sink: str, timeout: float) -> tuple[str, int | None, int | None]:
-    """Status, HTTP status and bytes of one source."""
+def _land_url(raw_root: str, url: str, sink: str, timeout: float) -> tuple[str, int | None, int | None, str | None]:
+    """Status, HTTP status, bytes and digest of one source."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
             code = getattr(response, "status", None) or 200
             if code != 200:
-                return "failed", code, None
-            return "landed", code, write_file(raw_root, sink, data_chunks(response))
+                return "failed", code, None, None
+            return "landed", code, *write_file(raw_root, sink, data_chunks(response))
     except WebPage:
-        return "html", 200, None
+        return "html", 200, None, None
     except urllib.error.HTTPError as error:
-        return "failed", error.code, None
+        return "failed", error.code, None, None
     except urllib.error.URLError:
-        return "missing", None, None
+        return "missing", None, None, None
     except (OSError, ValueError, http.client.HTTPException):
-        return "failed", None, None
+        return "failed", None, None, None
 
 
 def land_sources(manifest: DataFrame, raw_root: str, timeout: float = 60.0) -> DataFrame:
@@ -139,16 +141,16 @@ def land_sources(manifest: DataFrame, raw_root: str, timeout: float = 60.0) -> D
     Bodies are copied as received, piece by piece, so neither their size nor
     their encoding matters. ``status`` is ``landed``, ``html`` (a web page came
     in place of data), ``failed``, ``missing`` (no answer) or ``invalid_sink``; only landed sources leave
-    a file. Certificates are checked. The sources are fetched once, when this is called.
+    a file. ``bytes`` and ``sha256``, the digest taken while the bytes are copied, are null for all others. Certificates are checked. The sources are fetched once, when this is called.
     """
 
     def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for url, sink, ok in zip(pdf["source_url"], pdf["sinkFileName"], pdf["sink_ok"], strict=True):
-                found = ("invalid_sink", None, None) if not ok else _land_url(raw_root, url or "", sink, timeout)
+                found = ("invalid_sink", None, None, None) if not ok else _land_url(raw_root, url or "", sink, timeout)
                 rows.append((url, sink, *found))
-            out = pd.DataFrame(rows, columns=["source_url", "sink_file_name", "status", "http_status", "bytes"])
+            out = pd.DataFrame(rows, columns=["source_url", "sink_file_name", "status", "http_status", "bytes", "sha256"])
             yield out.astype({"http_status": "Int32", "bytes": "Int64"})
 
     sources = with_source_url(manifest.distinct()).select("source_url", "sinkFileName", "sink_ok")

@@ -6,6 +6,7 @@ Every file and body here is made up for the tests.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 import tempfile
 
@@ -145,6 +146,10 @@ def test_land_sources_from_file_urls(spark):
         "in/blank.csv": ("landed", 3_000_004), "in/empty.csv": ("landed", 0), "in/absent.csv": ("missing", None),
         "../out.csv": ("invalid_sink", None),
     }
+    digests = {r.sink_file_name: r.sha256 for r in land_sources(manifest, folder + "/raw").collect()}
+    assert digests == {
+        f"in/{n}": hashlib.sha256(bodies[n]).hexdigest() if n in bodies and n != "page.csv" else None for n in names
+    } | {"../out.csv": None}
     landed = {n: open(f"{folder}/raw/in/{n}", "rb").read() for n in os.listdir(folder + "/raw/in") if n[0] != "."}
     assert landed == {n: b for n, b in bodies.items() if n != "page.csv"}
 
