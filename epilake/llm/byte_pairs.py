@@ -2,7 +2,7 @@
 
 A rolling hash over the bytes cuts each text into chunks, so that texts with a
 passage in common have most chunks in common, wherever the passage stands. Each
-chunk is encoded once and remembered. Only its ends can be encoded differently
+chunk is encoded once and remembered, and so are the words of new chunks. Only its ends can be encoded differently
 beside another chunk: from the first to the last place where white space
 follows a visible character, the ids are the same in any text, because the
 tokeniser never joins the two. The stretch between two such places around a
@@ -12,14 +12,18 @@ So all ids equal those of the whole text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from epilake.llm.hashing import Words, gather, mix, slices, text_bytes
 from epilake.llm.token_counts import TOKENIZER, PreTokenizer
@@ -28,8 +32,10 @@ from epilake.llm.token_counts import TOKENIZER, PreTokenizer
 CHUNK = 256
 #: Bytes that decide whether a chunk ends.
 REACH = 32
-#: Stretches that a task keeps in memory after their last use, at least; and twice as many at most.
-REMEMBERED = 50_000
+#: How byte-level tokenisers split a text before they merge bytes.
+WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Chunks and words that a task keeps in memory after their last use, at least; and twice as many at most.
+CHUNKS, WORDS = 50_000, 200_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -48,6 +54,49 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(rolling >> np.uint32(32 - CHUNK.bit_length() + 1) == 0) + 1
 
 
+def sure_places(data: np.ndarray) -> np.ndarray:
+    """Where white space follows a visible character, which no token spans."""
+    return np.flatnonzero(_VISIBLE[data[:-1]] & _SPACE[data[1:]]) + 1
+
+
+def _places(size: int, *places: np.ndarray) -> np.ndarray:
+    """All given places from 0 to ``size`` in order, each once."""
+    marked = np.zeros(size + 1, dtype=bool)
+    for some in places:
+        marked[some] = True
+    return np.flatnonzero(marked)
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> Words:
+    starts = cuts[cuts < len(data)]
+    return Words(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, offsets))
+
+
+class Memory:
+    """Ids of what was met lately: once there are ``size`` new entries, those not used since the last time go."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def find(self, keys: list[bytes], encode: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
+        """The ids of all keys as 32-bit integers; those of unknown ones come from ``encode``."""
+        if len(self.recent) >= self.size:
+            self.recent, self.older = {}, self.recent
+        found = list(map(self.recent.get, keys))
+        missing = []
+        for i, ids in enumerate(found):
+            if ids is None:
+                if (ids := self.older.get(keys[i])) is None:
+                    missing.append(i)
+                else:
+                    found[i] = self.recent[keys[i]] = ids
+        for i, ids in zip(missing, encode([keys[i] for i in missing]), strict=True):
+            found[i] = self.recent[keys[i]] = ids
+        return found
+
+
 class BytePairModel:
     """Encoder and decoder of one tokeniser."""
 
@@ -63,28 +112,27 @@ class BytePairModel:
         signs = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
         pieces = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         raw = [p.encode("utf-8") if p in special else bytes(signs[c] for c in p) for p in pieces]
+        self.merger = _merger(definition, dict(zip(raw, range(len(raw)), strict=True)))
         self.pool = np.frombuffer(b"".join(raw), dtype=np.uint8)
         self.sizes = np.array([len(r) for r in raw] + [0], dtype=np.int64)  # the last one stands for unknown ids
         self.begins = np.cumsum(self.sizes) - self.sizes
-        self.recent: dict[bytes, np.ndarray] = {}
-        self.older: dict[bytes, np.ndarray] = {}
+        self.own_ids = {s.encode("utf-8"): np.int32(self.tokenizer.token_to_id(s)).tobytes() for s in special}
+        self.chunks, self.words = Memory(CHUNKS), Memory(WORDS)
 
     def stretches(self, texts: pa.Array) -> Words:
         """Cut each text where its ids surely part: inside of the chunks, at the joints, and around special strings."""
         data, offsets = text_bytes(texts)
-        sure = np.flatnonzero(_VISIBLE[data[:-1]] & _SPACE[data[1:]]) + 1
         ends = chunk_ends(data)
         text = np.searchsorted(offsets, ends, side="right") - 1
         ends = ends[ends - offsets[text] >= REACH]  # what stands in front of a text doesn't matter
-        places = np.union1d(sure, offsets)
+        places = _places(len(data), sure_places(data), offsets)
         # The joint around an end reaches from the last sure place up to it to the first one from it on.
-        cuts = np.union1d(offsets, np.append(places[np.searchsorted(places, ends, side="right") - 1], places[np.searchsorted(places, ends)]))
+        cuts = _places(len(data), offsets, places[np.searchsorted(places, ends, side="right") - 1], places[np.searchsorted(places, ends)])
         own = self._special_places(texts, data, offsets)
         if len(own):
             inside = np.searchsorted(own[:, 0], cuts, side="left") - 1
-            cuts = np.union1d(cuts[(inside < 0) | (cuts >= own[inside, 1])], own)
-        starts = cuts[cuts < len(data)]
-        return Words(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, offsets))
+            cuts = _places(len(data), cuts[(inside < 0) | (cuts >= own[inside, 1])], own)
+        return _cut(data, cuts, offsets)
 
     def _special_places(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Start and end of each special string, which the tokeniser takes out before all else."""
@@ -96,31 +144,38 @@ class BytePairModel:
         ]
         return np.array(places, dtype=np.int64).reshape(-1, 2)
 
-    def ids(self, stretches: list[bytes]) -> list[np.ndarray]:
-        """The ids of each stretch, from memory or from the tokeniser."""
-        if len(self.recent) > REMEMBERED:
-            self.recent, self.older = {}, self.recent
-        found = [self.recent.get(s) for s in stretches]
-        missing = []
-        for i, ids in enumerate(found):
-            if ids is None and (ids := self.older.get(stretches[i])) is not None:
-                found[i] = self.recent[stretches[i]] = ids
-            elif ids is None:
-                missing.append(i)
-        new = self.tokenizer.encode_batch_fast([stretches[i].decode("utf-8") for i in missing], add_special_tokens=False)
-        for i, encoding in zip(missing, new, strict=True):
-            found[i] = self.recent[stretches[i]] = np.array(encoding.ids, dtype=np.int32)
-        return found
+    def _ids(self, parts: Words, memory: Memory, encode: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, and where those of each one start. Each distinct part is looked up or encoded once."""
+        _, at, which = np.unique(parts.hashes(), return_index=True, return_inverse=True)
+        raw = parts.data.tobytes()
+        found = memory.find([raw[a:b] for a, b in zip(parts.starts[at].tolist(), parts.ends[at].tolist(), strict=True)], encode)
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        return gather(np.frombuffer(b"".join(found), dtype=np.int32), np.cumsum(sizes) - sizes, sizes, which)
+
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """The ids of new chunks, word by word."""
+        plain = [c for c in chunks if c not in self.own_ids]
+        data, offsets = np.frombuffer(b"".join(plain), dtype=np.uint8), np.cumsum([0, *map(len, plain)])
+        words = _cut(data, _places(len(data), sure_places(data), offsets), offsets)
+        ids, ends = self._ids(words, self.words, self._encode_words)
+        found = iter(_split(ids, ends[words.first]))
+        return [self.own_ids[c] if c in self.own_ids else next(found) for c in chunks]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of new words: ASCII ones by the fast merger, all others by the tokeniser."""
+        texts = [w.decode("utf-8") for w in words]
+        found = [self.merger.encode_ordinary(t) if self.merger and t.isascii() else None for t in texts]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, encoding in zip(others, self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False), strict=True):
+            found[i] = encoding.ids
+        ids = np.fromiter(chain.from_iterable(found), dtype=np.int32)
+        return _split(ids, np.cumsum([0, *map(len, found)]))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, empty for an empty text and null for a null one."""
         null, texts = texts.is_null(), texts.fill_null("")
         parts = self.stretches(texts)
-        _, at, which = np.unique(parts.hashes(), return_index=True, return_inverse=True)
-        raw = parts.data.tobytes()
-        found = self.ids([raw[a:b] for a, b in zip(parts.starts[at], parts.ends[at], strict=True)])
-        sizes = np.array([len(f) for f in found], dtype=np.int64)
-        ids, ends = gather(np.concatenate([np.zeros(0, dtype=np.int32), *found]), np.cumsum(sizes) - sizes, sizes, which)
+        ids, ends = self._ids(parts, self.chunks, self._encode_chunks)
         return pa.ListArray.from_arrays(pa.array(ends[parts.first], pa.int32()), pa.array(ids), mask=null)
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -133,11 +188,31 @@ class BytePairModel:
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
+def _merger(definition: str, ids: dict[bytes, int]) -> Encoding | None:
+    """The same merges in a faster library, which puts the lowest id first; none if the tokeniser has another order.
+
+    The two may know different versions of Unicode, so this is for ASCII words only.
+    """
+    settings = json.loads(definition)
+    model, special = settings["model"], {t["content"].encode("utf-8") for t in settings["added_tokens"]}
+    pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
+    order = [model["vocab"]["".join(pair)] for pair in pairs]
+    if order != sorted(order) or model.get("dropout") or model.get("ignore_merges"):
+        return None
+    return Encoding("merges", pat_str=WORD, mergeable_ranks={t: i for t, i in ids.items() if t not in special}, special_tokens={})
+
+
+def _split(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    raw, places = ids.tobytes(), (4 * bounds).tolist()
+    return [raw[a:b] for a, b in zip(places, places[1:], strict=False)]
+
+
 _MODELS: dict[str, BytePairModel] = {}
 
 
 def _model(definition: str) -> BytePairModel:
     if definition not in _MODELS:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task already
         _MODELS[definition] = BytePairModel(definition)
     return _MODELS[definition]
 

@@ -54,10 +54,10 @@ def test_shared_chunks_are_encoded_once(texts):
         model = BytePairModel(f.read())
     passage = texts[60]
     model.encode(pa.array([passage]))
-    before = len(model.recent)
+    before = len(model.chunks.recent)
     model.encode(pa.array(["A new start before it, " + passage]))
     assert before > len(passage) / CHUNK / 2
-    assert len(model.recent) - before <= 4
+    assert len(model.chunks.recent) - before <= 4
 
 
 def test_chunks_have_the_stated_mean_length():
