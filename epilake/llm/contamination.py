@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 from epilake.session import cut_lineage
 
 WINDOW = 10
-KEY = "__text_key"
-#: Up to so many benchmark shingles are sent to every task; more of them are joined by a shuffle.
-BROADCAST_ROWS = 200_000
+KEY, FOUND, MET = "__text_key", "__candidates", "__met"
 
 
 def _lowered(text: Column | str) -> Column:
@@ -48,14 +46,14 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     added = ["n_words", "n_hit", "item_ids", "contaminated", "hit_words"]
     keyed = docs.drop(*added).withColumn(KEY, F.xxhash64("doc_id", "text"))
     candidates = cut_lineage(_candidates(keyed, cut_lineage(_windows(items, window))))
-    text = F.when(F.col("candidates").isNotNull(), F.col("text"))
+    text = F.when(F.col(FOUND).isNotNull(), F.col("text"))
     # An array of one binds the words to a name, so that they are split once and not for each candidate.
-    met = F.transform(F.array(words_of(text)), lambda words: F.filter("candidates", lambda c: _stands(words, c)))[0]
-    places = F.transform("met", lambda c: F.sequence(c["start"], c["start"] + c["length"] - 1))
-    listed = F.flatten(F.transform("met", lambda c: c["item_ids"])).cast("array<string>")
+    met = F.transform(F.array(words_of(text)), lambda words: F.filter(FOUND, lambda c: _stands(words, c)))[0]
+    places = F.transform(MET, lambda c: F.sequence(c["start"], c["start"] + c["length"] - 1))
+    listed = F.flatten(F.transform(MET, lambda c: c["item_ids"])).cast("array<string>")
     return (
         keyed.withColumn("n_words", F.size(words_of("text")).cast("long"))
-        .join(candidates, KEY, "left").withColumn("met", F.coalesce(met, F.array_repeat(F.col("candidates")[0], 0)))
+        .join(candidates, KEY, "left").withColumn(MET, F.coalesce(met, F.array_repeat(F.col(FOUND)[0], 0)))
         .withColumn("hit_words", F.coalesce(F.array_distinct(F.flatten(places)), F.array().cast("array<int>")))
         .withColumn("n_hit", F.size("hit_words").cast("long"))
         .withColumn("item_ids", F.coalesce(F.array_sort(F.array_distinct(listed)), F.array().cast("array<string>")))
@@ -85,7 +83,7 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
     return (
         cut.groupBy("list").agg(F.collect_set("item_id").alias("item_ids"))
         .select(F.array_join("list", " ").alias("words"), F.size("list").alias("length"), size.alias("size"), "item_ids", "list")
-        .withColumn("shingles", F.transform(_shingles("list", "size"), lambda s: F.lower(s))).drop("list")
+        .withColumn("shingles", _shingles("list", "size")).drop("list")
     )
 
 
@@ -94,8 +92,7 @@ def _candidates(keyed: DataFrame, windows: DataFrame) -> DataFrame:
     offered = windows.select("words", "length", "size", "item_ids", F.posexplode("shingles").alias("offset", "shingle"))
     known = cut_lineage(offered.select("size", "shingle").distinct())
     sizes = [r["size"] for r in known.select("size").distinct().orderBy("size").collect()]  # at most a third of a window
-    known = F.broadcast(known) if known.count() <= BROADCAST_ROWS else known
-    worded = keyed.select(KEY, words_of(F.lower("text")).alias("list"))
+    worded = keyed.select(KEY, words_of(_lowered("text")).alias("list"))
     found = None
     for n in sizes or [1]:
         blocks = worded.select(KEY, F.size("list").alias("n"), F.posexplode(_shingles("list", F.lit(n), n)).alias("block", "shingle"))
@@ -110,5 +107,5 @@ def _candidates(keyed: DataFrame, windows: DataFrame) -> DataFrame:
     start = (F.col("place") - F.col("offset")).alias("start")
     return (
         found.join(rarest, ["size", "shingle"]).where((start >= 0) & (start + F.col("length") <= F.col("n")))
-        .groupBy(KEY).agg(F.collect_set(F.struct(start, "length", "words", "item_ids")).alias("candidates"))
+        .groupBy(KEY).agg(F.collect_set(F.struct(start, "length", "words", "item_ids")).alias(FOUND))
     )

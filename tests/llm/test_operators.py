@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -175,6 +176,21 @@ def test_quality_rules(spark, docs, rows):
     assert judged[99].kept and judged[99].text == pages[-1][1]
 
 
+def test_common_lines_are_the_same_for_a_host_ten_times_as_large(spark):
+    """Of each 60 pages, 12 have a long notice, 3 a disclaimer and all one short line; only the long notice costs a page its place."""
+    rng, letters = random.Random(12), str.maketrans("0123456789", "abcdefghij")  # digits don't tell lines apart
+    notice, rare, short = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("notice", 80), ("rare", 80), ("short", 3)))
+    body = lambda i: "\n".join([short, *[notice] * (i % 5 == 0), *[rare] * (i % 20 == 1), sentence(rng, 20 if i % 5 == 0 else 60, 9999).translate(letters)])
+    verdicts = []
+    for size in (60, 600):
+        table = spark.createDataFrame([(i, body(i), "a") for i in range(size)], "doc_id long, text string, source string")
+        found = {r.doc_id: r for r in apply_quality_rules(table).collect()}
+        assert not any("short1" in r.text or "notice1" in r.text for r in found.values())
+        assert all(("rare1" in r.text) == (i % 20 == 1) and not r.base_failed for i, r in found.items())
+        verdicts.append([found[i].kept for i in range(60)])
+    assert verdicts[0] == verdicts[1] == [i % 5 != 0 for i in range(60)]
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(1)
     texts = [(i, sentence(rng, 60, 9999) if i % 2 else " !! ".join(sentence(rng, 60, 9999).split()), i % 2) for i in range(300)]
@@ -214,13 +230,45 @@ def test_page_text():
     assert page_text(None) == page_text("") == page_text("<nav><a>x</a></nav>") == ""
 
 
+OWN = "One sentence of the article that is long enough to be told from a menu."
+LONG = " ".join(f"word{i}" for i in range(40))
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id=x><nav><a>Home</a></nav><article><p>{own}</p><p>{long}</p></article></form></body>",
+    "<body><form><nav><a>Home</a></nav><div><p>{own}</p><p>{long}</p></div></form></body>",
+    '<html class="no-menu"><body><nav><a>Home</a></nav><p>{own}</p><p>{long}</p></body></html>',
+    '<body><div class="has-sidebar"><p>{own}</p><p>{long}</p></div><div class="sidebar"><p>Read this too</p></div></body>',
+    '<body><article><p>{own}</p><p class="share">{long}</p><p class="share">Share this</p></article>',
+    "<body><form><p>Search the site for words</p></form><article><p>{own}</p><p>{long}</p></article>",
+])
+def test_page_text_keeps_articles_in_forms_and_marked_elements(page):
+    assert page_text(page.format(own=OWN, long=LONG)) == f"{OWN} {LONG}"
+
+
+@pytest.mark.parametrize("broken", ["<a ", '<a "', "<a '\">", "<!-", "<svg "])
+def test_page_text_of_a_long_broken_page_takes_seconds(broken):
+    start = time.monotonic()
+    page_text(broken * (5_000_000 // len(broken)))
+    page_text(broken * (5_000_000 // len(broken)) + ">")
+    assert time.monotonic() - start < 30
+
+
+def test_contamination_lowers_ascii_letters_only(spark):
+    """The capital sigma has two small forms, which depend on the letters after it."""
+    text = "Ο ΝΟΜΟΣ.ΑΥΤΟΣ ΙΣΧΥΕΙ For All"
+    docs = spark.createDataFrame([(1, text, "x", "y"), (2, text.lower(), "x", "y")], "doc_id long, text string, candidates string, met string")
+    found = mark_contamination(docs, spark.createDataFrame([(7, text)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_hit, r.item_ids, r.candidates, r.met) for r in found} == {1: (6, ["7"], "x", "y"), 2: (0, [], "x", "y")}
+
+
 def test_url_lists(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad.org", "block", day(5)), ("bad.org", "remove", day(10)), ("ok.bad.org", "allow", day(6)), ("bad.org", "allow", day(5)), (None, "block", day(1))]
-    urls = [("http://www.bad.org/x", 4), ("http://u@WWW.bad.org:80/", 5), ("http://bad.org", 9), ("http://bad.org", 10), ("https://a.ok.bad.org?q", 7), ("http://notbad.org", 7), (None, 7), ("junk", 7)]
-    table = spark.createDataFrame([(i, u, day(n), "clash") for i, (u, n) in enumerate(urls)], "i int, url string, fetched_at timestamp, host string")
+    urls = [("http://www.bad.org/x", 4), ("http://u@WWW.bad.org:80/", 5), ("http://bad.org", 9), ("http://bad.org", 10), ("https://a.ok.bad.org?q", 7), ("http://notbad.org", 7), (None, 7), ("junk", 7), ("http://u@x@bad.org/x@y", 6)]
+    table = spark.createDataFrame([(i, u, day(n), "clash") for i, (u, n) in enumerate(urls)], "i int, url string, fetched_at timestamp, entry string")
     found = judge_captures(table.union(table.limit(1)), spark.createDataFrame(entries, "domain string, action string, listed_at timestamp"))
-    assert sorted((r.i, r.blocked) for r in found.collect()) == sorted([(0, False), (0, False), (1, True), (2, True), (3, False), (4, False), (5, False), (6, False), (7, False)])
+    assert sorted((r.i, r.blocked) for r in found.collect()) == sorted([(0, False), (0, False), (1, True), (2, True), (3, False), (4, False), (5, False), (6, False), (7, False), (8, True)])
 
 
 def test_pipeline_stages_keep_the_columns(spark):
