@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 
@@ -53,6 +54,14 @@ words links  words links  words links  article aside  main
     7  0.00      2  1.00     46  0.00        0     0     1
     5  0.00     39  0.00     44  0.00        0     0     1
     8  0.00     27  0.00     31  0.05        0     0     1
+   40  0.00     15  0.00      0  0.00        0     0     1
+   24  0.00     52  0.00      0  0.00        0     0     1
+   61  0.03      0  0.00      0  0.00        0     0     1
+   15  0.00      1  1.00     40  0.00        0     0     1
+   15  0.00      1  1.00     40  0.00        1     0     1
+    6  0.00      1  1.00     30  0.00        0     0     1
+   16  0.00      2  1.00     13  0.00        0     0     1
+   26  0.00      1  1.00     14  0.00        0     0     1
     2  1.00      1  1.00      2  1.00        0     0     0
     3  1.00     42  0.00      2  1.00        0     0     0
    14  0.90      3  1.00      5  1.00        0     0     0
@@ -70,7 +79,7 @@ HIDDEN = "title script style noscript template textarea select button svg iframe
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content.
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-ASIDE = set("nav footer aside form menu dialog".split())
+ASIDE = set("nav footer aside menu dialog".split())
 ASIDE_WORDS = re.compile(
     r"(?i)(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
     r"masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
@@ -82,6 +91,12 @@ MARKUP = re.compile(
 )
 
 
+#: Share of a page's text that makes an element its main part, whatever its class says.
+MOST = 0.8
+#: Words from which on a paragraph is no button or notice, whatever its class says.
+LONG = 25
+
+
 @dataclass
 class Block:
     text: str
@@ -94,29 +109,31 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """The blocks of text of a page, in order; those without a word are left out.
 
-    An element whose class names something beside the article, such as a
-    sidebar, counts as that unless it holds the page's main or first article element.
+    A form, or an element whose class names something beside the article, such
+    as a sidebar, counts as that unless it holds the page's main or first article
+    element or, if there is neither, most of the text. A long paragraph counts as
+    text whatever its own class says.
     """
     found: list[Block] = []
-    beside_by_class: list[tuple[int, ...]] = []  # for each block, where the elements around it start that a class marks
-    holders: tuple[int, ...] = ()
-    marks = list(MARKUP.finditer(page))
+    doubtful: list[tuple[int, ...]] = []  # for each block, where the forms and elements with such a class around it start
+    holders: set[int] = set()
+    marks = list(MARKUP.finditer(page, 0, page.rfind(">") + 1))  # behind the last one, nothing can be a tag
     starts = {name: m.start() for m in reversed(marks) if not m[2] and (name := (m[3] or "").lower()) in ("article", "main")}
     principal = starts.get("main", starts.get("article"))
     parts: list[str] = []
     linked, in_link = 0, False
-    #: Name, in the article, in something beside it, and the starts of the elements around that a class marks as such.
-    open_elements: list[tuple[str, bool, bool, tuple[int, ...]]] = []
-    page_itself = ("", False, False, ())
+    #: Name, in the article, in something beside it, a marked paragraph, and the starts of doubtful elements around.
+    open_elements: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = []
+    page_itself = ("", False, False, False, ())
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            _, article, aside, marked = open_elements[-1] if open_elements else page_itself
-            found.append(Block(text, words, min(1.0, linked / words), article, aside))
-            beside_by_class.append(marked)
+            _, article, aside, marked, around = open_elements[-1] if open_elements else page_itself
+            found.append(Block(text, words, min(1.0, linked / words), article, aside or marked and words < LONG))
+            doubtful.append(around)
         parts.clear()
         linked = 0
 
@@ -138,20 +155,25 @@ def blocks(page: str) -> list[Block]:
                     del open_elements[i:]
                     break
         elif name not in EMPTY:
-            _, article, aside, marked = open_elements[-1] if open_elements else page_itself
+            _, article, aside, _, around = open_elements[-1] if open_elements else page_itself
             if mark.start() == principal:
-                holders = marked
+                holders = set(around)
             beside = name in ASIDE or name == "header" and not article
             by_class = name != "body" and bool(ASIDE_WORDS.search(mark[4]))
-            if name != "p" or beside or by_class:
-                marked = (*marked, mark.start()) if by_class else marked
-                open_elements.append((name, article or name in ("article", "main"), aside or beside, marked))
+            if name != "p" or by_class:
+                around = (*around, mark.start()) if name == "form" or by_class and name != "p" else around
+                open_elements.append((name, article or name in ("article", "main"), aside or beside, name == "p", around))
         if name != "br":
             in_link = in_link and not mark[2]
     parts.append(page[at:])
     close()
-    for block, marked in zip(found, beside_by_class, strict=True):
-        block.aside = block.aside or any(start not in holders for start in marked)
+    if principal is None:
+        held: Counter[int] = Counter()
+        for block, around in zip(found, doubtful, strict=True):
+            held.update(dict.fromkeys(around, 0 if block.aside else block.words))
+        holders = {start for start, words in held.items() if words >= MOST * sum(b.words for b in found if not b.aside)}
+    for block, around in zip(found, doubtful, strict=True):
+        block.aside = block.aside or any(start not in holders for start in around)
     return found
 
 
