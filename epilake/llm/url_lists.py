@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ENTRY = "__entry_in_force"
+
 
 def host_of(url: Column | str) -> Column:
-    """The host of a URL in lower case, without user, port and final dot; null if there is none."""
-    host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*[^/?#:.])", 1)
+    """The host of a URL in lower case, without user, port and final dot; null if there is none.
+
+    The user ends at the last ``@`` before the path, as browsers have it.
+    """
+    host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.\-]*://(?:[^/?#]*@)?([^/?#:]*[^/?#:.])", 1)
     return F.when(host != "", host)
 
 
@@ -38,8 +43,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     columns stay, those with the added names are replaced, and repeated rows
     are kept.
 
-    Each host and time is judged once, and the list is joined by domain, so a
-    host with many captures is spread by their times.
+    Hosts are first joined to the domains that cover them, each host once, and
+    only then captures by host. So a common ending such as ``com`` costs as many rows
+    as it has hosts, and a host without an entry takes no further part.
     """
     added = ["host", "listed_domain", "listed_since", "blocked"]
     hosted = captures.drop(*added).withColumn("host", host_of("url"))
@@ -48,13 +54,15 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     listed = validity(entries)
     in_force = (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
+    hosts = asked.select("host").distinct().withColumn("domain", F.explode(parents))
+    covered = hosts.join(listed.select("domain").distinct(), "domain")
     verdicts = (
-        asked.withColumn("domain", F.explode(parents)).join(listed, "domain").where(in_force)
-        .groupBy("host", "fetched_at").agg(F.max_by(F.struct("domain", "since", "action"), F.length("domain")).alias("entry"))
+        asked.join(covered, "host").join(listed, "domain").where(in_force)
+        .groupBy("host", "fetched_at").agg(F.max_by(F.struct("domain", "since", "action"), F.length("domain")).alias(ENTRY))
     )
     return (
         hosted.join(verdicts, ["host", "fetched_at"], "left")
-        .withColumn("listed_domain", F.col("entry.domain")).withColumn("listed_since", F.col("entry.since"))
-        .withColumn("blocked", F.coalesce(F.col("entry.action") == "block", F.lit(False)))
+        .withColumn("listed_domain", F.col(f"{ENTRY}.domain")).withColumn("listed_since", F.col(f"{ENTRY}.since"))
+        .withColumn("blocked", F.coalesce(F.col(f"{ENTRY}.action") == "block", F.lit(False)))
         .select(*[c for c in captures.columns if c not in added], *added)
     )
