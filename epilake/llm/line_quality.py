@@ -2,7 +2,7 @@
 
 Menus, notices and footers repeat across the pages of a host. Each line is
 normalised and hashed, the distinct texts that hold it are counted per host,
-and lines above a limit are removed. A document that loses most of its words
+and lines that too large a share of them have are removed. A document that loses most of its words
 this way is rejected.
 """
 
@@ -26,7 +26,8 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 def apply_quality_rules(
     docs: DataFrame,
     host: str = "source",
-    max_documents: int = 20,
+    max_share: float = 0.1,
+    least_documents: int = 5,
     min_share_left: float = 0.3,
     min_words: int = 50,
     max_repeat_percent: int = 50,
@@ -38,8 +39,9 @@ def apply_quality_rules(
     ``n_repeat_words`` (words in windows of three that stand twice or more),
     ``n_line_words`` (words of removed lines), ``base_failed`` (under
     ``min_words`` words, or over ``max_repeat_percent`` % of them repeated) and
-    ``kept``. A line goes when more than ``max_documents`` distinct texts of the
-    host hold it; copies of a text count once. A document is kept unless it
+    ``kept``. A line goes when more than ``max_share`` of the host's distinct texts
+    hold it, and more than ``least_documents``; copies of a text count once. So a
+    document fares alike when its host grows with pages of the same kind. A document is kept unless it
     failed a base rule or has under ``min_share_left`` of its words left.
     ``text`` loses the removed lines.
 
@@ -53,10 +55,11 @@ def apply_quality_rules(
         F.xxhash64("doc_id", "text", host).alias(KEY), F.col(host).alias("host"), F.xxhash64("text").alias("copy"),
         F.posexplode(F.split("text", "\n")).alias("place", "line"),
     ).select(KEY, "host", "copy", "place", line_hash("line").alias("line"), _words("line").alias("n")).where("n > 0")
-    common = (
-        lines.select("host", "line", "copy").distinct().groupBy("host", "line").count()
-        .where(F.col("count") > max_documents).select(F.col("host").alias("h"), F.col("line").alias("l"))
+    sizes = docs.select(F.col(host).alias("h"), F.xxhash64("text").alias("copy")).distinct().groupBy("h").agg(
+        F.greatest(F.lit(least_documents), max_share * F.count("*")).alias("limit")
     )
+    held = lines.select("host", "line", "copy").distinct().groupBy("host", "line").count().where(F.col("count") > least_documents)
+    common = held.join(sizes, F.col("host").eqNullSafe(F.col("h"))).where("count > limit").select("h", F.col("line").alias("l"))
     shared = lines.join(common, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")))
     lost = (
         shared.groupBy(KEY, "place").agg(F.min("line").alias("line"), F.min("n").alias("n"))  # repeated rows count once
