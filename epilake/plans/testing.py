@@ -49,7 +49,7 @@ def testing_weekly(raw: DataFrame, calendar: DataFrame, lookup: DataFrame, basis
         typed.join(weeks, "year_week", "inner")
         .join(countries.drop("country"), typed["country_code"] == countries["country_code_2_digit"], "inner")
     )
-    return joined.select(*TESTING_WEEKLY.fieldNames()).distinct()
+    return joined.select(*TESTING_WEEKLY).distinct()
 
 
 def join_calendar_week(raw: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -5,33 +5,6 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-_SIMPLE_TYPES = {
-    "string": T.StringType(),
-    "int": T.IntegerType(),
-    "bigint": T.LongType(),
-    "double": T.DoubleType(),
-    "date": T.DateType(),
-    "timestamp": T.TimestampType(),
-    "boolean": T.BooleanType(),
-}
-
-
-def _type(name: str) -> T.DataType:
-    if name.startswith("decimal("):
-        precision, scale = name[len("decimal("):-1].split(";")
-        return T.DecimalType(int(precision), int(scale))
-    return _SIMPLE_TYPES[name]
-
-
-def _struct(ddl: str) -> T.StructType:
-    """A nullable StructType from 'name type, ...' (decimal written as decimal(p;s))."""
-    fields = []
-    for part in ddl.split(","):
-        name, dtype = part.strip().split(" ", 1)
-        fields.append(T.StructField(name, _type(dtype.strip()), True))
-    return T.StructType(fields)
-
-
 # The landed feeds, every cell text, in file column order.
 CASES_DEATHS_COLUMNS = [
     "country", "country_code", "continent", "population", "indicator",
@@ -46,30 +19,25 @@ COUNTRY_COLUMNS = ["country", "country_code_2_digit", "country_code_3_digit", "c
 LANDING_COLUMNS = ["landed_file", "landed_at"]
 
 # The weekly testing feed typed by position, as the weekly job binds it.
-TESTING_TYPED = _struct(
-    "country string, country_code string, year_week string, new_cases bigint, "
-    "tests_done bigint, population bigint, testing_rate double, positivity_rate double, "
-    "testing_data_source string"
-)
+TESTING_TYPED = T.StructType([
+    T.StructField("country", T.StringType()), T.StructField("country_code", T.StringType()),
+    T.StructField("year_week", T.StringType()), T.StructField("new_cases", T.LongType()),
+    T.StructField("tests_done", T.LongType()), T.StructField("population", T.LongType()),
+    T.StructField("testing_rate", T.DoubleType()), T.StructField("positivity_rate", T.DoubleType()),
+    T.StructField("testing_data_source", T.StringType()),
+])
 
 # Only the first three columns of the country lookup.
-COUNTRY_NARROW = _struct("country string, country_code_2_digit string, country_code_3_digit string")
-
-TESTING_WEEKLY = _struct(
-    "country string, country_code_2_digit string, country_code_3_digit string, year_week string, "
-    "week_start_date date, week_end_date date, new_cases bigint, tests_done bigint, "
-    "population bigint, testing_rate double, positivity_rate double, testing_data_source string"
-)
-
-CASES_AND_DEATHS = _struct(
-    "country string, country_code_2_digit string, country_code_3_digit string, population bigint, "
-    "cases_count bigint, deaths_count bigint, reported_date date, source string"
-)
-
-HOSPITAL_DAILY = _struct(
-    "country string, country_code_2_digit string, country_code_3_digit string, population bigint, "
-    "reported_date date, hospital_occupancy_count bigint, icu_occupancy_count bigint, source string"
-)
+COUNTRY_NARROW = T.StructType([
+    T.StructField("country", T.StringType()), T.StructField("country_code_2_digit", T.StringType()),
+    T.StructField("country_code_3_digit", T.StringType()),
+])
+
+# The columns of the processed weekly table.
+TESTING_WEEKLY = [
+    "country", "country_code_2_digit", "country_code_3_digit", "year_week", "week_start_date", "week_end_date",
+    "new_cases", "tests_done", "population", "testing_rate", "positivity_rate", "testing_data_source",
+]
 
 AGE_BANDS = ["Y0_14", "Y15_24", "Y25_49", "Y50_64", "Y65_79", "Y80_MAX"]
 AGE_BAND_COLUMNS = [
@@ -77,11 +45,6 @@ AGE_BAND_COLUMNS = [
     "age_group_50_64", "age_group_65_79", "age_group_80_max",
 ]
 
-POPULATION_BY_AGE = _struct(
-    "country string, country_code_2_digit string, country_code_3_digit string, population bigint, "
-    + ", ".join(f"{c} decimal(14;2)" for c in AGE_BAND_COLUMNS)
-)
-
 # Serving tables: name -> (column, SQL type) in table order.
 SERVING_DATABASE = "covid_reporting"
 SERVING_TABLES: dict[str, list[tuple[str, str]]] = {

@@ -89,8 +89,8 @@ def test_continent_rollup_counts_rows_once(feed, lookup):
 def test_cases_per_100k_and_deaths_beside_ages(spark, feed, lookup):
     assert_same_rows(cases.top_cases_per_100k(feed, lookup), [(JAN, 1, "NVA", 15, 1000, 1500.0)])
     ages = spark.createDataFrame(
-        [("NVA", 2000, Decimal("15.00"), Decimal("5.00"))] * 2,
-        "country_code_3_digit string, population bigint, age_group_65_79 decimal(14,2), age_group_80_max decimal(14,2)",
+        [("NV", Decimal("15.00"), Decimal("5.00"))] * 2,
+        "country_code_2_digit string, age_group_65_79 decimal(14,2), age_group_80_max decimal(14,2)",
     )
     assert_same_rows(cases.deaths_vs_elderly(feed, ages, lookup), [
         ("NVA", 2021, 2, 100.0, Decimal("20.00")), ("QQW", 2021, None, None, None),
