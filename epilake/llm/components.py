@@ -28,10 +28,15 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _to_lowest(edges: DataFrame, larger: bool) -> DataFrame:
-    """Link the larger or the smaller neighbours of each id to the lowest of its neighbours and itself."""
-    near = edges.union(edges.select("v", "u")) if larger else edges
-    lowest = near.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    linked = near.join(lowest, "u")
+    """Link the larger or the smaller neighbours of each id to the lowest of its neighbours and itself.
+
+    The neighbours of an id are dealt out to parts, so that an id with very many goes to many tasks.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = (edges.union(edges.select("v", "u")) if larger else edges).withColumn("part", F.pmod(F.xxhash64("v"), F.lit(parts)))
+    by_part = near.groupBy("u", "part").agg(F.min("v").alias("m"))
+    lowest = by_part.groupBy("u").agg(F.min("m").alias("m")).select("u", F.least("u", "m").alias("m"))
+    linked = near.join(by_part.select("u", "part").join(lowest, "u"), ["u", "part"])
     if larger:
         return linked.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return linked.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest.select("u", "m"))

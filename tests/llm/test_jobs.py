@@ -46,6 +46,32 @@ def folder(spark, texts) -> str:
     return root
 
 
+JOBS = [
+    jobs.benchmark_contamination, jobs.repeated_passages, jobs.token_counts, jobs.encoded_documents, jobs.quality_scores, jobs.page_texts,
+    jobs.document_quality, jobs.near_duplicate_classes, jobs.document_languages, jobs.training_negatives, jobs.diverging_sources, jobs.byte_pair_digests,
+]
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, folder) -> str:
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("documents", "benchmark", "labels", "embeddings"):
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{root}/{name}.parquet")
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{root}/pages.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_empty_tables_give_empty_results(spark, empty_folder, job):
+    assert job(spark, empty_folder).collect() == []
+
+
+def test_pipeline_on_an_empty_table(spark, empty_folder):
+    import corpus_pipeline
+
+    assert corpus_pipeline.run(spark, empty_folder).collect() == []
+
+
 def by_id(df) -> dict:
     rows = {r.doc_id: r for r in df.collect()}
     assert len(rows) == df.count()
