@@ -141,7 +141,8 @@ def land_sources(manifest: DataFrame, raw_root: str, timeout: float = 60.0) -> D
     Bodies are copied as received, piece by piece, so neither their size nor
     their encoding matters. ``status`` is ``landed``, ``html`` (a web page came
     in place of data), ``failed``, ``missing`` (no answer) or ``invalid_sink``; only landed sources leave
-    a file. ``bytes`` and ``sha256``, the digest taken while the bytes are copied, are null for all others. Certificates are checked. The sources are fetched once, when this is called.
+    a file. ``bytes`` and ``sha256``, the digest taken while the bytes are copied, are null for
+    all others. Certificates are checked. The sources are fetched once, when this is called.
     """
 
     def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
