@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from epilake.llm.hashing import Words, gather, mix, slices, text_bytes
+from epilake.llm.memory import Memory
 from epilake.llm.token_counts import TOKENIZER, PreTokenizer
 
 #: Mean length of a chunk in bytes, a power of two.
@@ -42,6 +43,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: Last bytes of characters that are surely no white space: visible ASCII, and 0xB0 on, where no white space ends.
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[[*range(0x21, 0x7F), *range(0xB0, 0x100)]] = True
+#: The first byte of characters from U+0240 on. Those before it have been letters, numbers or signs in every version of Unicode.
+AFTER_LATIN = 0xC9
 _RANDOM = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
 
@@ -72,31 +75,6 @@ def _cut(data: np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, offsets))
 
 
-class Memory:
-    """Ids of what was met lately: once there are ``size`` new entries, those not used since the last time go."""
-
-    def __init__(self, size: int):
-        self.size = size
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def find(self, keys: list[bytes], encode: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
-        """The ids of all keys as 32-bit integers; those of unknown ones come from ``encode``."""
-        if len(self.recent) >= self.size:
-            self.recent, self.older = {}, self.recent
-        found = list(map(self.recent.get, keys))
-        missing = []
-        for i, ids in enumerate(found):
-            if ids is None:
-                if (ids := self.older.get(keys[i])) is None:
-                    missing.append(i)
-                else:
-                    found[i] = self.recent[keys[i]] = ids
-        for i, ids in zip(missing, encode([keys[i] for i in missing]), strict=True):
-            found[i] = self.recent[keys[i]] = ids
-        return found
-
-
 class BytePairModel:
     """Encoder and decoder of one tokeniser."""
 
@@ -162,9 +140,10 @@ class BytePairModel:
         return [self.own_ids[c] if c in self.own_ids else next(found) for c in chunks]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of new words: ASCII ones by the fast merger, all others by the tokeniser."""
+        """The ids of new words: those in Latin letters by the fast merger, all others by the tokeniser."""
         texts = [w.decode("utf-8") for w in words]
-        found = [self.merger.encode_ordinary(t) if self.merger and t.isascii() else None for t in texts]
+        latin = [self.merger is not None and (w.isascii() or max(w) < AFTER_LATIN) for w in words]
+        found = [self.merger.encode_ordinary(t) if known else None for t, known in zip(texts, latin, strict=True)]
         others = [i for i, ids in enumerate(found) if ids is None]
         for i, encoding in zip(others, self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False), strict=True):
             found[i] = encoding.ids
@@ -191,7 +170,7 @@ class BytePairModel:
 def _merger(definition: str, ids: dict[bytes, int]) -> Encoding | None:
     """The same merges in a faster library, which puts the lowest id first; none if the tokeniser has another order.
 
-    The two may know different versions of Unicode, so this is for ASCII words only.
+    The two may know different versions of Unicode, so this is only for characters that are alike in all of them.
     """
     settings = json.loads(definition)
     model, special = settings["model"], {t["content"].encode("utf-8") for t in settings["added_tokens"]}
@@ -236,7 +215,7 @@ class BytePairs:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            parts = slices(pa.record_batch([texts], ["text"]), "text", 1 << 20)
+            parts = slices(pa.record_batch([texts], ["text"]), "text", 1 << 21)
             return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(_model(definition.value).encode(p.column(0)) for p in parts)])
 
         return ids(text)

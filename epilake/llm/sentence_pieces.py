@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.llm.hashing import Words, gather, slices, text_bytes
+from epilake.llm.memory import Memory
 
 MODEL = "piece_bpe_32k.model"
-#: Stretches, and pairs of pieces, that a task remembers; beyond that it starts anew.
-REMEMBERED = 300_000
+#: Pairs of pieces that a task remembers; beyond that it starts anew.
+PAIRS = 300_000
+#: Stretches that a task remembers after their last use, at least; and twice as many at most.
+REMEMBERED = 200_000
 UNKNOWN = -2
 
 
@@ -66,12 +70,12 @@ class PieceModel:
         pairs = np.flatnonzero(of[1:] == of[:-1])
         self.joined[self.pool[pairs], self.pool[pairs + 1]] = True
         self.longest = max(map(len, self.id))
-        #: Lengths of the pieces that end in two given characters.
-        self.lengths: dict[str, list[int]] = {}
+        #: Lengths that a piece ending in two given characters can have, one character included.
+        self.lengths: dict[str, tuple[int, ...]] = {}
         for ending, size in sorted({(piece[-2:], len(piece)) for piece in self.id if len(piece) > 1}):
-            self.lengths.setdefault(ending, []).append(size)
+            self.lengths[ending] = (*self.lengths.get(ending, (1,)), size)
         self.fits: dict[int, bool] = {}
-        self.known: dict[bytes, bytes] = {}
+        self.known = Memory(REMEMBERED)
 
     def merged(self, text: str) -> list[str]:
         """Join neighbouring pieces, the best-scored pair first and the leftmost of equals, until none is left."""
@@ -87,20 +91,22 @@ class PieceModel:
         """Whether the piece ``right`` may come after ``left``, which is -1 at the start of a text."""
         key = left << 32 | right
         if key not in self.fits:
-            if len(self.fits) > REMEMBERED:
+            if len(self.fits) > PAIRS:
                 self.fits.clear()
             pair = [self.names[i] for i in (left, right) if i >= 0]
             self.fits[key] = self.merged("".join(pair)) == pair
         return self.fits[key]
 
-    def search(self, text: str) -> Iterator[int]:
-        """The ids of a text whose spaces are written as ``▁``; a character without a piece gives those of its bytes."""
-        find, fits, follows, lengths = self.id.get, self.fits.get, self.follows, self.lengths
-        start = 0  # all before this place has been given out
-        last, size = [-1], [0]  # id and length of the last piece of the text up to each place from there on
-        for end in range(1, len(text) + 1):
+    def _advance(self, text: str, start: int, last: list[int], size: list[int], stop: int) -> None:
+        """Add the last piece of the text up to each further place, as far as ``stop``, and its length.
+
+        ``last`` and ``size`` hold both for each place from ``start`` on. A place behind a character
+        without a piece is unknown, and any piece may follow there.
+        """
+        find, fits, follows, lengths, single = self.id.get, self.fits.get, self.follows, self.lengths.get, (1,)
+        for end in range(start + len(last), stop + 1):
             here = len(last)
-            for n in (1, *lengths.get(text[end - 2 : end], ())) if end > 1 else (1,):
+            for n in lengths(text[end - 2 : end], single) if end > 1 else single:
                 if n > here:
                     break
                 piece = find(text[end - n : end], UNKNOWN)
@@ -115,6 +121,14 @@ class PieceModel:
                 raise AssertionError(f"no piece ends at {end} of {text!r}")
             last.append(piece if n <= here else UNKNOWN)
             size.append(n)
+
+    def search(self, text: str) -> Iterator[int]:
+        """The ids of a text whose spaces are written as ``▁``; a character without a piece gives those of its bytes."""
+        start = 0  # all before this place has been given out
+        last, size = [-1], [0]
+        while (done := start + len(last) - 1) < len(text):
+            self._advance(text, start, last, size, min(len(text), done + 4 * self.longest))
+            here = len(last) - 1
             if here > 4 * self.longest:
                 alive = set(range(here + 1 - self.longest, here + 1))
                 while len(alive) > 1:
@@ -133,15 +147,25 @@ class PieceModel:
             at -= size[at]
         return path[::-1]
 
-    def ids(self, stretch: bytes) -> bytes:
-        """The ids of the bytes between two places where all paths meet, as 32-bit integers."""
-        out = self.known.get(stretch)
-        if out is None:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            out = array("i", self.search(stretch.decode("utf-8").replace(" ", "▁"))).tobytes()
-            self.known[stretch] = out
-        return out
+    def ids(self, stretches: list[bytes]) -> list[bytes]:
+        """The ids between places where all paths meet, as 32-bit integers.
+
+        In alphabetical order, a stretch takes over the paths through the characters that it has in common with the last one.
+        """
+        texts = [s.decode("utf-8").replace(" ", "▁") for s in stretches]
+        found = [b""] * len(texts)
+        before, last, size = "", [-1], [0]
+        for i in sorted(range(len(texts)), key=texts.__getitem__):
+            text = texts[i]
+            if len(text) > 4 * self.longest:
+                found[i] = array("i", self.search(text)).tobytes()
+                continue
+            same = len(commonprefix((before, text)))
+            del last[same + 1 :], size[same + 1 :]
+            self._advance(text, 0, last, size, len(text))
+            found[i] = array("i", self._back(text, 0, last, size, len(text))).tobytes()
+            before = text
+        return found
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, empty for an empty text and null for a null one."""
@@ -154,7 +178,7 @@ class PieceModel:
         parts = Words(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, offsets))
         _, at, which = np.unique(parts.hashes(), return_index=True, return_inverse=True)
         raw = data.tobytes()
-        found = [self.ids(raw[a:b]) for a, b in zip(parts.starts[at], parts.ends[at], strict=True)]
+        found = self.known.find([raw[a:b] for a, b in zip(parts.starts[at].tolist(), parts.ends[at].tolist(), strict=True)], self.ids)
         sizes = np.array([len(f) // 4 for f in found], dtype=np.int64)
         ids, ends = gather(np.frombuffer(b"".join(found), dtype=np.int32), np.cumsum(sizes) - sizes, sizes, which)
         return pa.ListArray.from_arrays(pa.array(ends[parts.first], pa.int32()), pa.array(ids), mask=null)
@@ -193,7 +217,7 @@ class SentencePieces:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            parts = slices(pa.record_batch([texts], ["text"]), "text", 1 << 20)
+            parts = slices(pa.record_batch([texts], ["text"]), "text", 1 << 21)
             return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(_model(proto.value).encode(p.column(0)) for p in parts)])
 
         return ids(text)

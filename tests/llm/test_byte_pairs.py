@@ -20,6 +20,7 @@ def texts() -> list[str | None]:
     rng = random.Random(11)
     odd = ["a", "don't", "'re", " ", "  ", "\n\n", "\t", "　", " ", "漢字", "ß", "é", "𝔘", "😀", "12", "—", "<|endoftext|>", "<|endof", "\x1c", "\x85"]
     mixed = ["".join(rng.choice(odd) + rng.choice(["", "", " ", "x"]) for _ in range(rng.randrange(900))) for _ in range(60)]
+    mixed += [" ".join("".join(chr(rng.randrange(0x21, 0x260)) for _ in range(rng.randrange(1, 9))) for _ in range(2000)) for _ in range(3)]
     shared = " ".join(f"word{rng.randrange(50)}" for _ in range(3000))
     plain = [f"{rng.random()} {shared[rng.randrange(500):]}\n{rng.random()}" for _ in range(8)]
     runs = ["a" * 30_000, " " * 5_000 + "x", "ab" * 9_000, "漢" * 4_000, "x \n" * 4_000, "".join(chr(rng.randrange(0x21, 0x7F)) for _ in range(20_000))]
@@ -52,7 +53,7 @@ def test_shared_chunks_are_encoded_once(texts):
     """A passage moved to another place has nearly all of its chunks in memory already."""
     with open(PATH, encoding="utf-8") as f:
         model = BytePairModel(f.read())
-    passage = texts[60]
+    passage = texts[63]
     model.encode(pa.array([passage]))
     before = len(model.chunks.recent)
     model.encode(pa.array(["A new start before it, " + passage]))
