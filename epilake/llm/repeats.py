@@ -7,8 +7,9 @@ probe it. Where a block of a document also stands elsewhere, the windows around
 it are compared with each other, and windows found at two places are joined to
 maximal repeats.
 
-Fingerprints travel packed and dealt out by their value, so no group grows with
-the number of copies of a document, and no pairs of copies are formed.
+Fingerprints travel packed and dealt out by their value, and no pairs of copies
+are formed. All copies of a passage meet in one part: about 16 bytes for each
+copy and half window.
 """
 
 from __future__ import annotations

@@ -27,7 +27,7 @@ ROUND = 64 << 20
 #: Slots that a task holds before it gives out what it has counted.
 SLOTS = 1 << 23
 #: Numbers compared with each other at once in the comparison of sources.
-CELLS = 1 << 20
+CELLS = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -96,7 +96,7 @@ def _prints(terms: pa.Array) -> np.ndarray:
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice of the texts and each language in it, how many documents have a term."""
-    for part in (s for b in batches for s in slices(b, "text")):
+    for part in (s for b in batches for s in slices(b, "text", 1 << 21)):
         words, langs = _terms(part.column("text")), part.column("lang").dictionary_encode()
         prints, at, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         size = max(1, len(prints))
@@ -187,7 +187,7 @@ def _counts(batches: Iterator[pa.RecordBatch], known: dict[str, dict]) -> Iterat
     """Add up the terms of each source in an array with a slot for each term of its language."""
     dense: dict[tuple[str, str], np.ndarray] = {}
     held = 0
-    for part in (s for b in batches for s in slices(b.sort_by([("lang", "ascending"), ("source", "ascending")]), "text")):
+    for part in (s for b in batches for s in slices(b.sort_by([("lang", "ascending"), ("source", "ascending")]), "text", 1 << 21)):
         words = _terms(part.column("text"))
         prints = words.hashes()
         langs, sources = part.column("lang").to_pylist(), part.column("source").to_pylist()
@@ -258,8 +258,10 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _, which = np.unique(table.column("slot").to_numpy(), return_inverse=True)
     shares = np.repeat(absent.column("p").to_numpy()[:, None], which.max(initial=-1) + 1, axis=1)
     shares[pc.index_in(table.column("source"), sources).to_numpy(), which] = table.column("p").to_numpy()
+    lang = absent.column("lang")[0].as_py()
     for i in range(len(sources)):
         others = np.delete(np.arange(len(sources)), i)
         value = ((shares[i] - shares) ** 2 // shares).sum(axis=1)[others]
-        same = lambda column, n=len(others): pa.array([column[i].as_py()] * n, pa.string())
-        yield pa.RecordBatch.from_pydict({"lang": pa.array([absent.column("lang")[0].as_py()] * len(others), pa.string()), "source": same(sources), "item": sources.take(pa.array(others)), "value": value})
+        same = lambda text, n=len(others): pa.array([text] * n, pa.string())
+        item = sources.take(pa.array(others))
+        yield pa.RecordBatch.from_pydict({"lang": same(lang), "source": same(sources[i].as_py()), "item": item, "value": value})
