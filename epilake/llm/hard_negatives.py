@@ -25,8 +25,10 @@ from epilake.session import cut_lineage
 
 #: About so many anchors are scored together with a block of rows.
 CHUNK = 1 << 14
-#: So many scores are held at a time.
-SLAB = 1 << 21
+#: So many scores of one label are held at a time.
+SLAB = 1 << 20
+#: So many anchors are compared at a time with, at first, as many rows.
+PART = 256
 KEY = ">QQ?Q"  # anchor, score from high to low, whether it is a negative, id
 PACKED = np.dtype([("anchor", ">u8"), ("score", ">u8"), ("negative", "?"), ("id", ">u8")])
 TOP = 1 << 63
@@ -96,7 +98,10 @@ def _packed(batch: pa.RecordBatch, scale: int) -> pa.RecordBatch:
 
 
 def _cells(blocks: DataFrame, anchors: DataFrame, scale: int) -> DataFrame:
-    """Each block of rows beside each chunk of anchors; the chunks are copied so that their blocks go to many tasks."""
+    """Each block of rows beside each chunk of anchors; the chunks are copied so that their blocks go to many tasks.
+
+    A cell is little data and much arithmetic. So the number of partitions is fixed, else Spark would merge them by size.
+    """
     chunks = anchors.count() // CHUNK + 1
     copies = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunked = anchors.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks))).groupBy("chunk").applyInArrow(
@@ -104,20 +109,17 @@ def _cells(blocks: DataFrame, anchors: DataFrame, scale: int) -> DataFrame:
         .append_column("chunk", pa.array([key[0].as_py()], pa.int64())), "anchors binary, chunk long",
     )
     numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    cell = ["chunk", "copy"]
     dealt = blocks.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies))).withColumn("chunk", numbers(chunks))
-    return dealt.join(chunked.withColumn("copy", numbers(copies)), ["chunk", "copy"]).select("block", "anchors")
+    copied = chunked.withColumn("copy", numbers(copies))
+    return dealt.repartition(copies, *cell).join(copied.repartition(copies, *cell), cell).select("chunk", "block", "anchors")
 
 
-def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """A few anchors at a time with a block of rows: both sides' ids and labels, the positives' scores and all scores."""
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The chunk's number, the block of rows and the chunk of anchors of each cell."""
     for batch in batches:
-        for block, chunk in zip(batch.column("block"), batch.column("anchors"), strict=True):
-            (ids, labels, vectors, _), (own, own_labels, own_vectors, opened) = pickle.loads(block.as_py()), pickle.loads(chunk.as_py())
-            step = max(1, SLAB // len(ids))
-            for i in range(0, len(own), step):
-                part = slice(i, i + step)
-                scores = inner_products(own_vectors[part], vectors)
-                yield own[part], own_labels[part][:, None] == labels, own[part][:, None] != ids, ids, scores, opened[part]
+        for chunk, block, anchors in zip(*(batch.column(c) for c in ("chunk", "block", "anchors")), strict=True):
+            yield chunk.as_py(), pickle.loads(block.as_py()), pickle.loads(anchors.as_py())
 
 
 def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -127,41 +129,91 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     bound = np.linalg.norm(a.astype(np.float64), axis=1).max(initial=0) * np.linalg.norm(b.astype(np.float64), axis=1).max(initial=0)
     for kind, room in ((np.float32, 1 << 23), (np.float64, 1 << 52)):
         if bound < room:
-            return (a.astype(kind, copy=False) @ b.astype(kind, copy=False).T).astype(np.int64)
+            return a.astype(kind, copy=False) @ b.astype(kind, copy=False).T
     whole = np.frompyfunc(int, 1, 1)
     return np.clip(whole(a) @ whole(b).T, -(1 << 62), 1 << 62).astype(np.int64)
 
 
-def _best(scores: np.ndarray, valid: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the ``n`` greatest valid scores in each row, the first of equal ones."""
-    shown = np.where(valid, scores, -TOP)
-    if shown.shape[1] > n:
-        valid = valid & (shown >= np.partition(shown, -n, axis=1)[:, -n][:, None])
-    row, column = np.nonzero(valid)
-    order = np.lexsort((column, -shown[row, column], row))
-    row, column = row[order], column[order]
-    first = np.arange(len(row)) - np.searchsorted(row, row) < n
-    return row[first], column[first]
+def _first(rows: np.ndarray, n: int) -> np.ndarray:
+    """Which entries are among the first ``n`` of their row; the rows are in ascending order."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows) < n
 
 
 def _nearest(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """The rows of a block that can be among an anchor's positives."""
-    for own, same, other, ids, scores, _ in _scored(batches):
-        row, column = _best(scores, same & other, n)
-        yield pa.RecordBatch.from_pydict({"anchor": own[row], "id": ids[column], "score": scores[row, column]})
+    """The rows of a block that can be among an anchor's positives. Only rows of one label are compared."""
+    for _, (ids, labels, vectors, _), (own, own_labels, own_vectors, _) in _unpacked(batches):
+        for label in np.intersect1d(labels, own_labels):
+            here, anchors = np.flatnonzero(labels == label), np.flatnonzero(own_labels == label)
+            step = max(1, SLAB // len(here))
+            for part in (anchors[i : i + step] for i in range(0, len(anchors), step)):
+                scores = inner_products(own_vectors[part], vectors[here])
+                valid = own[part][:, None] != ids[here]
+                shown = np.where(valid, scores, scores.dtype.type(-TOP))
+                if len(here) > n:
+                    valid &= shown >= np.partition(shown, -n, axis=1)[:, -n][:, None]
+                row, column = np.nonzero(valid)
+                order = np.lexsort((column, -scores[row, column], row))
+                order = order[_first(row[order], n)]
+                row, column = row[order], column[order]
+                yield pa.RecordBatch.from_pydict(
+                    {"anchor": own[part][row], "id": ids[here][column], "score": scores[row, column].astype(np.int64)}
+                )
+
+
+class _Windows:
+    """The best negatives so far in the windows of a few anchors' positives."""
+
+    def __init__(self, positives: list[list[int]], n: int, low: int, high: int):
+        width = max(map(len, positives), default=0)
+        opened = np.array([[*p, *[-1] * (width - len(p))] for p in positives], dtype=object).reshape(len(positives), width)
+        self.n, self.most = n, (opened * high // 100).astype(np.int64)
+        least = (-(-opened * low // 100)).astype(np.int64)
+        self.least = np.where(least > self.most, TOP - 1, least)  # empty windows, as those of positives under 0
+        # The score and id that a row has to beat once a window is full.
+        self.last, self.last_id = self.least.copy(), np.full(self.least.shape, TOP - 1)
+        self.row, self.id, self.score = (np.zeros(0, dtype=np.int64) for _ in range(3))
+
+    def add(self, own: np.ndarray, own_labels: np.ndarray, own_vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
+        """Compare the anchors with a block, in parts that grow: the first ones are small and leave little to look at in the others."""
+        at, width = 0, 16 * PART if len(self.id) else PART
+        while at < len(ids) and self.least.size:
+            part = slice(at, at + width)
+            scores = inner_products(own_vectors, vectors[part])
+            # Ids ascend, so from here on a row with the last one's score has the greater id, unless that came from another block.
+            floor = (self.last + (self.last_id <= ids[at])).min(axis=1).astype(scores.dtype)[:, None]
+            near = (scores >= floor) & (scores <= self.most.max(axis=1).astype(scores.dtype)[:, None])
+            row, column = np.divmod(np.flatnonzero(near), scores.shape[1])
+            found = scores[row, column].astype(np.int64)
+            other = (own_labels[row] != labels[part][column]) & (own[row] != ids[part][column])
+            if other.any():
+                self._keep(row[other], ids[part][column[other]], found[other])
+            at, width = at + width, min(2 * width, 16 * PART)
+
+    def _keep(self, row: np.ndarray, other: np.ndarray, score: np.ndarray) -> None:
+        row, other, score = (np.concatenate(x) for x in ((self.row, row), (self.id, other), (self.score, score)))
+        order = np.lexsort((other, -score, row))
+        row, other, score = row[order], other[order], score[order]
+        kept = np.zeros(len(row), dtype=bool)
+        for i in range(self.least.shape[1]):
+            inside = np.flatnonzero((score >= self.least[row, i]) & (score <= self.most[row, i]))
+            best = inside[_first(row[inside], self.n)]
+            kept[best] = True
+            full = best[~_first(row[best], self.n - 1)]
+            self.last[row[full], i], self.last_id[row[full], i] = score[full], other[full]
+        self.row, self.id, self.score = row[kept], other[kept], score[kept]
 
 
 def _in_windows(batches: Iterator[pa.RecordBatch], n: int, low: int, high: int) -> Iterator[pa.RecordBatch]:
-    """Keys of the rows of a block that can be among the negatives of one of an anchor's positives."""
-    for own, same, other, ids, scores, opened in _scored(batches):
-        found = [np.zeros(0, dtype=np.int64)]
-        for i in range(max(map(len, opened), default=0)):
-            positive = np.array([s[i] if i < len(s) else -1 for s in opened], dtype=object)[:, None]
-            least, most = (-(-positive * low // 100)).astype(np.int64), (positive * high // 100).astype(np.int64)
-            row, column = _best(scores, ~same & other & (scores >= least) & (scores <= most), n)
-            found.append(row * len(ids) + column)
-        row, column = np.divmod(np.unique(np.concatenate(found)), len(ids))
-        yield _keys(own[row], scores[row, column], ids[column], True)
+    """Keys of the rows of a task's blocks that can be among the negatives of one of an anchor's positives."""
+    at, windows = None, []
+    for chunk, (ids, labels, vectors, _), (own, own_labels, own_vectors, opened) in _unpacked(batches):
+        parts = [slice(i, i + PART) for i in range(0, len(own), PART)]
+        if chunk != at:
+            yield from (_keys(anchors[w.row], w.score, w.id, True) for anchors, w in windows)
+            at, windows = chunk, [(own[p], _Windows(opened[p], n, low, high)) for p in parts]
+        for p, (_, w) in zip(parts, windows, strict=True):
+            w.add(own[p], own_labels[p], own_vectors[p], ids, labels, vectors)
+    yield from (_keys(anchors[w.row], w.score, w.id, True) for anchors, w in windows)
 
 
 def _positive_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,6 +48,13 @@ def test_equals_full_comparison(spark, rows, monkeypatch):
     assert found.schema.simpleString().startswith("struct<anchor_id:bigint,positive_id:bigint,rank:int,")
 
 
+def test_comparisons_are_spread_over_all_partitions(spark, rows):
+    table = module._usable(spark.createDataFrame(rows, ROWS).repartition(5))
+    blocks = table.mapInArrow(lambda batches: (module._packed(b, 256) for b in batches if len(b)), "block binary")
+    cells = module._cells(blocks, table.where("id % 10 = 0"), 256)
+    assert cells.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_empty_tables(spark, rows):
     table = spark.createDataFrame(rows, ROWS)
     assert hard_negatives(table.limit(0), table.limit(0)).count() == 0
