@@ -8,6 +8,7 @@ import random
 import pytest
 
 from conftest import normalised
+from epilake import session
 from epilake.plans.history import source_overlap
 from epilake.plans.trends import epidemic_waves, occupancy_forecast, recent_days_nowcast
 from epilake.schemas import CASES_DEATHS_COLUMNS
@@ -85,3 +86,11 @@ def test_overlap_of_sources(spark):
     assert [tuple(r) for r in source_overlap(feed(spark, rows)).collect()] == want
     third = source_overlap(feed(spark, [*rows, ("NVA", 2, 1, 0, cases, "B")])).collect()
     assert {tuple(r) for r in third} == {*want, ("NVA", cases, "B", "b", 1, 0, 1, 9)}
+
+
+def test_overlap_of_a_larger_feed_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    rows = [("NVA", i, i, 0, "deaths", source) for i in range(20) for source in "ab"]
+    found = source_overlap(feed(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [("NVA", "deaths", "a", "b", 20, 20, 190, 190)]
+    assert ", 20), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
