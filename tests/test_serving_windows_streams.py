@@ -148,6 +148,20 @@ def test_upsert_ignores_arrival_order(spark):
     assert [r.daily_count for r in table.collect()] == [9]
 
 
+def test_latest_values_of_a_larger_feed_take_more_partitions(spark, monkeypatch):
+    from epilake import session
+    from epilake.streaming import feeds, jobs
+
+    folder = scratch()
+    rows = [_cases_row("NVA", f"2024-01-{i % 20 + 1:02}", str(i), dt.datetime(2024, 2, 1, 0, i), "f") for i in range(40)]
+    _land(folder, "cases_deaths_raw.parquet", rows, 1_700_000_000)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    table = jobs.run_cases_deaths_upsert_latest(spark, folder)
+    assert sorted(r.daily_count for r in table.collect()) == list(range(20, 40))
+    checkpoint = feeds.stream_home(spark, "cases_deaths_latest", folder) + "/checkpoint"
+    assert spark.read.format("state-metadata").load(checkpoint).first().numPartitions == 20
+
+
 def test_testing_dedup_keeps_first_landing(spark):
     home, landing = scratch(), scratch()
     cols = ["country", "country_code", "year_week", "new_cases", "tests_done", "population", "testing_rate",
