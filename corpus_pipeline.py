@@ -53,10 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the SentencePiece ids of each text; ids that don't decode to the text again are an error in its source."""
-    pieces = SentencePieces(spark)
-    encoded = docs.withColumn("token_ids", pieces.encode("text"))
-    same = pieces.decode("token_ids").eqNullSafe(F.replace("text", F.lit("▁"), F.lit(" ")))
-    return encoded.withColumn("n_tokens", F.size("token_ids")).withColumn("decodes", same)
+    coded = docs.withColumn("coded", SentencePieces(spark).round_trip("text")).withColumn("token_ids", F.col("coded.ids"))
+    same = F.col("coded.decoded").eqNullSafe(F.replace("text", F.lit("▁"), F.lit(" ")))
+    return coded.withColumn("n_tokens", F.size("token_ids")).withColumn("decodes", same).drop("coded")
 
 
 STAGES = [

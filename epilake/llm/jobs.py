@@ -58,10 +58,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document and the text that they decode to."""
-    pieces = SentencePieces(spark)
-    docs = read_table(spark, folder, "documents").select("doc_id", pieces.encode("text").alias("token_ids"))
+    docs = read_table(spark, folder, "documents").select("doc_id", SentencePieces(spark).round_trip("text").alias("coded"))
     return docs.select(
-        "doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"), "token_ids", pieces.decode("token_ids").alias("decoded")
+        "doc_id", F.coalesce(F.size("coded.ids"), F.lit(0)).alias("n_tokens"), F.col("coded.ids").alias("token_ids"), "coded.decoded"
     )
 
 

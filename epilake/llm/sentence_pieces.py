@@ -222,6 +222,25 @@ class SentencePieces:
 
         return ids(text)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` of a whole text and the ``decoded`` text, as ``encode`` and ``decode`` give them.
+
+        One Python process does both. Two steps would take two for each task, and either would hold a model and what it remembers.
+        """
+        proto = self.proto
+        fields = {"ids": pa.list_(pa.int32()), "decoded": pa.string()}
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def both(texts: pa.Array) -> pa.Array:
+            model, parts = _model(proto.value), []
+            for part in slices(pa.record_batch([texts], ["text"]), "text", 1 << 21):
+                ids = model.encode(part.column(0))
+                decoded = [model.decode(ids[i : i + 500]) for i in range(0, len(ids), 500)]
+                parts.append(pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded)], list(fields)))
+            return pa.concat_arrays([pa.array([], pa.struct(fields)), *parts])
+
+        return both(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text that ids stand for. The sign ``▁`` in a text comes back as a space, as the library has it."""
         proto = self.proto
